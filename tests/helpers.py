@@ -13,11 +13,21 @@ def _norm_value(v):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, float) and math.isnan(v):
         return None
-    if v is pd.NaT:
+    if v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, np.integer):
+        return int(v)
+    if isinstance(v, np.floating):
+        return float(v)
+    if isinstance(v, np.bool_):
+        return bool(v)
     return v
 
 
+def _is_number(v) -> bool:
+    return isinstance(v, (int, float)) and not isinstance(v, bool)
+
+
 def rows_of(pdf: pd.DataFrame, float_digits: int = 6) -> list[tuple]:
     """Rows as sorted tuples, floats rounded, nulls as None."""
     out = []
@@ -29,7 +39,13 @@ def rows_of(pdf: pd.DataFrame, float_digits: int = 6) -> list[tuple]:
                 v = round(v, float_digits)
             row.append(v)
         out.append(tuple(row))
-    return sorted(out, key=lambda r: tuple((x is not None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is not None, _sort_text(x)) for x in r))
+
+
+def _sort_text(x) -> str:
+    if _is_number(x):
+        return f"{float(x):.4f}"
+    return str(x)
 
 
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, float_digits: int = 6) -> None:
@@ -38,7 +54,7 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, float_digits:
     assert len(a) == len(b), f"{len(a)} rows, expected {len(b)}"
     for x, y in zip(a, b):
         for u, v in zip(x, y):
-            if isinstance(u, float) or isinstance(v, float):
-                assert u is not None and v is not None and math.isclose(u, v, rel_tol=1e-6, abs_tol=1e-6), (x, y)
+            if (isinstance(u, float) or isinstance(v, float)) and _is_number(u) and _is_number(v):
+                assert math.isclose(u, v, rel_tol=1e-6, abs_tol=1e-6), (x, y)
             else:
                 assert u == v, (x, y)
