@@ -113,9 +113,10 @@ def read_corpus_dir(spark: SparkSession, base: str) -> DataFrame:
     """
     base = base.rstrip("/")
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
-    prefix_len = F.length(F.lit(_qualified(spark, base))) + 2
+    prefix = _qualified(spark, base).rstrip("/") + "/"
+    relative = F.col("path").substr(F.lit(len(prefix) + 1), F.lit(1 << 30))
     return raw.select(
-        F.expr("url_decode(path)").substr(prefix_len, 1 << 30).alias("path"),
+        F.when(F.col("path").startswith(prefix), relative).otherwise(F.col("path")).alias("path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content"),
