@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from textnb.functions import key_doc_id, text_or_empty
 from textnb.operators.ranking import top_k_per_group
-from textnb.operators.train import NaiveBayesModel, tokens_of
+from textnb.operators.train import ClassTable, NaiveBayesModel, tokens_of
 
 _HASH = "_text_hash"
 _TOKENS = "_tokens"
@@ -75,27 +75,22 @@ def _base(log_prior: Column, log_unseen: Column, length: Column) -> Column:
     return log_prior + length.cast("double") * log_unseen
 
 
-def _checked_stats(model: NaiveBayesModel, unseen: str) -> DataFrame:
-    """Class statistics, broadcast after checking the class count."""
-    stats = model.class_stats(unseen)
-    n_classes = stats.agg(F.count(F.lit(1))).scalar()
-    from textnb.operators.train import MAX_CLASSES
-
-    guard = F.when(n_classes <= MAX_CLASSES, F.lit(True)).otherwise(
-        F.raise_error(F.lit(f"model has more than {MAX_CLASSES} classes")).cast("boolean")
-    )
-    return F.broadcast(stats.where(guard).select("label", "log_prior", "log_unseen"))
-
-
 def _matched_scores(
-    model: NaiveBayesModel, docs: DataFrame, keys: list[str], text: str, unseen: str, tokenizer: str
+    model: NaiveBayesModel,
+    classes: ClassTable,
+    docs: DataFrame,
+    keys: list[str],
+    text: str,
+    unseen: str,
+    tokenizer: str,
 ) -> tuple[DataFrame, DataFrame]:
     units = _units(docs, keys, text, tokenizer)
     lengths = _unit_lengths(units, keys)
-    matches = _unit_matches(units, model.matched_word_weights(unseen), keys)
+    matches = _unit_matches(units, model.matched_word_weights(unseen, classes), keys)
+    stats = F.broadcast(classes.frame.select("label", "log_prior", "log_unseen"))
     matched = (
         matches.join(lengths, keys + [_HASH])
-        .join(_checked_stats(model, unseen), "label")
+        .join(stats, "label")
         .select(
             *keys,
             _HASH,
@@ -118,8 +113,9 @@ def unit_scores(
 ) -> DataFrame:
     """Score of every unit under every class: ``keys..., _text_hash, label, score``."""
     keys = _keys(keys)
-    lengths, matched = _matched_scores(model, docs, keys, text, unseen, tokenizer)
-    base = lengths.select(*keys, _HASH, _LEN, F.explode(model.class_array(unseen)).alias("_c")).select(
+    classes = model.class_table(unseen)
+    lengths, matched = _matched_scores(model, classes, docs, keys, text, unseen, tokenizer)
+    base = lengths.select(*keys, _HASH, _LEN, F.explode(classes.array()).alias("_c")).select(
         *keys,
         _HASH,
         F.col("_c.label").alias("label"),
@@ -189,8 +185,9 @@ def predict(
     keys = _keys(keys)
     by = keys if by is None else _keys(by)
     if unseen == "laplace":
-        lengths, matched = _matched_scores(model, docs, keys, text, unseen, tokenizer)
-        with_classes = lengths.select(*keys, _LEN, model.class_array(unseen).alias("_classes"))
+        classes = model.class_table(unseen)
+        lengths, matched = _matched_scores(model, classes, docs, keys, text, unseen, tokenizer)
+        with_classes = lengths.select(*keys, _LEN, classes.array().alias("_classes"))
         base = with_classes.select(*keys, _best_base(F.col("_classes"), F.col(_LEN)).alias("_b")).select(
             *keys, F.col("_b.label").alias("label"), F.col("_b.score").alias("score")
         )

@@ -138,22 +138,19 @@ class NaiveBayesModel:
             F.log(weight).alias("log_unseen"),
         )
 
-    def class_array(self, unseen: str = "laplace") -> Column:
-        """All classes as one sorted array of ``(label, log_prior, log_unseen)``.
+    def class_table(self, unseen: str = "laplace") -> ClassTable:
+        """The class statistics, computed once and held as a small local table.
 
-        Returned as a scalar sub-query, so Spark computes it once and ships it
-        with the tasks.  The class count is checked first (see ``MAX_CLASSES``).
+        The class count is checked before anything is collected: at most
+        ``MAX_CLASSES`` rows ever reach the driver, and the table is then
+        broadcast to the tasks that score documents.
         """
-        stats = self.class_stats(unseen)
-        checked = F.when(
-            F.count(F.lit(1)) <= MAX_CLASSES,
-            F.sort_array(F.collect_list(F.struct("label", "log_prior", "log_unseen"))),
-        ).otherwise(
-            F.raise_error(
-                F.lit(f"model has more than {MAX_CLASSES} classes; scoring attaches every class to every document")
-            ).cast("array<struct<label:string,log_prior:double,log_unseen:double>>")
-        )
-        return stats.agg(checked).scalar()
+        rows = self.class_stats(unseen).limit(MAX_CLASSES + 1).collect()
+        if len(rows) > MAX_CLASSES:
+            raise ValueError(
+                f"model has more than {MAX_CLASSES} classes; scoring attaches every class to every document"
+            )
+        return ClassTable(self.counts.sparkSession.createDataFrame(rows, self.class_stats(unseen).schema), rows)
 
     def word_likelihoods(self) -> DataFrame:
         """``label, word, prob`` with ``prob = (n + 1) / (N_c + V)`` for counted pairs."""
@@ -170,7 +167,7 @@ class NaiveBayesModel:
         """``label, prior``."""
         return self.class_stats().select("label", "prior")
 
-    def matched_word_weights(self, unseen: str = "laplace") -> DataFrame:
+    def matched_word_weights(self, unseen: str = "laplace", classes: ClassTable | None = None) -> DataFrame:
         """``label, word, w`` with ``w = ln theta(c, w) - ln U_c`` for counted pairs.
 
         A document's score is ``ln P(c) + L * ln U_c + sum of w`` over its tokens
@@ -179,7 +176,8 @@ class NaiveBayesModel:
         """
         if unseen == "laplace":
             return self.counts.select("label", "word", F.log(F.col("n") + 1).alias("w"))
-        stats = F.broadcast(self.class_stats(unseen).select("label", "denom", "log_unseen"))
+        table = classes.frame if classes is not None else self.class_stats(unseen)
+        stats = F.broadcast(table.select("label", "denom", "log_unseen"))
         return self.counts.join(stats, "label").select(
             "label",
             "word",
@@ -187,6 +185,38 @@ class NaiveBayesModel:
         )
 
 
+# Class arrays up to this size are shipped as literals; larger ones as a
+# scalar sub-query over the class table.
+LITERAL_CLASS_ARRAY = 256
+
+
+@dataclass(frozen=True)
+class ClassTable:
+    """Per-class statistics of a model, checked in size and held locally."""
+
+    frame: DataFrame
+    rows: list
+
+    def array(self) -> Column:
+        """All classes as one array of ``(label, log_prior, log_unseen)``, sorted by label."""
+        if len(self.rows) <= LITERAL_CLASS_ARRAY:
+            ordered = sorted(self.rows, key=lambda r: r["label"])
+            items = [
+                F.struct(
+                    F.lit(r["label"]).alias("label"),
+                    F.lit(r["log_prior"]).cast("double").alias("log_prior"),
+                    F.lit(r["log_unseen"]).cast("double").alias("log_unseen"),
+                )
+                for r in ordered
+            ]
+            if not items:
+                return F.array().cast("array<struct<label:string,log_prior:double,log_unseen:double>>")
+            return F.array(*items)
+        return self.frame.agg(
+            F.sort_array(F.collect_list(F.struct("label", "log_prior", "log_unseen")))
+        ).scalar()
+
+
 def model_invariants(model: NaiveBayesModel, tolerance: float = 1e-9) -> DataFrame:
     """Per class: ``label, n_words, mass, prior``; fails when a mass is off 1.
 

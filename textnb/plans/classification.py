@@ -168,7 +168,7 @@ def train_and_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     stored predictions ``record_key, doc_id, predicted``.
     """
     run = storage.new_run_dir(spark, "train_and_classify")
-    model = fit_stored(spark, training_documents(spark, data_dir), "train_and_classify-model")
+    model = fit_stored(spark, training_documents(spark, data_dir), "train_and_classify-model", store="all")
     predictions = sc.predict(model, test_documents(spark, data_dir), "doc_key").select(
         F.col("doc_key").alias("record_key"), "predicted"
     )

@@ -51,18 +51,26 @@ def test_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.documents_from_records(tables.test_records(spark, data_dir))
 
 
-def fit(docs: DataFrame, path: str | None = None, mode: str = "error") -> train.NaiveBayesModel:
+def fit(docs: DataFrame, path: str | None = None, mode: str = "error", store: str = "all") -> train.NaiveBayesModel:
     """Train a model on ``label, text`` documents.
 
-    With ``path`` the counts, totals and vocabulary are written there and the
-    returned model reads them back, so scoring starts from stored tables.
+    With ``path`` the model is written there and the returned model reads it
+    back, so scoring starts from stored tables instead of recomputing
+    training.  ``store="all"`` writes counts, class totals and vocabulary;
+    ``store="counts"`` writes only the counts (the other two are small
+    aggregates of them, derived when needed).
     """
     model = train.NaiveBayesModel.from_counts(train.class_word_counts(docs))
     if path is None:
         return model
+    if store == "counts":
+        counts = storage.write_table(model.counts, f"{path.rstrip('/')}/counts", mode)
+        return train.NaiveBayesModel.from_counts(counts)
+    if store != "all":
+        raise ValueError(f"unknown store {store!r}; expected 'all' or 'counts'")
     return model_store.save_model(model, path, "parquet", mode)
 
 
-def fit_stored(spark: SparkSession, docs: DataFrame, name: str) -> train.NaiveBayesModel:
+def fit_stored(spark: SparkSession, docs: DataFrame, name: str, store: str = "counts") -> train.NaiveBayesModel:
     """Train and store the model in a fresh folder of this run."""
-    return fit(docs, storage.new_run_dir(spark, name))
+    return fit(docs, storage.new_run_dir(spark, name), store=store)

@@ -14,7 +14,7 @@ from textnb.sources.predictions import write_predictions
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_table(spark, data_dir, "corpus_files")
+    return tables.read_text_table(spark, data_dir, "corpus_files")
 
 
 def ingest_corpus_dir(spark: SparkSession, data_dir: str, root: str = "train") -> DataFrame:

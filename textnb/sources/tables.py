@@ -14,12 +14,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer input splits than task slots over all slots.
+
+    A Parquet row group is never split, so a small table stored as one row
+    group is read by a single task; text work on it (tokenizing, cleaning)
+    would then run in one thread.  Large inputs with many splits pass
+    through unchanged.  The round-robin exchange is deterministic (Spark
+    sorts rows before assigning them), so a lost task recomputes the same rows.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
+def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows carry text, spread over all task slots."""
+    return spread(read_table(spark, data_dir, name))
+
+
 def train_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "train_records").select("record_key", "body")
+    return read_text_table(spark, data_dir, "train_records").select("record_key", "body")
 
 
 def test_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "test_records").select("record_key", "body")
+    return read_text_table(spark, data_dir, "test_records").select("record_key", "body")
 
 
 def model_records(spark: SparkSession, data_dir: str) -> DataFrame:

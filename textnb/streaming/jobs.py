@@ -146,7 +146,7 @@ def classify_incoming_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     folder of this run and read back.
     """
     model = _train_model(spark, data_dir, "classify_incoming_batch")
-    rows = tables.read_table(spark, data_dir, "incoming_docs")
+    rows = tables.read_text_table(spark, data_dir, "incoming_docs")
     messages = rows.groupBy("msg_id").agg(F.first("channel").alias("channel"), F.first("body").alias("body"))
     predicted = _predict_messages(model, messages, ["msg_id", "channel"]).select("msg_id", "channel", "predicted")
     path = storage.new_run_dir(spark, "classify_incoming_batch") + "/predictions"
@@ -345,7 +345,7 @@ def stream_score_with_refreshing_model(spark: SparkSession, data_dir: str) -> Da
     base = train.class_word_counts(training_documents(spark, data_dir))
     base = storage.write_table(base, storage.new_run_dir(spark, "stream_score_with_refreshing_model") + "/base_counts")
     judgements = tables.read_table(spark, data_dir, "judgements").where(F.col("label").isNotNull())
-    messages = tables.read_table(spark, data_dir, "incoming_docs").groupBy("msg_id").agg(
+    messages = tables.read_text_table(spark, data_dir, "incoming_docs").groupBy("msg_id").agg(
         F.first("body").alias("body")
     )
     output, checkpoint = _job_dirs(spark, "stream_score_with_refreshing_model")
@@ -372,7 +372,7 @@ def stream_score_with_refreshing_model(spark: SparkSession, data_dir: str) -> Da
 
 
 def _distinct_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = tables.read_table(spark, data_dir, "incoming_docs")
+    rows = tables.read_text_table(spark, data_dir, "incoming_docs")
     return rows.groupBy("msg_id").agg(
         F.first("sent_at").alias("sent_at"),
         F.min("received_at").alias("first_received_at"),
