@@ -270,3 +270,26 @@ def test_small_vocabulary_is_counted_exactly(spark, scratch):
     pd.DataFrame(rows, columns=["record_key", "body"]).to_parquet(f"{scratch}/train_records.parquet")
     got = ap.approx_vocabulary_size(spark, scratch).first()
     assert got["vocab_estimate"] == 319 and got["total_tokens"] == 6000
+
+
+def test_saved_model_confusion_matrix(spark, sf001, tables001):
+    from textnb.plans.saved_models import classify_with_model, saved_model_confusion_matrix
+
+    predicted = {r["record_key"]: r["predicted"] for r in classify_with_model(spark, sf001).collect()}
+    want = Counter((label_of(k), c) for k, c in predicted.items() if ":" in k)
+    got = {(r["gold"], r["predicted"]): r["n"] for r in saved_model_confusion_matrix(spark, sf001).collect()}
+    assert got == dict(want)
+
+
+def test_packed_corpus_counts(spark, sf001):
+    files = pd.read_parquet(f"{sf001}/corpus_files.parquet")
+    want = Counter()
+    for path, content in zip(files["path"], files["content"]):
+        parts = path.split("/")
+        if parts[0] == "train" and len(parts) == 3:
+            text = bytes(content).decode("utf-8", "replace")
+            for line in re.split(r"\r\n|\r|\n", text):
+                if re.fullmatch(r"[A-Za-z]+", line):
+                    want[(parts[1], line)] += 1
+    got = {(r["label"], r["word"]): r["n"] for r in co.packed_corpus_class_word_counts(spark, sf001).collect()}
+    assert got == dict(want)

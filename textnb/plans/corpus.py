@@ -67,3 +67,15 @@ def corpus_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     stored = write_predictions(predictions, f"{run}/predictions")
     return stored.select("record_key", key_doc_id("record_key").alias("doc_id"), "predicted")
+
+
+def packed_corpus_class_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-word counts trained on the packed training root: ``label, word, n``.
+
+    The directory corpus goes through the packer's cleaning (letter-only
+    lines) and then the first training job, as a corpus kept on disk would.
+    """
+    from textnb.operators import train
+
+    packed = corpus.pack_corpus(_files(spark, data_dir), "train")
+    return train.class_word_counts(rec.documents_from_records(packed))

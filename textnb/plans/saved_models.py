@@ -162,3 +162,12 @@ FROM saved_counts s FULL OUTER JOIN counts c ON s.label = c.label AND s.word = c
 def fit_and_store(spark: SparkSession, data_dir: str, path: str, mode: str = "error") -> train.NaiveBayesModel:
     """Train on the training records of ``data_dir`` and store the model at ``path``."""
     return fit(training_documents(spark, data_dir), path, mode)
+
+
+def saved_model_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled test keys counted by true class and the exported model's prediction.
+
+    ``gold, predicted, n``: where the exported model goes wrong, next to the
+    confusion matrix of a freshly trained one.
+    """
+    return evaluate.confusion_matrix(evaluate.with_gold(_saved_predictions(spark, data_dir), "doc_key"))
