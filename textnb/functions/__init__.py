@@ -4,7 +4,6 @@ from textnb.functions.text import (
     ALPHA_LINE_PATTERN,
     INLINE_SPACE_PATTERN,
     KEY_SEPARATOR,
-    LINE_BREAK_PATTERN,
     TOKEN_PATTERN,
     clean_alpha_lines,
     decode_utf8,
@@ -23,7 +22,6 @@ __all__ = [
     "ALPHA_LINE_PATTERN",
     "INLINE_SPACE_PATTERN",
     "KEY_SEPARATOR",
-    "LINE_BREAK_PATTERN",
     "TOKEN_PATTERN",
     "clean_alpha_lines",
     "decode_utf8",

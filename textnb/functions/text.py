@@ -17,12 +17,13 @@ TOKEN_PATTERN = r"[^ \t\n\r\f]+"
 # Runs of the three in-line white-space characters (space, tab, form feed).
 INLINE_SPACE_PATTERN = r"[ \t\f]+"
 
-# Line breaks of a corpus file: CRLF, CR or LF.
-LINE_BREAK_PATTERN = r"\r\n|\r|\n"
+# A line the packer keeps: one or more ASCII letters and nothing else, found
+# in text whose line breaks were all made LF.  (?d) (UNIX_LINES) makes LF the
+# only line terminator, so a line holding U+2028 or U+0085 fails.
+ALPHA_LINE_PATTERN = r"(?dm)^[a-zA-Z]+$"
 
-# A line the packer keeps: one or more ASCII letters and nothing else.
-# \A and \z anchor at the true ends, so a trailing LF or U+2028 fails.
-ALPHA_LINE_PATTERN = r"\A[a-zA-Z]+\z"
+# CRLF or a lone CR, both read as one line break.
+CR_BREAK_PATTERN = r"\r\n?"
 
 # Separator between a label and a document name (or a word) in a packed key.
 KEY_SEPARATOR = ":"
@@ -78,12 +79,14 @@ def single_space_tokens(text: Column | str) -> Column:
 def clean_alpha_lines(text: Column | str) -> Column:
     """Keep only the lines made of ASCII letters, each followed by one space.
 
-    Lines are split at CRLF, CR or LF; null text and a text without such a line
-    give the empty string.
+    Lines end at CRLF, CR or LF; null text and a text without such a line
+    give the empty string.  Line breaks are first made LF, then the kept
+    lines are extracted with one anchored pattern, which stays inside
+    generated code.
     """
-    lines = F.split(text_or_empty(text), LINE_BREAK_PATTERN, -1)
-    kept = F.filter(lines, lambda line: line.rlike(ALPHA_LINE_PATTERN))
-    return F.array_join(F.transform(kept, lambda line: F.concat(line, F.lit(" "))), "")
+    unix = F.regexp_replace(text_or_empty(text), CR_BREAK_PATTERN, "\n")
+    kept = F.regexp_extract_all(unix, F.lit(ALPHA_LINE_PATTERN), 0)
+    return F.when(F.size(kept) == 0, F.lit("")).otherwise(F.concat(F.array_join(kept, " "), F.lit(" ")))
 
 
 def one_word_per_line(text: Column | str) -> Column:

@@ -313,26 +313,34 @@ FROM labels l LEFT JOIN per_label p USING (label)"""
 def cross_validate_accuracy(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
     """Accuracy per fold of ``n_folds`` key-hashed folds: ``fold, n_docs, n_correct, accuracy``.
 
-    Class-word counts are computed once per (fold, class, word) and stored;
-    each fold's model is the sum over the other folds, so the training
-    tokens are read and shuffled once, not once per fold.
+    The training tokens are read and counted once, per (fold, class, word).
+    Each fold's model (the counts of all other folds) is then derived from
+    those counts in one job and stored partitioned by fold, so training
+    fold ``f`` reads only its own partition; each fold scores only its own
+    held-out fifth of the records.
     """
     docs = rec.documents_from_records(tables.train_records(spark, data_dir)).withColumn(
         "fold", key_fold("doc_key", n_folds)
     )
+    run = storage.new_run_dir(spark, "cross_validate_accuracy")
     fold_counts = storage.write_table(
         docs.select("fold", "label", F.explode(whitespace_tokens("text")).alias("word"))
         .groupBy("fold", "label", "word")
         .agg(F.count(F.lit(1)).alias("n")),
-        storage.new_run_dir(spark, "cross_validate_accuracy") + "/fold_counts",
+        f"{run}/fold_counts",
     )
+    totals = fold_counts.groupBy("label", "word").agg(F.sum("n").alias("_total"))
+    every_fold = totals.select("label", "word", "_total", F.explode(F.sequence(F.lit(0), F.lit(n_folds - 1))).alias("model"))
+    own = fold_counts.select(F.col("fold").alias("model"), "label", "word", F.col("n").alias("_own"))
+    models = (
+        every_fold.join(own, ["model", "label", "word"], "left")
+        .select("model", "label", "word", (F.col("_total") - F.coalesce("_own", F.lit(0))).cast("bigint").alias("n"))
+        .where(F.col("n") > 0)
+    )
+    models.write.partitionBy("model").parquet(f"{run}/fold_models")
     results = []
     for fold in range(n_folds):
-        counts = (
-            fold_counts.where(F.col("fold") != fold)
-            .groupBy("label", "word")
-            .agg(F.sum("n").cast("bigint").alias("n"))
-        )
+        counts = spark.read.parquet(f"{run}/fold_models").where(F.col("model") == fold).select("label", "word", "n")
         model = train.NaiveBayesModel.from_counts(counts)
         held_out = docs.where((F.col("fold") == fold) & (F.instr("doc_key", ":") > 0))
         predictions = sc.predict(model, held_out, "doc_key")
