@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from textnb.functions import key_doc_id, text_or_empty
 from textnb.operators.ranking import top_k_per_group
-from textnb.operators.train import ClassTable, NaiveBayesModel, tokens_of
+from textnb.operators.train import ClassTable, NaiveBayesModel, explode_tokens, tokens_of
 
 _HASH = "_text_hash"
 _TOKENS = "_tokens"
@@ -47,10 +47,14 @@ def _keys(keys: str | Sequence[str]) -> list[str]:
 
 
 def _units(docs: DataFrame, keys: list[str], text: str, tokenizer: str) -> DataFrame:
-    return docs.select(
+    # The text is projected once before it is hashed and tokenized: it may be
+    # an expensive expression (cleaning, reshaping), and Spark does not merge
+    # two projections when that would evaluate it several times.
+    texts = docs.select(*keys, text_or_empty(text).alias("_text"))
+    return texts.select(
         *keys,
-        F.xxhash64(text_or_empty(text)).alias(_HASH),
-        tokens_of(text, tokenizer).alias(_TOKENS),
+        F.xxhash64("_text").alias(_HASH),
+        tokens_of("_text", tokenizer).alias(_TOKENS),
     )
 
 
@@ -63,7 +67,7 @@ def _unit_lengths(units: DataFrame, keys: list[str]) -> DataFrame:
 
 def _unit_matches(units: DataFrame, weights: DataFrame, keys: list[str]) -> DataFrame:
     """``keys, hash, label, s``: pooled matched weight per unit and class."""
-    tokens = units.select(*keys, _HASH, F.explode(_TOKENS).alias("word"))
+    tokens = units.select(*keys, _HASH, explode_tokens(F.col(_TOKENS)).alias("word")).where(F.col("word").isNotNull())
     return (
         tokens.join(weights, "word")
         .groupBy(*keys, _HASH, "label")

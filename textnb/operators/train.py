@@ -42,10 +42,23 @@ def tokens_of(text: Column | str, tokenizer: str = "whitespace") -> Column:
     raise ValueError(f"unknown tokenizer {tokenizer!r}; expected one of {TOKENIZERS}")
 
 
+def explode_tokens(tokens: Column) -> Column:
+    """One row per token; pair with ``.where(F.col(name).isNotNull())``.
+
+    ``explode_outer`` is used on purpose: a plain ``explode`` makes the
+    optimizer add a ``size(tokens) > 0`` filter on its input and push it
+    down towards the scan, where it tokenizes every text a second time
+    (and before any repartitioning that spreads the work).
+    """
+    return F.explode_outer(tokens)
+
+
 def training_tokens(docs: DataFrame, label: str = "label", text: str = "text") -> DataFrame:
     """One ``(label, word)`` row per token occurrence; rows with a null label are left out."""
-    return docs.where(F.col(label).isNotNull()).select(
-        F.col(label).alias("label"), F.explode(whitespace_tokens(text)).alias("word")
+    return (
+        docs.where(F.col(label).isNotNull())
+        .select(F.col(label).alias("label"), explode_tokens(whitespace_tokens(text)).alias("word"))
+        .where(F.col("word").isNotNull())
     )
 
 

@@ -324,7 +324,8 @@ def cross_validate_accuracy(spark: SparkSession, data_dir: str, n_folds: int = 5
     )
     run = storage.new_run_dir(spark, "cross_validate_accuracy")
     fold_counts = storage.write_table(
-        docs.select("fold", "label", F.explode(whitespace_tokens("text")).alias("word"))
+        docs.select("fold", "label", train.explode_tokens(whitespace_tokens("text")).alias("word"))
+        .where(F.col("word").isNotNull())
         .groupBy("fold", "label", "word")
         .agg(F.count(F.lit(1)).alias("n")),
         f"{run}/fold_counts",

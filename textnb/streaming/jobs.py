@@ -304,7 +304,8 @@ def train_counts_from_judgements(
         )
         deltas = (
             signed.join(bodies, "msg_id")
-            .select("label", "sign", F.explode(whitespace_tokens("body")).alias("word"))
+            .select("label", "sign", train.explode_tokens(whitespace_tokens("body")).alias("word"))
+            .where(F.col("word").isNotNull())
             .groupBy("label", "word")
             .agg(F.sum("sign").cast("bigint").alias("n"))
             .where(F.col("n") != 0)
