@@ -114,10 +114,11 @@ def unit_scores(
     text: str = "text",
     unseen: str = "laplace",
     tokenizer: str = "whitespace",
+    classes: ClassTable | None = None,
 ) -> DataFrame:
     """Score of every unit under every class: ``keys..., _text_hash, label, score``."""
     keys = _keys(keys)
-    classes = model.class_table(unseen)
+    classes = classes if classes is not None else model.class_table(unseen)
     lengths, matched = _matched_scores(model, classes, docs, keys, text, unseen, tokenizer)
     base = lengths.select(*keys, _HASH, _LEN, F.explode(classes.array()).alias("_c")).select(
         *keys,
@@ -179,17 +180,19 @@ def predict(
     text: str = "text",
     unseen: str = "laplace",
     tokenizer: str = "whitespace",
+    classes: ClassTable | None = None,
 ) -> DataFrame:
     """Top class per group of rows: ``by..., predicted, score``.
 
     ``keys`` identify a document; ``by`` (default: ``keys``) groups documents
     whose best scores compete, e.g. same-named documents of different classes.
     Ties go to the smallest label; a token-free document gets the largest prior.
+    ``classes`` may pass the model's class table when it is already known.
     """
     keys = _keys(keys)
     by = keys if by is None else _keys(by)
+    classes = classes if classes is not None else model.class_table(unseen)
     if unseen == "laplace":
-        classes = model.class_table(unseen)
         lengths, matched = _matched_scores(model, classes, docs, keys, text, unseen, tokenizer)
         with_classes = lengths.select(*keys, _LEN, classes.array().alias("_classes"))
         base = with_classes.select(*keys, _best_base(F.col("_classes"), F.col(_LEN)).alias("_b")).select(
@@ -197,7 +200,7 @@ def predict(
         )
         candidates = base.where(F.col("label").isNotNull()).unionByName(matched.select(*keys, "label", "score"))
     else:
-        candidates = unit_scores(model, docs, keys, text, unseen, tokenizer)
+        candidates = unit_scores(model, docs, keys, text, unseen, tokenizer, classes)
     return _pick(candidates, by)
 
 

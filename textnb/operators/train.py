@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from textnb.functions import single_space_tokens, whitespace_tokens
@@ -167,7 +167,9 @@ class NaiveBayesModel:
 
     def word_likelihoods(self) -> DataFrame:
         """``label, word, prob`` with ``prob = (n + 1) / (N_c + V)`` for counted pairs."""
-        stats = F.broadcast(self.class_stats().select("label", "denom"))
+        # One row per class: adaptive execution broadcasts it after measuring
+        # its size, and sort-merges instead if there are very many classes.
+        stats = self.class_stats().select("label", "denom")
         return self.counts.join(stats, "label").select(
             "label", "word", ((F.col("n") + 1) / F.col("denom")).alias("prob")
         )
@@ -189,8 +191,10 @@ class NaiveBayesModel:
         """
         if unseen == "laplace":
             return self.counts.select("label", "word", F.log(F.col("n") + 1).alias("w"))
-        table = classes.frame if classes is not None else self.class_stats(unseen)
-        stats = F.broadcast(table.select("label", "denom", "log_unseen"))
+        if classes is not None:
+            stats = F.broadcast(classes.frame.select("label", "denom", "log_unseen"))
+        else:
+            stats = self.class_stats(unseen).select("label", "denom", "log_unseen")
         return self.counts.join(stats, "label").select(
             "label",
             "word",
@@ -198,6 +202,44 @@ class NaiveBayesModel:
         )
 
 
+def grouped_class_tables(counts: DataFrame, group: str, unseen: str = "laplace") -> dict:
+    """Class tables of several models held in one counts table, in one job.
+
+    ``counts`` holds ``group, label, word, n`` (one model per value of
+    ``group``, for example one per cross-validation fold).  Returns
+    ``{group value: ClassTable}``; each model's ``V`` and ``N`` are its own.
+    """
+    if unseen not in UNSEEN_MODES:
+        raise ValueError(f"unknown unseen mode {unseen!r}; expected one of {UNSEEN_MODES}")
+    totals = counts.groupBy(group, "label").agg(F.sum("n").cast("bigint").alias("n_tokens"))
+    sizes = counts.groupBy(group).agg(F.count_distinct("word").alias("_v"))
+    sums = totals.groupBy(group).agg(F.sum("n_tokens").alias("_n"))
+    denom = (F.col("n_tokens") + F.col("_v")).cast("double")
+    weight = F.lit(1.0) / denom if unseen == "laplace" else denom
+    prior = F.col("n_tokens") / F.col("_n")
+    stats = totals.join(sizes, group).join(sums, group).select(
+        group,
+        "label",
+        "n_tokens",
+        prior.alias("prior"),
+        F.log(prior).alias("log_prior"),
+        denom.alias("denom"),
+        weight.alias("unseen_weight"),
+        F.log(weight).alias("log_unseen"),
+    )
+    rows = stats.limit(MAX_CLASSES + 1).collect()
+    if len(rows) > MAX_CLASSES:
+        raise ValueError(f"models have more than {MAX_CLASSES} classes together")
+    schema = stats.drop(group).schema
+    spark = counts.sparkSession
+    tables = {}
+    names = schema.names
+    for value in sorted({r[group] for r in rows}):
+        mine = [Row(**{n: r[n] for n in names}) for r in rows if r[group] == value]
+        tables[value] = ClassTable(spark.createDataFrame(mine, schema), mine)
+    return tables
+
+
 # Class arrays up to this size are shipped as literals; larger ones as a
 # scalar sub-query over the class table.
 LITERAL_CLASS_ARRAY = 256
@@ -236,7 +278,7 @@ def model_invariants(model: NaiveBayesModel, tolerance: float = 1e-9) -> DataFra
     ``mass = sum of prob + (V - n_words) / (N_c + V)``: the class's likelihoods
     plus the unseen share of the vocabulary, which must total 1.
     """
-    stats = F.broadcast(model.class_stats().select("label", "prior", "denom"))
+    stats = model.class_stats().select("label", "prior", "denom")
     per_class = (
         model.counts.join(stats, "label")
         .groupBy("label")

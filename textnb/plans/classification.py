@@ -339,17 +339,23 @@ def cross_validate_accuracy(spark: SparkSession, data_dir: str, n_folds: int = 5
         .where(F.col("n") > 0)
     )
     models.write.partitionBy("model").parquet(f"{run}/fold_models")
+    stored = spark.read.parquet(f"{run}/fold_models")
+    class_tables = train.grouped_class_tables(stored, "model")
     results = []
     for fold in range(n_folds):
-        counts = spark.read.parquet(f"{run}/fold_models").where(F.col("model") == fold).select("label", "word", "n")
+        if fold not in class_tables:
+            continue
+        counts = stored.where(F.col("model") == fold).select("label", "word", "n")
         model = train.NaiveBayesModel.from_counts(counts)
         held_out = docs.where((F.col("fold") == fold) & (F.instr("doc_key", ":") > 0))
-        predictions = sc.predict(model, held_out, "doc_key")
+        predictions = sc.predict(model, held_out, "doc_key", classes=class_tables[fold])
         results.append(
             evaluate.accuracy(evaluate.with_gold(predictions, "doc_key")).select(
                 F.lit(fold).alias("fold"), "n_docs", "n_correct", "accuracy"
             )
         )
+    if not results:
+        return spark.createDataFrame([], "fold int, n_docs bigint, n_correct bigint, accuracy double")
     out = results[0]
     for more in results[1:]:
         out = out.unionByName(more)

@@ -68,7 +68,7 @@ def _job_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def _train_model(spark: SparkSession, data_dir: str, name: str) -> train.NaiveBayesModel:
     """The default model trained on all training records, stored before any stream starts."""
-    return fit(training_documents(spark, data_dir), storage.new_run_dir(spark, name) + "/model")
+    return fit(training_documents(spark, data_dir), storage.new_run_dir(spark, name) + "/model", store="counts")
 
 
 # -- de-duplication -------------------------------------------------------------
