@@ -32,6 +32,11 @@ from textnb.streaming import sinks
 HOURLY_LATENESS = "4 days"
 # A message is late when it arrives more than this after it was sent.
 LATE_AFTER_SECONDS = 3600
+# How long after a message's first arrival its redeliveries are still
+# recognised as the same message.  Arrival times only grow, so no row is ever
+# late against a watermark on them; the window only bounds the state kept
+# for de-duplication.  Redeliveries come minutes to hours after the first.
+REDELIVERY_WINDOW = "7 days"
 
 MESSAGE_SCHEMA = "msg_id bigint, sent_at timestamp, first_received_at timestamp, channel string, doc_name string, body string, n_deliveries bigint"
 SCORED_SCHEMA = "msg_id bigint, channel string, sent_at timestamp, predicted string"
@@ -115,9 +120,10 @@ def score_messages(model: train.NaiveBayesModel, incoming: DataFrame, output: st
     """Classify each message once: ``msg_id, channel, sent_at, predicted`` appended to ``output``.
 
     The first delivery of a message passes a streaming de-duplication by
-    ``msg_id``; later deliveries are dropped by its state.
+    ``msg_id``; later deliveries within ``REDELIVERY_WINDOW`` are dropped by
+    its state, which expires after that window so it does not grow forever.
     """
-    first_deliveries = incoming.dropDuplicates(["msg_id"])
+    first_deliveries = first_arrivals(incoming)
 
     def score(batch: DataFrame) -> DataFrame:
         return _predict_messages(model, batch.select("msg_id", "channel", "sent_at", "body"), ["msg_id", "channel", "sent_at"]).select(
@@ -127,6 +133,11 @@ def score_messages(model: train.NaiveBayesModel, incoming: DataFrame, output: st
     run_to_end(first_deliveries.writeStream.foreachBatch(sinks.batch_writer(output, score)), checkpoint)
 
 
+def first_arrivals(incoming: DataFrame) -> DataFrame:
+    """The first delivery of each message, as a stream."""
+    return incoming.withWatermark("received_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["msg_id"])
+
+
 def scored_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     model = _train_model(spark, data_dir, name)
     output, checkpoint = _job_dirs(spark, name)
@@ -362,7 +373,7 @@ def stream_score_with_refreshing_model(spark: SparkSession, data_dir: str) -> Da
         n_judged = labels.agg(F.count(F.lit(1))).scalar()
         return predicted.select("msg_id", "channel", "sent_at", "predicted", n_judged.alias("judged_messages"))
 
-    incoming = read_table_stream(spark, data_dir, "incoming_docs").dropDuplicates(["msg_id"])
+    incoming = first_arrivals(read_table_stream(spark, data_dir, "incoming_docs"))
     run_to_end(incoming.writeStream.foreachBatch(sinks.batch_writer(output, score)), checkpoint)
     return sinks.read_appended(
         spark, output, "msg_id bigint, channel string, sent_at timestamp, predicted string, judged_messages bigint"
