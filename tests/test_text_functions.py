@@ -106,3 +106,18 @@ def test_whitespace_tokens_match_python(spark):
     got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", whitespace_tokens("t").alias("w")).collect()
     for r in got:
         assert r["w"] == re.findall(r"[^ \t\n\r\f]+", r["t"])
+
+
+def test_utc_date_ignores_session_time_zone(spark):
+    import datetime as dt
+
+    from textnb.functions import utc_date
+
+    ts = dt.datetime(2026, 10, 1, 23, 30, tzinfo=dt.timezone.utc)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        got = spark.createDataFrame([(ts,)], "t timestamp").select(utc_date("t")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == dt.date(2026, 10, 1)

@@ -15,6 +15,7 @@ from textnb.functions.text import (
     one_word_per_line,
     single_space_tokens,
     text_or_empty,
+    utc_date,
     whitespace_tokens,
 )
 
@@ -33,5 +34,6 @@ __all__ = [
     "one_word_per_line",
     "single_space_tokens",
     "text_or_empty",
+    "utc_date",
     "whitespace_tokens",
 ]

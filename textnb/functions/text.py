@@ -110,3 +110,11 @@ def key_fold(key: Column | str, n_folds: int = 5) -> Column:
     Every row of a key lands in the same fold, whatever its position or run.
     """
     return F.pmod(F.crc32(F.encode(_col(key), "UTF-8")), F.lit(n_folds)).cast("int")
+
+
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / MICROS_PER_DAY).cast("int"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from textnb.functions import KEY_SEPARATOR, clean_alpha_lines, decode_utf8, whitespace_tokens
+from textnb.functions import KEY_SEPARATOR, clean_alpha_lines, decode_utf8, utc_date, whitespace_tokens
 from textnb.operators import evaluate
 from textnb.operators import score as sc
 from textnb.operators import train
@@ -269,7 +269,7 @@ def stream_online_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = current_labels(spark, data_dir, "stream_online_accuracy-labels")
     joined = scored.join(labels.select("msg_id", F.col("label").alias("gold")), "msg_id")
     return (
-        joined.groupBy(F.to_date("sent_at").alias("day"))
+        joined.groupBy(utc_date("sent_at").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("n_judged"),
             F.count(F.when(F.col("predicted") == F.col("gold"), 1)).alias("n_correct"),
@@ -424,7 +424,7 @@ def incoming_unknown_word_share(spark: SparkSession, data_dir: str) -> DataFrame
     """Per day of sending and channel: share of incoming tokens outside the training vocabulary."""
     vocab = train.vocabulary(train.class_word_counts(training_documents(spark, data_dir)))
     messages = _distinct_messages(spark, data_dir).select(
-        F.to_date("sent_at").alias("day"), "channel", F.col("body").alias("text")
+        utc_date("sent_at").alias("day"), "channel", F.col("body").alias("text")
     )
     shares = evaluate.unknown_token_share(messages, vocab, ["day", "channel"])
     counts = messages.groupBy("day", "channel").agg(F.count(F.lit(1)).alias("n_messages"))
@@ -433,6 +433,27 @@ def incoming_unknown_word_share(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+INCOMING_UNKNOWN_WORD_SHARE_SQL = r"""
+WITH vocab AS (
+    SELECT DISTINCT unnest(regexp_extract_all(coalesce(body, ''), '[^ \t\n\r\f]+')) AS word FROM train_records
+),
+messages AS (
+    SELECT msg_id, any_value(sent_at) AS sent_at, any_value(channel) AS channel, any_value(body) AS body
+    FROM incoming_docs GROUP BY msg_id
+),
+m AS (SELECT (sent_at AT TIME ZONE 'UTC')::DATE AS day, channel, coalesce(body, '') AS body FROM messages),
+tok AS (SELECT day, channel, unnest(regexp_extract_all(body, '[^ \t\n\r\f]+')) AS word FROM m),
+per AS (
+    SELECT day, channel, count(*) AS n_tokens, count(*) FILTER (WHERE v.word IS NULL) AS n_unknown
+    FROM tok LEFT JOIN vocab v USING (word) GROUP BY day, channel
+),
+cnt AS (SELECT day, channel, count(*)::BIGINT AS n_messages FROM m GROUP BY day, channel)
+SELECT c.day, c.channel, c.n_messages, coalesce(p.n_tokens, 0)::BIGINT AS n_tokens,
+       coalesce(p.n_unknown, 0)::BIGINT AS n_unknown,
+       CASE WHEN coalesce(p.n_tokens, 0) = 0 THEN NULL ELSE p.n_unknown / p.n_tokens END AS share
+FROM cnt c LEFT JOIN per p USING (day, channel)"""
+
+
 # -- corpus files -------------------------------------------------------------------
 
 
