@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -15,6 +16,10 @@ def _norm_value(v):
         return None
     if v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, dt.date):
+        v = pd.Timestamp(v)
+    if isinstance(v, pd.Timestamp):
+        return v.tz_convert(None) if v.tzinfo is not None else v
     if isinstance(v, np.integer):
         return int(v)
     if isinstance(v, np.floating):

@@ -132,22 +132,34 @@ def test_hourly_counts_put_late_messages_in_their_window(spark, scratch, model):
     assert sum(got.values()) == 4
 
 
+INCOMING_FOR_COUNTS = [
+    (1, at(0), at(0), "api", None, "red red blue"),
+    (2, at(0), at(0), "api", None, "blue"),
+    (3, at(0), at(0), "api", None, "green"),
+]
+
+
 def test_latest_labels_and_train_counts_follow_corrections(spark, scratch):
-    messages = spark.createDataFrame(
-        [(1, "red red blue"), (2, "blue"), (3, "green")], "msg_id bigint, body string"
-    )
-    landing, out, ck = f"{scratch}/j", f"{scratch}/out", f"{scratch}/ck"
+    msgs, judged = f"{scratch}/m", f"{scratch}/j"
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
     labels_out, labels_ck = f"{scratch}/labels", f"{scratch}/labels_ck"
-    land(landing, "j1", [(1, "a", at(1), "j1"), (2, "a", at(2), "j1"), (3, None, at(3), "j2")], JUDGED)
-
-    def stream():
-        return stream_of(spark, landing, JUDGED)
 
-    jobs.train_counts_from_judgements(spark, messages, stream(), out, ck)
-    jobs.latest_labels(stream(), labels_out, labels_ck)
-    land(landing, "j2", [(1, "b", at(10), "j3"), (2, "a", at(11), "j4"), (2, "a", at(11), "j4")], JUDGED)
-    jobs.train_counts_from_judgements(spark, messages, stream(), out, ck)
-    jobs.latest_labels(stream(), labels_out, labels_ck)
+    def run():
+        jobs.train_counts_from_messages(spark, stream_of(spark, msgs, INCOMING), out, f"{ck}/m")
+        jobs.train_counts_from_judgements(spark, stream_of(spark, judged, JUDGED), out, f"{ck}/j")
+        jobs.latest_labels(stream_of(spark, judged, JUDGED), labels_out, labels_ck)
+
+    # Message 2 is judged before it arrives; message 1 arrives first.
+    land(msgs, "m1", [INCOMING_FOR_COUNTS[0]], INCOMING)
+    land(judged, "j1", [(1, "a", at(1), "j1"), (2, "a", at(2), "j1"), (3, None, at(3), "j2")], JUDGED)
+    run()
+    assert {(r["label"], r["word"]): r["n"] for r in jobs.read_train_counts(spark, out).collect()} == {
+        ("a", "red"): 2,
+        ("a", "blue"): 1,
+    }
+    land(msgs, "m2", INCOMING_FOR_COUNTS[1:], INCOMING)
+    land(judged, "j2", [(1, "b", at(10), "j3"), (2, "a", at(11), "j4"), (2, "a", at(11), "j4")], JUDGED)
+    run()
     counts = {(r["label"], r["word"]): r["n"] for r in jobs.read_train_counts(spark, out).collect()}
     assert counts == {("b", "red"): 2, ("b", "blue"): 1, ("a", "blue"): 1}
     labels = {r["msg_id"]: (r["label"], r["n_judgements"]) for r in sinks.read_latest(spark, labels_out, ["msg_id"], jobs.JUDGEMENT_SCHEMA).collect()}

@@ -5,7 +5,6 @@ from __future__ import annotations
 import zlib
 
 import pytest
-from pyspark.sql import functions as F
 
 from textnb.functions import (
     clean_alpha_lines,

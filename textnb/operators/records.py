@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textnb.functions import key_doc_id, key_fold, key_has_label, key_label, text_or_empty, whitespace_tokens
+from textnb.functions import key_doc_id, key_fold, key_has_label, key_label, whitespace_tokens
 from textnb.operators.train import tokens_of
 
 
@@ -39,16 +39,6 @@ def gold_labels(records: DataFrame, key: str = "record_key") -> DataFrame:
     )
 
 
-def labelled_keys(records: DataFrame, key: str = "record_key") -> DataFrame:
-    """``doc_key, gold``: each distinct labelled key once."""
-    return (
-        records.where(key_has_label(key))
-        .select(F.col(key).alias("doc_key"))
-        .distinct()
-        .withColumn("gold", key_label("doc_key"))
-    )
-
-
 def tokenize(records: DataFrame, tokenizer: str = "whitespace", key: str = "record_key", body: str = "body") -> DataFrame:
     """``doc_key, pos, word``: one row per token of every row, with 0-based positions."""
     return records.select(
@@ -181,7 +171,3 @@ def clean_records(records: DataFrame, key: str = "record_key", body: str = "body
 
     return records.select(F.col(key).alias("record_key"), clean_alpha_lines(body).alias("body"))
 
-
-def texts_or_empty(df: DataFrame, text: str = "text") -> DataFrame:
-    """The same rows with null text read as ''."""
-    return df.withColumn(text, text_or_empty(text))

@@ -17,7 +17,7 @@ from textnb.operators import evaluate
 from textnb.operators import models as mo
 from textnb.operators import score as sc
 from textnb.operators import train
-from textnb.plans.common import TRAIN_TOKENS_SQL, fit, test_documents, training_documents
+from textnb.plans.common import TRAIN_TOKENS_SQL, test_documents, training_documents
 from textnb.sources import model_store, storage, tables
 from textnb.sources.predictions import write_predictions
 
@@ -159,10 +159,6 @@ SELECT coalesce(s.label, c.label) AS label, coalesce(s.word, c.word) AS word,
 FROM saved_counts s FULL OUTER JOIN counts c ON s.label = c.label AND s.word = c.word"""
 
 
-def fit_and_store(spark: SparkSession, data_dir: str, path: str, mode: str = "error") -> train.NaiveBayesModel:
-    """Train on the training records of ``data_dir`` and store the model at ``path``."""
-    return fit(training_documents(spark, data_dir), path, mode)
-
 
 def saved_model_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled test keys counted by true class and the exported model's prediction.

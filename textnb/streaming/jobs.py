@@ -278,21 +278,57 @@ def stream_online_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def train_counts_from_judgements(
-    spark: SparkSession, messages: DataFrame, judgements: DataFrame, output: str, checkpoint: str
-) -> None:
+def _deltas(signed: DataFrame, bodies: DataFrame) -> DataFrame:
+    """``label, word, n`` count changes from ``msg_id, label, sign`` rows and message bodies."""
+    return (
+        signed.join(bodies, "msg_id")
+        .select("label", "sign", train.explode_tokens(whitespace_tokens("body")).alias("word"))
+        .where(F.col("word").isNotNull())
+        .groupBy("label", "word")
+        .agg(F.sum("sign").cast("bigint").alias("n"))
+        .where(F.col("n") != 0)
+    )
+
+
+def _arrived(spark: SparkSession, output: str) -> DataFrame:
+    return sinks.read_appended(spark, f"{output}/arrived", "msg_id bigint, body string")
+
+
+def _current_labels(spark: SparkSession, output: str) -> DataFrame:
+    labels = sinks.read_appended(spark, f"{output}/labels", "msg_id bigint, label string, judged_at timestamp")
+    return labels.groupBy("msg_id").agg(_latest_label().alias("_l")).select("msg_id", F.col("_l.label").alias("label"))
+
+
+def train_counts_from_messages(spark: SparkSession, incoming: DataFrame, output: str, checkpoint: str) -> None:
+    """Count newly arrived messages that already carry a current label.
+
+    Each batch of first deliveries is recorded as arrived, and the tokens of
+    those already judged are added (``+1``) under their current label.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        arrivals = batch.select("msg_id", "body")
+        labelled = _current_labels(spark, output).join(arrivals.select("msg_id"), "msg_id")
+        signed = labelled.select("msg_id", "label", F.lit(1).alias("sign"))
+        sinks.write_batch(_deltas(signed, arrivals), f"{output}/message_deltas", batch_id)
+        sinks.write_batch(arrivals, f"{output}/arrived", batch_id)
+
+    run_to_end(first_arrivals(incoming).writeStream.foreachBatch(apply), checkpoint)
+
+
+def train_counts_from_judgements(spark: SparkSession, judgements: DataFrame, output: str, checkpoint: str) -> None:
     """Maintain class-word counts of judged messages as count deltas.
 
     For each batch of judgements the touched messages' current labels are
-    recomputed from the previous batches' state plus the batch; a message
-    whose label changes gives ``-1`` per token to its old label and ``+1`` to
-    its new one.  State and deltas are written under the batch id, and a
-    re-run batch reads only earlier batches' state, so it writes the same
-    deltas again instead of adding to them.
+    recomputed from the previous batches' state plus the batch; an arrived
+    message whose label changes gives ``-1`` per token to its old label and
+    ``+1`` to its new one.  State and deltas are written under the batch id,
+    and a re-run batch reads only earlier batches' state, so it writes the
+    same deltas again instead of adding to them.  Messages that arrive later
+    are counted by ``train_counts_from_messages``.  The two streams are meant
+    to apply their batches one at a time, not concurrently.
     """
     labels_path = f"{output}/labels"
-    deltas_path = f"{output}/deltas"
-    bodies = messages.select("msg_id", "body")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         labelled = batch.where(F.col("label").isNotNull()).select("msg_id", "label", "judged_at")
@@ -313,36 +349,32 @@ def train_counts_from_judgements(
                 "msg_id", F.col("old_label").alias("label"), F.lit(-1).alias("sign")
             )
         )
-        deltas = (
-            signed.join(bodies, "msg_id")
-            .select("label", "sign", train.explode_tokens(whitespace_tokens("body")).alias("word"))
-            .where(F.col("word").isNotNull())
-            .groupBy("label", "word")
-            .agg(F.sum("sign").cast("bigint").alias("n"))
-            .where(F.col("n") != 0)
-        )
+        deltas = _deltas(signed, _arrived(spark, output))
         sinks.write_batch(state, labels_path, batch_id)
-        sinks.write_batch(deltas, deltas_path, batch_id)
+        sinks.write_batch(deltas, f"{output}/judgement_deltas", batch_id)
 
     run_to_end(judgements.writeStream.foreachBatch(apply), checkpoint)
 
 
 def read_train_counts(spark: SparkSession, output: str) -> DataFrame:
-    deltas = sinks.read_appended(spark, f"{output}/deltas", "label string, word string, n bigint")
+    """The current counts: all deltas of both streams added up."""
+    schema = "label string, word string, n bigint"
+    deltas = sinks.read_appended(spark, f"{output}/message_deltas", schema).unionByName(
+        sinks.read_appended(spark, f"{output}/judgement_deltas", schema)
+    )
     return deltas.groupBy("label", "word").agg(F.sum("n").cast("bigint").alias("n")).where(F.col("n") != 0)
 
 
 def stream_train_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class-word counts of judged messages under their current labels.
 
-    Messages are de-duplicated from the incoming stream first; the judgement
-    stream then moves each message's counts whenever its label changes.
+    The message stream records arrivals and counts messages already judged;
+    the judgement stream moves each arrived message's counts whenever its
+    label changes.
     """
-    messages_out, messages_ck = _job_dirs(spark, "stream_train_counts-messages")
-    dedup_messages(read_table_stream(spark, data_dir, "incoming_docs"), messages_out, messages_ck)
-    messages = read_messages(spark, messages_out)
     output, checkpoint = _job_dirs(spark, "stream_train_counts")
-    train_counts_from_judgements(spark, messages, read_table_stream(spark, data_dir, "judgements"), output, checkpoint)
+    train_counts_from_messages(spark, read_table_stream(spark, data_dir, "incoming_docs"), output, f"{checkpoint}/messages")
+    train_counts_from_judgements(spark, read_table_stream(spark, data_dir, "judgements"), output, f"{checkpoint}/judgements")
     return read_train_counts(spark, output)
 
 
