@@ -29,7 +29,7 @@ TEST = [
     ("t4", "Osaka "),
     ("t5", ""),
 ]
-# doc -> ((china, japan) default scores, predicted, (china, japan) parity scores, predicted)
+# doc -> ((china, japan) default scores, predicted, (china, japan) compatibility-mode scores, predicted)
 EXPECTED = {
     "t1": ((-8.138462, -8.819670), "china", (2.417767, -8.819670), "china"),
     "t2": ((-5.596568, -4.307438), "japan", (4.959661, -4.307438), "china"),
@@ -92,7 +92,7 @@ def test_default_scores_and_predictions(model, test_docs):
         assert predicted[doc] == label
 
 
-def test_parity_scores_and_predictions(model, test_docs):
+def test_compatibility_scores_and_predictions(model, test_docs):
     scores = _scores(model, test_docs, "legacy", "single_space")
     predicted = {
         r["doc_key"]: r["predicted"]

@@ -7,8 +7,9 @@ The model is multinomial Naive Bayes over raw tokens:
 * prior ``P(c) = N_c / N`` (a share of tokens, not of documents, unsmoothed);
 * likelihood ``theta(c, w) = (n(c, w) + 1) / (N_c + V)`` for counted pairs;
 * weight of a word the class never saw: ``1 / (N_c + V)`` (``unseen="laplace"``)
-  or the inverted ``N_c + V`` (``unseen="legacy"``, for parity with the original
-  job, which stores the denominator instead of its reciprocal).
+  or the inverted ``N_c + V`` (``unseen="legacy"``, the compatibility mode for
+  models and predictions made under the convention that stores the
+  denominator instead of its reciprocal).
 
 Only observed pairs are stored; every other pair is implied by the per-class
 unseen weight, so the model grows with the vocabulary, never with

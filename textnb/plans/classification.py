@@ -3,9 +3,9 @@ training records.
 
 Default semantics: add-one unseen weight, whitespace tokens on both sides, one
 prediction per distinct test record key (the best score over the key's rows),
-ties to the smallest class by code points.  The ``_legacy`` variants reproduce
-the original job: the inverted unseen weight ``N_c + V``, single-space scoring
-tokens and predictions merged by bare document name.
+ties to the smallest class by code points.  The ``_legacy`` variants use the
+compatibility conventions: the inverted unseen weight ``N_c + V``, single-space scoring
+tokens and predictions merged by bare document name (the compatibility mode).
 """
 
 from __future__ import annotations
@@ -182,7 +182,7 @@ TRAIN_AND_CLASSIFY_SQL = (
 
 
 def train_and_classify_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole program with the original job's semantics: ``doc_id, predicted``."""
+    """The whole program under the compatibility conventions: ``doc_id, predicted``."""
     model = _trained(spark, data_dir, "train_and_classify_legacy")
     docs = test_documents(spark, data_dir)
     return sc.predict(

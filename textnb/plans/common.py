@@ -8,7 +8,7 @@ from textnb.operators import records as rec
 from textnb.operators import train
 from textnb.sources import model_store, storage, tables
 
-# SQL (DuckDB dialect) shared by the reference queries below: training rows
+# SQL (DuckDB dialect) shared by the reference SQL of the jobs: training rows
 # with their label, and their whitespace tokens.
 TRAIN_TOKENS_SQL = r"""
 train_rows AS (

@@ -83,7 +83,7 @@ SELECT label, 1.0 / (n_tokens + (SELECT vocab_size FROM corpus)) AS weight FROM
 
 
 def unseen_word_weights_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``label, weight = N_c + V``, the inverted weight kept for parity runs."""
+    """``label, weight = N_c + V``, the inverted weight of the compatibility mode."""
     return _model(spark, data_dir).unseen_word_weights("legacy")
 
 

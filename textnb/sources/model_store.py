@@ -4,7 +4,7 @@ Two layouts:
 
 * ``"parquet"`` (default): tables ``counts (label, word, n)``,
   ``totals (label, n_tokens)`` and ``vocabulary (word)`` under one folder.
-* ``"seqfile"``: the original export of three SequenceFile record sets,
+* ``"seqfile"``: the record-file export of three SequenceFile record sets,
   ``ClassWordCounts`` (``Text 'label:word' -> IntWritable n``),
   ``ClassTotalWords`` (``Text label -> IntWritable N_c``) and
   ``DiffTotalWords`` (``Text word -> IntWritable 1``).
@@ -50,7 +50,7 @@ def stored_totals(records: DataFrame) -> DataFrame:
 
 
 def export_records(model: NaiveBayesModel) -> DataFrame:
-    """The model as ``dataset, record_key, value int`` rows in the original layout.
+    """The model as ``dataset, record_key, value int`` rows in the record-file layout.
 
     Fails when a label contains a colon (its key could not be split back) or a
     value does not fit a 32-bit integer.

@@ -1,6 +1,6 @@
 """Hadoop SequenceFiles of ``Text`` keys and ``Text`` or ``IntWritable`` values.
 
-This is the record layout of the original MapReduce jobs: packed documents are
+This is the classic Hadoop record layout for text classification: packed documents are
 ``Text 'label:doc' -> Text body`` and model exports are ``Text key ->
 IntWritable count``.  Rows cross into the JVM writer through the RDD API only
 at this file boundary; everything before and after is DataFrame work.
