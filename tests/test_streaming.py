@@ -119,17 +119,30 @@ def test_upsert_merges_redeliveries(spark, scratch, model):
 
 
 def test_hourly_counts_put_late_messages_in_their_window(spark, scratch, model):
-    landing, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
-    for name, rows in (("b1", BATCH1), ("b2", BATCH2), ("b3", BATCH3)):
-        land(landing, name, rows, INCOMING)
-    jobs.hourly_class_counts(model, stream_of(spark, landing, INCOMING), out, ck)
-    inc = sinks.read_appended(spark, out, "window_start timestamp, window_end timestamp, predicted string, n bigint")
-    got = {(r["window_start"], r["predicted"]): r["n"] for r in inc.groupBy("window_start", "predicted").agg(F.sum("n").alias("n")).collect()}
+    landing, scored, windows = f"{scratch}/in", f"{scratch}/scored", f"{scratch}/windows"
+    land(landing, "b1", BATCH1, INCOMING)
+    land(landing, "b2", BATCH2, INCOMING)
+    jobs.classify_first_deliveries(model, stream_of(spark, landing, INCOMING), scored, f"{scratch}/ck1")
+    jobs.windowed_class_counts(spark, scored, windows, f"{scratch}/ck2", lateness="30 minutes")
+    # A message sent much later moves the watermark past the first hour, which
+    # is then emitted once; a restart continues from the saved window state.
+    land(landing, "b3", BATCH3 + [(5, at(200), at(201), "api", None, "Tokyo")], INCOMING)
+    jobs.classify_first_deliveries(model, stream_of(spark, landing, INCOMING), scored, f"{scratch}/ck1")
+    jobs.windowed_class_counts(spark, scored, windows, f"{scratch}/ck2", lateness="30 minutes")
+    jobs.windowed_class_counts(spark, scored, windows, f"{scratch}/ck2", lateness="30 minutes")
+    emitted = spark.read.schema(jobs.WINDOW_SCHEMA).parquet(windows).collect()
     hour0 = T0.replace(tzinfo=None)
-    assert got[(hour0, "china")] == 2 and got[(hour0, "japan")] == 1
-    late_hour = at(-3000).replace(minute=0, tzinfo=None)
-    assert got[(late_hour, "china")] == 1
-    assert sum(got.values()) == 4
+    assert sorted((r["window_start"], r["predicted"], r["n"]) for r in emitted if r["window_start"] == hour0) == [
+        (hour0, "china", 2),
+        (hour0, "japan", 1),
+    ]
+    final = {(r["window_start"], r["predicted"]): r["n"] for r in jobs.hourly_counts_at_end(spark, scored, windows).collect()}
+    assert final[(hour0, "china")] == 2 and final[(hour0, "japan")] == 1
+    assert final[(at(180).replace(tzinfo=None), "japan")] == 1
+    # Message 4 came too late for the emitted windows but within the
+    # classification allowance, so the end-of-input flush counts it once.
+    assert final[(at(-3000).replace(minute=0, tzinfo=None), "china")] == 1
+    assert sum(final.values()) == 5
 
 
 INCOMING_FOR_COUNTS = [

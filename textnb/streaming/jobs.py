@@ -192,35 +192,67 @@ def stream_predictions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- event-time windows -----------------------------------------------------------
 
 
-def hourly_class_counts(model: train.NaiveBayesModel, incoming: DataFrame, output: str, checkpoint: str) -> None:
-    """Per one-hour window of ``sent_at`` and predicted class: message counts.
+WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, predicted string, n bigint"
+SCORED_TIMES_SCHEMA = "msg_id bigint, sent_at timestamp, predicted string"
 
-    A watermark of ``HOURLY_LATENESS`` on ``sent_at`` bounds the de-duplication
-    state; each batch classifies its new messages and adds their counts per
-    window, so a late message lands in the window of its send time.
+
+def classify_first_deliveries(
+    model: train.NaiveBayesModel, incoming: DataFrame, output: str, checkpoint: str, lateness: str = HOURLY_LATENESS
+) -> None:
+    """Append ``msg_id, sent_at, predicted`` once per message to ``output``.
+
+    De-duplication keeps its state for ``lateness`` past each send time (a
+    watermark on ``sent_at``); rows later than that may be left out.
     """
-    messages = incoming.withWatermark("sent_at", HOURLY_LATENESS).dropDuplicatesWithinWatermark(["msg_id"])
+    messages = incoming.withWatermark("sent_at", lateness).dropDuplicatesWithinWatermark(["msg_id"])
 
-    def count(batch: DataFrame) -> DataFrame:
+    def score(batch: DataFrame) -> DataFrame:
         predicted = _predict_messages(model, batch.select("msg_id", "sent_at", "body"), ["msg_id", "sent_at"])
-        return (
-            predicted.groupBy(F.window("sent_at", "1 hour").alias("w"), "predicted")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "predicted", "n")
-        )
+        return predicted.select("msg_id", "sent_at", "predicted")
 
-    run_to_end(messages.writeStream.foreachBatch(sinks.batch_writer(output, count)), checkpoint)
+    run_to_end(messages.writeStream.foreachBatch(sinks.batch_writer(output, score)), checkpoint)
+
+
+def windowed_class_counts(
+    spark: SparkSession, scored: str, output: str, checkpoint: str, lateness: str = HOURLY_LATENESS
+) -> None:
+    """Count classified messages per one-hour window of ``sent_at``, each window emitted once.
+
+    A streaming windowed aggregation in append mode over the classified
+    messages: a window is written to ``output`` once the watermark
+    (``lateness`` behind the newest send time) has passed its end, and its
+    state lives in the checkpoint until then.
+    """
+    schema = spark.createDataFrame([], f"{SCORED_TIMES_SCHEMA}, {sinks.BATCH} bigint").schema
+    counts = (
+        spark.readStream.schema(schema)
+        .parquet(scored)
+        .withWatermark("sent_at", lateness)
+        .groupBy(F.window("sent_at", "1 hour").alias("w"), "predicted")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "predicted", "n")
+    )
+    run_to_end(counts.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
+
+
+def hourly_counts_at_end(spark: SparkSession, scored: str, emitted: str) -> DataFrame:
+    """Emitted windows plus, at the end of input, the windows still open."""
+    closed = spark.read.schema(WINDOW_SCHEMA).parquet(emitted)
+    messages = sinks.read_appended(spark, scored, SCORED_TIMES_SCHEMA)
+    all_windows = messages.groupBy(F.window("sent_at", "1 hour").alias("w"), "predicted").agg(
+        F.count(F.lit(1)).alias("n")
+    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "predicted", "n")
+    still_open = all_windows.join(closed.select("window_start", "predicted"), ["window_start", "predicted"], "left_anti")
+    return closed.unionByName(still_open)
 
 
 def stream_hourly_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per hour of sending and predicted class, tolerant of late arrivals."""
     model = _train_model(spark, data_dir, "stream_hourly_class_counts")
-    output, checkpoint = _job_dirs(spark, "stream_hourly_class_counts")
-    hourly_class_counts(model, read_table_stream(spark, data_dir, "incoming_docs"), output, checkpoint)
-    increments = sinks.read_appended(
-        spark, output, "window_start timestamp, window_end timestamp, predicted string, n bigint"
-    )
-    return increments.groupBy("window_start", "window_end", "predicted").agg(F.sum("n").cast("bigint").alias("n"))
+    run = storage.new_run_dir(spark, "stream_hourly_class_counts")
+    classify_first_deliveries(model, read_table_stream(spark, data_dir, "incoming_docs"), f"{run}/scored", f"{run}/ck-scored")
+    windowed_class_counts(spark, f"{run}/scored", f"{run}/windows", f"{run}/ck-windows")
+    return hourly_counts_at_end(spark, f"{run}/scored", f"{run}/windows")
 
 
 def channel_class_mix(spark: SparkSession, data_dir: str) -> DataFrame:
