@@ -202,3 +202,21 @@ def test_posteriors_margin_and_top_k(model, test_docs):
     assert margin["t2"]["margin"] == pytest.approx(-4.307438 + 5.596568, abs=1e-6)
     top = sc.top_k_classes(scores, 3).where("doc_key = 't1'").orderBy("rank").collect()
     assert [(r["rank"], r["label"]) for r in top] == [(1, "china"), (2, "japan")]
+
+
+def test_many_classes_use_the_class_table_sub_query(spark):
+    from textnb.operators.train import LITERAL_CLASS_ARRAY
+
+    n = LITERAL_CLASS_ARRAY + 44
+    # Made-up training rows: class cI holds word wI twice and the shared word "common" once.
+    docs = spark.createDataFrame([(f"c{i:03d}", f"w{i} w{i} common ") for i in range(n)], "label string, text string")
+    model = train.NaiveBayesModel.from_counts(train.class_word_counts(docs))
+    test = spark.createDataFrame([("d1", "w7 common"), ("d2", "unknown"), ("d3", "")], "doc_key string, text string")
+    predicted = {r["doc_key"]: r["predicted"] for r in sc.predict(model, test).collect()}
+    assert predicted == {"d1": "c007", "d2": "c000", "d3": "c000"}
+    scores = sc.score_documents(model, test)
+    assert scores.count() == 3 * n
+    best = {r["doc_key"]: r["predicted"] for r in sc.predict_from_scores(scores).collect()}
+    assert best == predicted
+    legacy = {r["doc_key"]: r["predicted"] for r in sc.predict(model, test, unseen="legacy").collect()}
+    assert set(legacy) == {"d1", "d2", "d3"}

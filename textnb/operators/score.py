@@ -120,7 +120,8 @@ def unit_scores(
     keys = _keys(keys)
     classes = classes if classes is not None else model.class_table(unseen)
     lengths, matched = _matched_scores(model, classes, docs, keys, text, unseen, tokenizer)
-    base = lengths.select(*keys, _HASH, _LEN, F.explode(classes.array()).alias("_c")).select(
+    with_classes = lengths.select(*keys, _HASH, _LEN, classes.array().alias("_classes"))
+    base = with_classes.select(*keys, _HASH, _LEN, F.explode("_classes").alias("_c")).select(
         *keys,
         _HASH,
         F.col("_c.label").alias("label"),
