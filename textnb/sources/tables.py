@@ -23,8 +23,13 @@ def spread(df: DataFrame) -> DataFrame:
     through unchanged.  The round-robin exchange is deterministic (Spark
     sorts rows before assigning them), so a lost task recomputes the same rows.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the scan as it is.
+        return df
+    if splits >= slots:
         return df
     return df.repartition(slots)
 
