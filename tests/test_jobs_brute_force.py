@@ -254,6 +254,8 @@ def test_length_quantiles_are_ranked_values(spark, sf001, tables001):
             lo = values.index(v) + 1
             hi = n - values[::-1].index(v)
             assert lo - 1 <= math.ceil((q + 0.01) * n) and hi + 1 >= math.floor((q - 0.01) * n)
+            if n <= 100:
+                assert v == values[max(math.ceil(q * n), 1) - 1]
 
 
 def test_sampled_priors_sum_to_one(spark, sf001):
