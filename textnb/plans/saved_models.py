@@ -105,8 +105,8 @@ vocab AS (
     SELECT 'vocabulary_size' AS "check", '*' AS subject, (SELECT vocab_size FROM saved_vocab) AS stored,
            (SELECT count(DISTINCT word) FROM saved_counts)::BIGINT AS computed
 ),
-all_checks AS (SELECT * FROM classes UNION ALL SELECT * FROM vocab)
-SELECT "check", subject, stored, computed, coalesce(stored = computed, false) AS ok FROM all_checks"""
+every_check AS (SELECT * FROM classes UNION ALL SELECT * FROM vocab)
+SELECT "check", subject, stored, computed, coalesce(stored = computed, false) AS ok FROM every_check"""
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
