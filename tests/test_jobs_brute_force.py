@@ -295,3 +295,61 @@ def test_packed_corpus_counts(spark, sf001):
                     want[(parts[1], line)] += 1
     got = {(r["label"], r["word"]): r["n"] for r in co.packed_corpus_class_word_counts(spark, sf001).collect()}
     assert got == dict(want)
+
+
+def _letter_lines(text: str) -> str:
+    return "".join(x + " " for x in re.split(r"\r\n|\r|\n", text) if re.fullmatch(r"[A-Za-z]+", x))
+
+
+def test_corpus_file_report_on_the_table(spark, sf001):
+    files = pd.read_parquet(f"{sf001}/corpus_files.parquet")
+    want = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for path, size, content in zip(files["path"], files["size_bytes"], files["content"]):
+        parts = path.split("/")
+        key = (parts[0], parts[1] if len(parts) >= 3 else None)
+        raw = bytes(content)
+        try:
+            raw.decode("utf-8")
+            bad = 0
+        except UnicodeDecodeError:
+            bad = 1
+        row = want[key]
+        row[0] += 1
+        row[1] += int(size)
+        row[2] += int(len(raw) == 0)
+        row[3] += bad
+        row[4] += int(_letter_lines(raw.decode("utf-8", "replace")) == "")
+    got = {
+        (r["root"], r["class"]): [r["n_files"], r["n_bytes"], r["n_empty"], r["n_bad_utf8"], r["n_clean_empty"]]
+        for r in co.corpus_file_report(spark, sf001).collect()
+    }
+    assert got == dict(want)
+
+
+def test_streamed_packing_equals_batch_packing(spark, sf001):
+    streamed = {(r["root"], r["record_key"], r["body"]) for r in st.stream_pack_corpus(spark, sf001).collect()}
+    batch = set()
+    for root in ("train", "test"):
+        batch |= {(root, r["record_key"], r["body"]) for r in co.pack_corpus(spark, sf001, root).collect()}
+    assert streamed == batch
+
+
+def test_upserts_and_hourly_counts_match_plain_versions(spark, sf001, tables001):
+    inc = tables001["incoming_docs"]
+    model = PlainModel([(label_of(k), b) for k, b in records_of(tables001["train_records"])])
+    bodies = inc.groupby("msg_id")["body"].first()
+    predicted = model.predict_keys([(m, None if pd.isna(b) else b) for m, b in bodies.items()])
+    upserts = {r["msg_id"]: r for r in st.stream_predictions_upsert(spark, sf001).collect()}
+    last = inc.groupby("msg_id")["received_at"].max()
+    deliveries = Counter(inc["msg_id"])
+    assert set(upserts) == set(predicted)
+    for m, r in upserts.items():
+        assert r["predicted"] == predicted[m]
+        assert r["n_deliveries"] == deliveries[m]
+        assert pd.Timestamp(r["last_received_at"]) == last[m].tz_localize(None)
+    sent = inc.groupby("msg_id")["sent_at"].first()
+    want = Counter((sent[m].tz_localize(None).floor("h"), c) for m, c in predicted.items())
+    got = {(pd.Timestamp(r["window_start"]), r["predicted"]): r["n"] for r in st.stream_hourly_class_counts(spark, sf001).collect()}
+    # Rows far behind the newest send time may be left out; none may be counted twice or misplaced.
+    assert all(got[k] <= n for k, n in want.items() if k in got) and set(got) <= set(want)
+    assert sum(got.values()) >= 0.95 * len(predicted)
