@@ -353,3 +353,31 @@ def test_upserts_and_hourly_counts_match_plain_versions(spark, sf001, tables001)
     # Rows far behind the newest send time may be left out; none may be counted twice or misplaced.
     assert all(got[k] <= n for k, n in want.items() if k in got) and set(got) <= set(want)
     assert sum(got.values()) >= 0.95 * len(predicted)
+
+
+def test_online_accuracy_and_refreshing_scorer(spark, sf001, tables001):
+    inc = tables001["incoming_docs"]
+    model = PlainModel([(label_of(k), b) for k, b in records_of(tables001["train_records"])])
+    bodies = inc.groupby("msg_id")["body"].first()
+    predicted = model.predict_keys([(m, None if pd.isna(b) else b) for m, b in bodies.items()])
+    j = tables001["judgements"]
+    j = j[j["label"].notna()]
+    current = {}
+    for m, g in j.groupby("msg_id"):
+        latest = g["judged_at"].max()
+        current[m] = min(g[g["judged_at"] == latest]["label"])
+    sent = inc.groupby("msg_id")["sent_at"].first()
+    want = defaultdict(lambda: [0, 0])
+    for m, label in current.items():
+        if m in predicted:
+            day = sent[m].tz_convert("UTC").date()
+            want[day][0] += 1
+            want[day][1] += int(predicted[m] == label)
+    got = {r["day"]: [r["n_judged"], r["n_correct"]] for r in st.stream_online_accuracy(spark, sf001).collect()}
+    assert got == dict(want)
+
+    refreshed = st.stream_score_with_refreshing_model(spark, sf001).toPandas()
+    assert sorted(refreshed["msg_id"]) == sorted(predicted)
+    known = set(model.totals) | set(current.values())
+    assert set(refreshed["predicted"]) <= known
+    assert (refreshed["judged_messages"] >= 0).all()
