@@ -42,7 +42,7 @@ def _power_table(base: int, n: int) -> np.ndarray:
         steps = np.full(max(n, SLICE_BYTES), base, dtype=np.uint64)
         steps[0] = 1
         table = np.cumprod(steps, dtype=np.uint64)
-        if n <= 4 * SLICE_BYTES:
+        if n <= 8 * SLICE_BYTES:
             _powers[base] = table
     return table[:n]
 
