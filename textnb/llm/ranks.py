@@ -20,12 +20,15 @@ def with_rank(rows: DataFrame, group: Sequence[str], cells: Sequence[str], order
     """Number the rows of each group from 0, in the order of ``cells``, then ``order``.
 
     Each cell is numbered on its own; the numbers then move up by the sizes of
-    the cells before it.  ``rows`` is read twice, so it should be a stored table.
+    the cells before it.  Without ``cells`` groups must be small.  ``rows`` is
+    read twice, so it should be a stored table.
     """
     keys = [*group, *cells]
+    numbered = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    if not cells:
+        return numbered.select(*rows.columns, (F.col("_place") - 1).cast("long").alias(rank))
     before = Window.partitionBy(*group).orderBy(*cells).rowsBetween(Window.unboundedPreceding, -1)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
     starts = sizes.select(*(F.col(k).alias(f"_{k}") for k in keys), F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
-    numbered = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     matches = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
     return numbered.join(starts, matches).withColumn(rank, F.col("_start") + F.col("_place") - 1).select(*rows.columns, rank)

@@ -63,16 +63,20 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fingerprint`` of every row, the fingerprint as a signed 64-bit integer."""
-    rows = docs.select("doc_id", "text")
+    """``doc_id, content, fingerprint`` of every row, as signed 64-bit integers.
+
+    ``content`` is a hash of id and text: rows that share it are repeats.
+    """
+    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("content"))
+    names = ["doc_id", "content", "fingerprint"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in hashing.slices(batch):
                 found = np.array([fingerprint(t.as_py(), shingle_words) for t in part.column("text")], np.uint64)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("content"), pa.array(found.view(np.int64))], names)
 
-    return rows.mapInArrow(run, rows.select("doc_id").schema.add("fingerprint", "long"))
+    return rows.mapInArrow(run, rows.select("doc_id", "content").schema.add("fingerprint", "long"))
 
 
 class _Trie:
@@ -197,11 +201,12 @@ def near_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFra
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` of every row of ``docs`` (``doc_id, text``).
+    """``doc_id, content, fingerprint, component, component_id`` of every row of ``docs`` (``doc_id, text``).
 
     Documents are linked when their fingerprints differ in at most
     ``max_distance`` bits; ``component_id`` is the smallest ``doc_id`` that
-    links lead to, the document's own included.  Null and empty texts have
+    links lead to, the document's own included, and ``component`` names the
+    group even where no row of it has an id.  Null and empty texts have
     fingerprint 0 and are linked like any other; repeated rows stay.
     """
     folder = storage.new_run_dir(docs.sparkSession, "near-duplicates")
@@ -212,8 +217,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     placed = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     placed = placed.withColumn("component", F.coalesce("component", "fingerprint"))
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = placed.join(smallest, "component").select("fingerprint", "component_id")
-    return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    classes = placed.join(smallest, "component").select("fingerprint", "component", "component_id")
+    return prints.join(classes, "fingerprint").select("doc_id", "content", "fingerprint", "component", "component_id")
+
+
+def one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: that with the smallest ``doc_id``, null last."""
+    groups = near_duplicates(docs, shingle_words, max_distance)
+    first = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "content")).alias("kept"))
+    kept = docs.withColumn("_content", F.xxhash64("doc_id", "text")).join(first.select(F.col("kept.content").alias("_content")), "_content", "left_semi")
+    return kept.dropDuplicates(["_content"]).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
