@@ -18,6 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from textnb.llm import hashing
 from textnb.sources import tables
@@ -133,7 +134,7 @@ def with_fingerprint(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
                 found = signatures([t or "" for t in part.column("text").to_pylist()], samples)
                 yield part.append_column("fingerprint", pa.array([as_text(x) for x in found], pa.string()))
 
-    return kept.mapInArrow(run, kept.schema.add("fingerprint", "string"))
+    return kept.mapInArrow(run, T.StructType([*kept.schema, T.StructField("fingerprint", T.StringType())]))
 
 
 def _in_id_order(docs: DataFrame) -> DataFrame:

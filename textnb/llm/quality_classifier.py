@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from textnb.llm import hashing, training
 from textnb.sources import tables
@@ -128,8 +129,7 @@ def with_quality(docs: DataFrame, model: QualityModel, score: str = "quality_sco
             for part in hashing.slices(batch):
                 yield part.append_column(score, pa.array(score_texts(model, part.column("text")), pa.float64()))
 
-    schema = kept.schema.add(score, "double")
-    return kept.mapInArrow(run, schema)
+    return kept.mapInArrow(run, T.StructType([*kept.schema, T.StructField(score, T.DoubleType())]))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
