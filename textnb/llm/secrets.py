@@ -114,9 +114,9 @@ def _sequence(parsed) -> set[str] | None:
 
 def trigram_index(docs: DataFrame, trigrams: Sequence[str]) -> DataFrame:
     """Posting lists ``trigram, key``: which rows of ``docs`` (``key, text``) hold which of ``trigrams``, in any case."""
-    text = F.lower("text")
-    held = F.filter(F.array(*(F.when(F.contains(text, F.lit(t)), t) for t in trigrams)), lambda t: t.isNotNull())
-    return docs.select("key", F.explode(held).alias("trigram")).select("trigram", "key")
+    folded = docs.select("key", F.lower("text").alias("text"))
+    held = F.filter(F.array(*(F.when(F.contains("text", F.lit(t)), t) for t in trigrams)), lambda t: t.isNotNull())
+    return folded.select("key", F.explode(held).alias("trigram")).select("trigram", "key")
 
 
 def candidates(index: DataFrame, queries: dict[str, Query]) -> DataFrame:

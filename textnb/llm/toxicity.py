@@ -114,7 +114,7 @@ def _toxic_words(hashes: np.ndarray, doc: np.ndarray, labels: np.ndarray) -> np.
         return hashes
     smallest = np.full(len(labels), np.iinfo(np.uint64).max, np.uint64)
     np.minimum.at(smallest, doc, hashes)
-    _, kept = np.unique(smallest.astype(np.float64) + labels, return_index=True)
+    _, kept = np.unique((smallest & ~np.uint64(1)) | labels.astype(np.uint64), return_index=True)
     chosen = np.zeros(len(labels), bool)
     chosen[kept] = True
     words, index = np.unique(hashes, return_inverse=True)
