@@ -177,3 +177,24 @@ def test_latest_labels_and_train_counts_follow_corrections(spark, scratch):
     assert counts == {("b", "red"): 2, ("b", "blue"): 1, ("a", "blue"): 1}
     labels = {r["msg_id"]: (r["label"], r["n_judgements"]) for r in sinks.read_latest(spark, labels_out, ["msg_id"], jobs.JUDGEMENT_SCHEMA).collect()}
     assert labels == {1: ("b", 2), 2: ("a", 3)}
+
+
+def test_a_table_of_part_files_is_streamed_in_full(spark, scratch):
+    land(f"{scratch}/one", "incoming_docs", BATCH1 + BATCH2 + BATCH3, INCOMING)
+    for i, rows in enumerate((BATCH1, BATCH2, BATCH3)):
+        land(f"{scratch}/parts/incoming_docs.parquet", f"part-{i}", rows, INCOMING)
+    one, parts = (
+        {(r.msg_id, r.n_deliveries) for r in jobs.stream_dedup_incoming(spark, f"{scratch}/{d}").collect()} for d in ("one", "parts")
+    )
+    assert one == parts == {(1, 2), (2, 3), (3, 1), (4, 1)}
+
+
+def test_late_files_and_late_redeliveries(spark, scratch):
+    day = 24 * 60
+    schema = "msg_id long, sent_at timestamp, received_at timestamp, channel string, doc_name string, body string"
+    land(f"{scratch}/in", "1", [(1, at(0), at(30 * day), "api", "a", "x")], INCOMING)
+    land(f"{scratch}/in", "2", [(2, at(0), at(0), "api", "b", "y"), (3, at(0), at(60 * day), "api", "c", "z")], INCOMING)
+    land(f"{scratch}/in", "3", [(1, at(0), at(90 * day), "api", "a", "x")], INCOMING)
+    arrivals = jobs.first_arrivals(jobs.read_landing(spark, f"{scratch}/in", schema))
+    jobs.run_to_end(arrivals.writeStream.foreachBatch(sinks.batch_writer(f"{scratch}/out")), f"{scratch}/checkpoint")
+    assert sorted(r.msg_id for r in sinks.read_appended(spark, f"{scratch}/out", schema).collect()) == [1, 2, 3]

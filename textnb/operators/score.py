@@ -66,12 +66,16 @@ def _unit_lengths(units: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _unit_matches(units: DataFrame, weights: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys, hash, label, s``: pooled matched weight per unit and class."""
+    """``keys, hash, label, s``: pooled matched weight per unit and class.
+
+    Weights are added as decimals, whose sum does not depend on their order:
+    classes that tie exactly have equal sums.
+    """
     tokens = units.select(*keys, _HASH, explode_tokens(F.col(_TOKENS)).alias("word")).where(F.col("word").isNotNull())
     return (
         tokens.join(weights, "word")
         .groupBy(*keys, _HASH, "label")
-        .agg(F.sum("w").alias("_s"))
+        .agg(F.sum(F.col("w").cast("decimal(28,18)")).cast("double").alias("_s"))
     )
 
 

@@ -2,13 +2,13 @@
 
 Jobs write under the shared folder the session names in ``spark.checkpoint.dir``
 (the same folder ``DataFrame.checkpoint()`` uses), so every executor of a
-cluster sees the same files.  When the setting is absent, as in a bare local
-session, the warehouse folder is used instead and registered as the checkpoint
-folder.
+cluster sees the same files.  Only a local session may leave it unset: the
+warehouse folder is then used and registered as the checkpoint folder.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,8 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for job output and lineage cuts."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_textnb"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -47,6 +49,13 @@ def write_table(df: DataFrame, path: str, mode: str = "error") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder on its file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its file system."""
     jvm = spark.sparkContext._jvm

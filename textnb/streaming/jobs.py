@@ -32,11 +32,6 @@ from textnb.streaming import sinks
 HOURLY_LATENESS = "4 days"
 # A message is late when it arrives more than this after it was sent.
 LATE_AFTER_SECONDS = 3600
-# How long after a message's first arrival its redeliveries are still
-# recognised as the same message.  Arrival times only grow, so no row is ever
-# late against a watermark on them; the window only bounds the state kept
-# for de-duplication.  Redeliveries come minutes to hours after the first.
-REDELIVERY_WINDOW = "7 days"
 
 MESSAGE_SCHEMA = "msg_id bigint, sent_at timestamp, first_received_at timestamp, channel string, doc_name string, body string, n_deliveries bigint"
 SCORED_SCHEMA = "msg_id bigint, channel string, sent_at timestamp, predicted string"
@@ -45,14 +40,15 @@ JUDGEMENT_SCHEMA = "msg_id bigint, label string, judged_at timestamp, n_judgemen
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table file of a data folder as a file stream (one file per trigger)."""
-    schema = tables.read_table(spark, data_dir, table).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(data_dir)
-    )
+    """A table of a data folder as a file stream (one file per trigger).
+
+    The table may be a single file or a folder of part files.
+    """
+    path = tables.table_path(data_dir, table)
+    stream = spark.readStream.schema(tables.read_table(spark, data_dir, table).schema).option("maxFilesPerTrigger", 1)
+    if storage.is_folder(spark, path):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
 
 
 def read_landing(spark: SparkSession, folder: str, schema) -> DataFrame:
@@ -120,8 +116,8 @@ def score_messages(model: train.NaiveBayesModel, incoming: DataFrame, output: st
     """Classify each message once: ``msg_id, channel, sent_at, predicted`` appended to ``output``.
 
     The first delivery of a message passes a streaming de-duplication by
-    ``msg_id``; later deliveries within ``REDELIVERY_WINDOW`` are dropped by
-    its state, which expires after that window so it does not grow forever.
+    ``msg_id``; later ones are dropped, however late they come.  Its state
+    holds one id per message.
     """
     first_deliveries = first_arrivals(incoming)
 
@@ -135,7 +131,7 @@ def score_messages(model: train.NaiveBayesModel, incoming: DataFrame, output: st
 
 def first_arrivals(incoming: DataFrame) -> DataFrame:
     """The first delivery of each message, as a stream."""
-    return incoming.withWatermark("received_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["msg_id"])
+    return incoming.dropDuplicates(["msg_id"])
 
 
 def scored_messages(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
