@@ -32,13 +32,16 @@ def test_text_pairs_round_trip_byte_for_byte(spark, scratch):
     assert {(r["label"], r["doc_id"]) for r in docs} == {("a", "1"), ("a", "2"), ("b c", "x y+z%.txt"), ("s", "a:b")}
 
 
-def test_sequence_file_never_replaces_existing_output(spark, scratch):
+def test_sequence_file_replaced_only_with_overwrite(spark, scratch):
     df = spark.createDataFrame([("k", "v")], "key string, value string")
     seqfile.write_pairs(df, f"{scratch}/p")
     with pytest.raises(FileExistsError):
         seqfile.write_pairs(df, f"{scratch}/p")
     seqfile.write_pairs(df, f"{scratch}/p", mode="ignore")
     assert seqfile.read_pairs(spark, f"{scratch}/p").count() == 1
+    for value in ("w", "x"):
+        seqfile.write_pairs(df.select("key", F.lit(value)), f"{scratch}/p", mode="overwrite")
+        assert list(map(tuple, seqfile.read_pairs(spark, f"{scratch}/p").collect())) == [("k", value)]
 
 
 @pytest.mark.parametrize("fmt", ["parquet", "seqfile"])

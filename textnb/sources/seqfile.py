@@ -8,10 +8,12 @@ at this file boundary; everything before and after is DataFrame work.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from textnb.sources.storage import check_mode, path_exists
+from textnb.sources.storage import check_mode, path_exists, replace_folder
 
 TEXT = "org.apache.hadoop.io.Text"
 INT = "org.apache.hadoop.io.IntWritable"
@@ -25,19 +27,23 @@ def write_pairs(df: DataFrame, path: str, value_class: str = TEXT, mode: str = "
     """Write a two-column DataFrame as a SequenceFile of ``(Text, value_class)``.
 
     The first column is the key and the second the value.  ``mode="error"``
-    refuses an existing path; ``mode="ignore"`` leaves it as it is.  An existing
-    SequenceFile folder is never deleted by this writer: pass a new path to
-    write a new version (``mode="overwrite"`` on an existing path raises).
+    refuses an existing path and ``mode="ignore"`` leaves it as it is.
+    ``mode="overwrite"`` writes the new records first and then puts them in
+    place; the earlier folder is not deleted but kept beside it under a hidden
+    name (``.NAME.replaced-...``), for the caller to remove.
     """
     mode = check_mode(mode)
     spark = df.sparkSession
-    if path_exists(spark, path):
+    target, replaces = path.rstrip("/"), path_exists(spark, path)
+    if replaces:
         if mode == "ignore":
             return
-        raise FileExistsError(
-            f"{path} exists; SequenceFile output is written to a new path, never over an existing one"
-        )
-    df.rdd.map(tuple).saveAsNewAPIHadoopFile(path, SEQUENCE_OUTPUT, keyClass=TEXT, valueClass=value_class)
+        if mode != "overwrite":
+            raise FileExistsError(f"{path} exists; pass mode='overwrite' to replace it")
+        target = f"{target}.new-{uuid.uuid4().hex}"
+    df.rdd.map(tuple).saveAsNewAPIHadoopFile(target, SEQUENCE_OUTPUT, keyClass=TEXT, valueClass=value_class)
+    if replaces:
+        replace_folder(spark, target, path)
 
 
 def read_pairs(spark: SparkSession, path: str, value_class: str = TEXT, names: tuple[str, str] = ("key", "value")) -> DataFrame:

@@ -49,6 +49,18 @@ def write_table(df: DataFrame, path: str, mode: str = "error") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def replace_folder(spark: SparkSession, new: str, path: str) -> str:
+    """Move folder ``new`` to ``path``; what was there is kept beside it, at the path returned."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    kept = f"{parent}/.{name}.replaced-{uuid.uuid4().hex}" if parent or path.startswith("/") else f".{name}.replaced-{uuid.uuid4().hex}"
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for source, target in ((path, kept), (new, path)):
+        if not fs.rename(hadoop_path(source), hadoop_path(target)):
+            raise OSError(f"could not move {source} to {target}")
+    return kept
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder on its file system."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
