@@ -158,8 +158,7 @@ def test_latest_labels_and_train_counts_follow_corrections(spark, scratch):
     labels_out, labels_ck = f"{scratch}/labels", f"{scratch}/labels_ck"
 
     def run():
-        jobs.train_counts_from_messages(spark, stream_of(spark, msgs, INCOMING), out, f"{ck}/m")
-        jobs.train_counts_from_judgements(spark, stream_of(spark, judged, JUDGED), out, f"{ck}/j")
+        jobs.train_counts(spark, stream_of(spark, msgs, INCOMING), stream_of(spark, judged, JUDGED), out, ck)
         jobs.latest_labels(stream_of(spark, judged, JUDGED), labels_out, labels_ck)
 
     # Message 2 is judged before it arrives; message 1 arrives first.
@@ -179,6 +178,23 @@ def test_latest_labels_and_train_counts_follow_corrections(spark, scratch):
     assert labels == {1: ("b", 2), 2: ("a", 3)}
 
 
+def test_train_counts_after_a_stop_between_writing_and_committing(spark, scratch):
+    msgs, judged, out, ck = (f"{scratch}/{d}" for d in ("m", "j", "out", "ck"))
+    run = lambda: jobs.train_counts(spark, stream_of(spark, msgs, INCOMING), stream_of(spark, judged, JUDGED), out, ck)
+    land(msgs, "m1", INCOMING_FOR_COUNTS[:1], INCOMING)
+    land(judged, "j1", [(1, "a", at(1), "j1"), (2, "a", at(2), "j1")], JUDGED)
+    run()
+    # Without its commit the last batch counts as unfinished and runs again.
+    last = max(int(name) for name in os.listdir(f"{ck}/commits") if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(f"{ck}/commits/{name}")
+    land(msgs, "m2", INCOMING_FOR_COUNTS[1:], INCOMING)
+    land(judged, "j2", [(1, "b", at(10), "j3"), (3, "b", at(11), "j4")], JUDGED)
+    run()
+    counts = {(r["label"], r["word"]): r["n"] for r in jobs.read_train_counts(spark, out).collect()}
+    assert counts == {("b", "red"): 2, ("b", "blue"): 1, ("a", "blue"): 1, ("b", "green"): 1}
+
+
 def test_a_table_of_part_files_is_streamed_in_full(spark, scratch):
     land(f"{scratch}/one", "incoming_docs", BATCH1 + BATCH2 + BATCH3, INCOMING)
     for i, rows in enumerate((BATCH1, BATCH2, BATCH3)):

@@ -318,94 +318,121 @@ def _deltas(signed: DataFrame, bodies: DataFrame) -> DataFrame:
     )
 
 
-def _arrived(spark: SparkSession, output: str) -> DataFrame:
-    return sinks.read_appended(spark, f"{output}/arrived", "msg_id bigint, body string")
+ARRIVED_SCHEMA = "msg_id bigint, body string"
+LABEL_SCHEMA = "msg_id bigint, label string, judged_at timestamp"
+DELTA_SCHEMA = "label string, word string, n bigint"
 
 
-def _current_labels(spark: SparkSession, output: str) -> DataFrame:
-    labels = sinks.read_appended(spark, f"{output}/labels", "msg_id bigint, label string, judged_at timestamp")
-    return labels.groupBy("msg_id").agg(_latest_label().alias("_l")).select("msg_id", F.col("_l.label").alias("label"))
+def _label_of_each(labels: DataFrame, name: str) -> DataFrame:
+    return labels.groupBy("msg_id").agg(_latest_label().alias("_l")).select("msg_id", F.col("_l.label").alias(name))
 
 
-def train_counts_from_messages(spark: SparkSession, incoming: DataFrame, output: str, checkpoint: str) -> None:
-    """Count newly arrived messages that already carry a current label.
+def train_counts(spark: SparkSession, incoming: DataFrame, judgements: DataFrame, output: str, checkpoint: str) -> None:
+    """Maintain class-word counts of judged messages as count changes under ``output``.
 
-    Each batch of first deliveries is recorded as arrived, and the tokens of
-    those already judged are added (``+1``) under their current label.
+    Messages and judgements are one stream with one checkpoint.  A batch looks
+    up the earlier state of the messages it touches: one that was counted
+    under another label gives ``-1`` per token to it, and one that has both
+    arrived and been judged gives ``+1`` to its current label.  State and
+    changes are written under the batch id and only earlier batches are read,
+    so a batch that runs again after a stop replaces what it wrote.
     """
+    messages = first_arrivals(incoming).select("msg_id", "body", F.lit(True).alias("arrives"), *_nulls("label string", "judged_at timestamp"))
+    labels = judgements.where(F.col("label").isNotNull()).select(
+        "msg_id", *_nulls("body string"), F.lit(False).alias("arrives"), "label", "judged_at"
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.select("msg_id", "body")
-        labelled = _current_labels(spark, output).join(arrivals.select("msg_id"), "msg_id")
-        signed = labelled.select("msg_id", "label", F.lit(1).alias("sign"))
-        sinks.write_batch(_deltas(signed, arrivals), f"{output}/message_deltas", batch_id)
-        sinks.write_batch(arrivals, f"{output}/arrived", batch_id)
-
-    run_to_end(first_arrivals(incoming).writeStream.foreachBatch(apply), checkpoint)
-
-
-def train_counts_from_judgements(spark: SparkSession, judgements: DataFrame, output: str, checkpoint: str) -> None:
-    """Maintain class-word counts of judged messages as count deltas.
-
-    For each batch of judgements the touched messages' current labels are
-    recomputed from the previous batches' state plus the batch; an arrived
-    message whose label changes gives ``-1`` per token to its old label and
-    ``+1`` to its new one.  State and deltas are written under the batch id,
-    and a re-run batch reads only earlier batches' state, so it writes the
-    same deltas again instead of adding to them.  Messages that arrive later
-    are counted by ``train_counts_from_messages``.  The two streams are meant
-    to apply their batches one at a time, not concurrently.
-    """
-    labels_path = f"{output}/labels"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        labelled = batch.where(F.col("label").isNotNull()).select("msg_id", "label", "judged_at")
-        touched = labelled.select("msg_id").distinct()
-        previous = sinks.read_before(spark, labels_path, batch_id, "msg_id bigint, label string, judged_at timestamp")
-        prior = previous.join(touched, "msg_id")
-        state = prior.unionByName(labelled).groupBy("msg_id").agg(_latest_label().alias("_l")).select(
-            "msg_id", F.col("_l.label").alias("label"), F.col("_l.judged_at").alias("judged_at")
-        )
-        old = prior.groupBy("msg_id").agg(_latest_label().alias("_l")).select(
-            "msg_id", F.col("_l.label").alias("old_label")
-        )
-        changes = state.join(old, "msg_id", "left").where(
-            F.col("old_label").isNull() | (F.col("old_label") != F.col("label"))
-        )
-        signed = changes.select("msg_id", F.col("label"), F.lit(1).alias("sign")).unionByName(
-            changes.where(F.col("old_label").isNotNull()).select(
-                "msg_id", F.col("old_label").alias("label"), F.lit(-1).alias("sign")
-            )
+        arriving = batch.where("arrives").select("msg_id", "body")
+        judged = batch.where("not arrives").select("msg_id", "label", "judged_at")
+        touched = batch.select("msg_id").distinct()
+        before = sinks.read_before(spark, f"{output}/arrived", batch_id, ARRIVED_SCHEMA).join(touched, "msg_id")
+        known = sinks.read_before(spark, f"{output}/labels", batch_id, LABEL_SCHEMA).join(touched, "msg_id")
+        counted = _label_of_each(known, "old").join(before.select("msg_id"), "msg_id")
+        bodies = before.unionByName(arriving)
+        current = _label_of_each(known.unionByName(judged), "new").join(bodies.select("msg_id"), "msg_id")
+        changes = current.join(counted, "msg_id", "left").where(~F.col("new").eqNullSafe(F.col("old")))
+        signed = changes.select("msg_id", F.col("new").alias("label"), F.lit(1).alias("sign")).unionByName(
+            changes.where(F.col("old").isNotNull()).select("msg_id", F.col("old").alias("label"), F.lit(-1).alias("sign"))
         )
-        deltas = _deltas(signed, _arrived(spark, output))
-        sinks.write_batch(state, labels_path, batch_id)
-        sinks.write_batch(deltas, f"{output}/judgement_deltas", batch_id)
+        sinks.write_batch(_deltas(signed, bodies), f"{output}/deltas", batch_id)
+        sinks.write_batch(arriving, f"{output}/arrived", batch_id)
+        sinks.write_batch(judged, f"{output}/labels", batch_id)
 
-    run_to_end(judgements.writeStream.foreachBatch(apply), checkpoint)
+    run_to_end(messages.unionByName(labels).writeStream.foreachBatch(apply), checkpoint)
+
+
+def _nulls(*columns: str) -> list[F.Column]:
+    """Null columns, each given as ``name type``."""
+    return [F.lit(None).cast(kind).alias(name) for name, kind in (c.split() for c in columns)]
 
 
 def read_train_counts(spark: SparkSession, output: str) -> DataFrame:
-    """The current counts: all deltas of both streams added up."""
-    schema = "label string, word string, n bigint"
-    deltas = sinks.read_appended(spark, f"{output}/message_deltas", schema).unionByName(
-        sinks.read_appended(spark, f"{output}/judgement_deltas", schema)
-    )
+    """The current counts: all changes added up."""
+    deltas = sinks.read_appended(spark, f"{output}/deltas", DELTA_SCHEMA)
     return deltas.groupBy("label", "word").agg(F.sum("n").cast("bigint").alias("n")).where(F.col("n") != 0)
 
 
 def stream_train_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class-word counts of judged messages under their current labels.
-
-    The message stream records arrivals and counts messages already judged;
-    the judgement stream moves each arrived message's counts whenever its
-    label changes.
-    """
+    """Class-word counts of judged messages under their current labels."""
     output, checkpoint = _job_dirs(spark, "stream_train_counts")
-    train_counts_from_messages(spark, read_table_stream(spark, data_dir, "incoming_docs"), output, f"{checkpoint}/messages")
-    train_counts_from_judgements(spark, read_table_stream(spark, data_dir, "judgements"), output, f"{checkpoint}/judgements")
+    incoming, judgements = (read_table_stream(spark, data_dir, t) for t in ("incoming_docs", "judgements"))
+    train_counts(spark, incoming, judgements, output, checkpoint)
     return read_train_counts(spark, output)
 
 
+def label_message_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message without a human label, classified by a model that learned from all labelled ones.
+
+    ``msg_id, predicted, runner_up, margin``: a small margin between the two
+    best classes marks a message worth reviewing.
+    """
+    run = storage.new_run_dir(spark, "label_message_backlog")
+    judgements = tables.read_table(spark, data_dir, "judgements").where(F.col("label").isNotNull())
+    first = F.min_by("body", F.struct("received_at", "body")).alias("text")
+    messages = tables.read_text_table(spark, data_dir, "incoming_docs").groupBy("msg_id").agg(first)
+    messages = storage.write_table(messages.join(_label_of_each(judgements, "label"), "msg_id", "left"), f"{run}/messages")
+    known = messages.where(F.col("label").isNotNull()).select("label", "text")
+    model = fit(training_documents(spark, data_dir).select("label", "text").unionByName(known), f"{run}/model", store="counts")
+    scores = sc.score_documents(model, messages.where(F.col("label").isNull()), "msg_id")
+    place = lambda rank, column: F.max(F.when(F.col("rank") == rank, F.col(column)))
+    return sc.top_k_classes(scores, 2, "msg_id").groupBy("msg_id").agg(
+        place(1, "label").alias("predicted"), place(2, "label").alias("runner_up"), (place(1, "score") - place(2, "score")).alias("margin")
+    )
+
+
+LABEL_MESSAGE_BACKLOG_SQL = r"""
+WITH messages AS (SELECT msg_id, any_value(coalesce(body, '')) AS body FROM incoming_docs GROUP BY msg_id),
+labels AS (
+    SELECT msg_id, first(label ORDER BY judged_at DESC, label) AS label FROM judgements WHERE label IS NOT NULL GROUP BY msg_id
+),
+texts AS (
+    SELECT split_part(record_key, ':', 1) AS label, coalesce(body, '') AS body FROM train_records
+    UNION ALL SELECT label, body FROM messages JOIN labels USING (msg_id)
+),
+tokens AS (SELECT label, unnest(regexp_extract_all(body, '[^ \t\n\r\f]+')) AS word FROM texts),
+counts AS (SELECT label, word, count(*) AS n FROM tokens GROUP BY ALL),
+stats AS (
+    SELECT label, ln(sum(n) / (SELECT sum(n) FROM counts)) AS log_prior,
+           sum(n) + (SELECT count(DISTINCT word) FROM counts) AS denom
+    FROM counts GROUP BY label
+),
+backlog AS (SELECT * FROM messages ANTI JOIN labels USING (msg_id)),
+words AS (SELECT msg_id, unnest(regexp_extract_all(body, '[^ \t\n\r\f]+')) AS word FROM backlog),
+terms AS (
+    SELECT w.msg_id, s.label, sum(ln((coalesce(c.n, 0) + 1) / s.denom)) AS term
+    FROM words w CROSS JOIN stats s LEFT JOIN counts c ON c.label = s.label AND c.word = w.word GROUP BY ALL
+),
+scores AS (
+    SELECT b.msg_id, s.label, s.log_prior + coalesce(t.term, 0) AS score
+    FROM backlog b CROSS JOIN stats s LEFT JOIN terms t ON t.msg_id = b.msg_id AND t.label = s.label
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY msg_id ORDER BY round(score, 9) DESC, label) AS rank FROM scores)
+SELECT msg_id, max(label) FILTER (WHERE rank = 1) AS predicted, max(label) FILTER (WHERE rank = 2) AS runner_up,
+       max(score) FILTER (WHERE rank = 1) - max(score) FILTER (WHERE rank = 2) AS margin
+FROM ranked GROUP BY msg_id"""
+
+
 def stream_score_with_refreshing_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify messages with a model that grows as judged messages accumulate.
 
