@@ -160,11 +160,6 @@ def holdout_split(records: DataFrame, n_folds: int = 5, holdout_fold: int = 0, k
     )
 
 
-def with_fold(records: DataFrame, n_folds: int = 5, key: str = "record_key") -> DataFrame:
-    """Add ``fold``: CRC-32 of the key's UTF-8 bytes modulo ``n_folds``."""
-    return records.withColumn("fold", key_fold(key, n_folds))
-
-
 def clean_records(records: DataFrame, key: str = "record_key", body: str = "body") -> DataFrame:
     """``record_key, body`` with every body reduced to its letter-only lines."""
     from textnb.functions import clean_alpha_lines

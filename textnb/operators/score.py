@@ -29,7 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textnb.functions import key_doc_id, text_or_empty
@@ -228,13 +228,12 @@ def class_posteriors(scores: DataFrame, key: str = "doc_key") -> DataFrame:
     """Normalised class probabilities per key: ``key, label, posterior``.
 
     ``exp(s - m) / sum exp(s' - m)`` with ``m`` the key's best score, which
-    cannot overflow.  The per-key maximum and sum are partial aggregates, so a
-    key with many rows is reduced before it moves.
+    cannot overflow.  A key has one row per class, so both windows stay small
+    and share one shuffle.
     """
-    per_key = scores.groupBy(key).agg(F.max("score").alias("_m"))
-    shifted = scores.join(per_key, key).withColumn("_e", F.exp(F.col("score") - F.col("_m")))
-    sums = shifted.groupBy(key).agg(F.sum("_e").alias("_z"))
-    return shifted.join(sums, key).select(key, "label", (F.col("_e") / F.col("_z")).alias("posterior"))
+    of_key = Window.partitionBy(key)
+    shifted = scores.withColumn("_e", F.exp(F.col("score") - F.max("score").over(of_key)))
+    return shifted.select(key, "label", (F.col("_e") / F.sum("_e").over(of_key)).alias("posterior"))
 
 
 def prediction_margin(scores: DataFrame, key: str = "doc_key") -> DataFrame:

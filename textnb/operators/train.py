@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from textnb.functions import single_space_tokens, whitespace_tokens
@@ -89,10 +89,32 @@ def vocabulary(counts: DataFrame) -> DataFrame:
 
 def corpus_totals(counts: DataFrame) -> DataFrame:
     """One row: ``total_tokens`` (N) and the exact ``vocab_size`` (V)."""
-    n_total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")).scalar()
-    n_words = vocabulary(counts).agg(F.count(F.lit(1))).scalar()
-    return counts.sparkSession.range(1).select(
-        n_total.alias("total_tokens"), n_words.cast("bigint").alias("vocab_size")
+    per_word = counts.groupBy("word").agg(F.sum("n").alias("n"))
+    return per_word.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_tokens"), F.count(F.lit(1)).alias("vocab_size")
+    )
+
+
+def informative_words(counts: DataFrame) -> DataFrame:
+    """How much each word tells about the class: ``word, n, n_classes, information, top_class``.
+
+    ``information`` is the sum over classes of ``n(c,w) ln(n(c,w) N / (n(w) N_c))``
+    in nats: 0 for a word that all classes use equally often.  ``top_class``
+    uses the word most often for its size, ties going to the smallest label.
+    A word has at most one row per class, so its window stays small.
+    """
+    totals = class_token_totals(counts)
+    n_total = totals.agg(F.sum("n_tokens").cast("double")).scalar()
+    n_word = F.sum("n").over(Window.partitionBy("word"))
+    rows = counts.join(totals, "label").select(
+        "label", "word", "n", (F.col("n") / F.col("n_tokens")).alias("_share"), (n_word / n_total).alias("_expected")
+    )
+    gain = F.sum(F.col("n") * F.log(F.col("_share") / F.col("_expected")))
+    return rows.groupBy("word").agg(
+        F.sum("n").cast("bigint").alias("n"),
+        F.count(F.lit(1)).alias("n_classes"),
+        F.greatest(gain, F.lit(0.0)).alias("information"),
+        F.min_by("label", F.struct(-F.col("_share"), F.col("label"))).alias("top_class"),
     )
 
 
@@ -109,16 +131,18 @@ class NaiveBayesModel:
     ``counts`` holds ``label, word, n``; ``totals`` holds ``label, n_tokens``;
     ``vocabulary`` holds one ``word`` row per vocabulary entry, so that ``V`` is
     its row count.  A model read from an export keeps the exported vocabulary,
-    which need not equal the distinct words of its counts.
+    which need not equal the distinct words of its counts; ``derived`` is true
+    where totals and vocabulary follow from the counts alone.
     """
 
     counts: DataFrame
     totals: DataFrame
     vocabulary: DataFrame
+    derived: bool = False
 
     @classmethod
     def from_counts(cls, counts: DataFrame) -> NaiveBayesModel:
-        return cls(counts, class_token_totals(counts), vocabulary(counts))
+        return cls(counts, class_token_totals(counts), vocabulary(counts), derived=True)
 
     @property
     def vocab_size(self) -> Column:

@@ -15,10 +15,9 @@ from textnb.operators import sketches, train
 from textnb.plans.common import training_documents
 from textnb.sources import tables
 
-# Relative standard deviation of the HyperLogLog++ vocabulary estimate.
-VOCABULARY_RSD = 0.005
-# Below this estimate the vocabulary is counted exactly.
-EXACT_VOCABULARY_BELOW = 10_000
+# Binary logarithm of the words a vocabulary sketch holds: exact below that
+# many, and within 2% of the truth with near certainty above.
+VOCABULARY_SKETCH_LOG_SIZE = 15
 # Count-Min sketch error (a share of the class's tokens) and failure probability.
 SKETCH_EPSILON = 0.001
 SKETCH_DELTA = 0.01
@@ -33,22 +32,14 @@ def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: ``vocab_estimate`` (HyperLogLog++; exact when small) and exact ``total_tokens``.
+    """One row: ``vocab_estimate`` (exact for small vocabularies) and exact ``total_tokens``.
 
-    The estimate takes one pass with a fixed-size register array per task.
-    When it falls below ``EXACT_VOCABULARY_BELOW`` the distinct words are
-    counted exactly, which is cheap at that size.
+    One pass over the records, with a theta sketch of bounded size per task.
     """
-    tokens = _tokens(spark, data_dir)
-    first = tokens.agg(
-        F.approx_count_distinct("word", VOCABULARY_RSD).alias("estimate"),
+    sketch = F.theta_sketch_agg("word", VOCABULARY_SKETCH_LOG_SIZE)
+    return _tokens(spark, data_dir).agg(
+        F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("vocab_estimate"),
         F.count(F.lit(1)).alias("total_tokens"),
-    ).first()
-    estimate = first["estimate"]
-    if estimate < EXACT_VOCABULARY_BELOW:
-        estimate = tokens.select("word").distinct().count()
-    return spark.createDataFrame(
-        [(int(estimate), int(first["total_tokens"]))], "vocab_estimate bigint, total_tokens bigint"
     )
 
 

@@ -13,15 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textnb.functions import key_doc_id, key_fold, key_label, whitespace_tokens
+from textnb.functions import key_doc_id, key_fold, key_label, text_or_empty, whitespace_tokens
 from textnb.operators import evaluate
 from textnb.operators import records as rec
 from textnb.operators import score as sc
 from textnb.operators import train
 from textnb.plans.common import TEST_ROWS_SQL, TRAIN_TOKENS_SQL, fit_stored, test_documents, training_documents
-from textnb.sources import storage, tables
+from textnb.plans.records import scan_documents_seqfile
+from textnb.sources import model_store, seqfile, storage, tables
 from textnb.sources.predictions import write_predictions as store_predictions
 
+# Record set of predictions by document name.
+DOCUMENT_CLASSES = "DocToClass"
+
 # Reference SQL of the score table: the direct formula, every test token
 # against every class, with a left join for counted pairs.
 SCORES_SQL_BODY = rf"""{TRAIN_TOKENS_SQL},
@@ -209,6 +213,57 @@ def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 WRITE_PREDICTIONS_SQL = f"{PREDICTIONS_SQL} SELECT doc_key AS record_key, label AS predicted FROM ranked WHERE rank = 1"
 
 
+def predictions_seqfile_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default predictions written as text records, document name to class, and read back: ``key, value``."""
+    run = storage.new_run_dir(spark, "predictions_seqfile_round_trip")
+    predictions = default_predictions(spark, data_dir, "predictions_seqfile_round_trip").select(
+        key_doc_id("doc_key").alias("key"), F.col("predicted").alias("value")
+    )
+    return store_predictions(storage.write_table(predictions, f"{run}/predictions"), f"{run}/records", format="seqfile")
+
+
+PREDICTIONS_SEQFILE_ROUND_TRIP_SQL = f"{PREDICTIONS_SQL} SELECT doc_id AS key, label AS value FROM ranked WHERE rank = 1"
+
+
+def classify_files(spark: SparkSession, train_path: str, test_path: str, output: str, mode: str = "error") -> DataFrame:
+    """Train on one packed record file, label another, and store all results as record files.
+
+    ``output`` receives the model's three record sets and ``DocToClass``, one
+    record per document name.  Returns all of them as ``dataset, key, value``.
+    """
+    run = storage.new_run_dir(spark, "classify_files")
+    counts = train.class_word_counts(scan_documents_seqfile(spark, train_path))
+    model = train.NaiveBayesModel.from_counts(storage.write_table(counts, f"{run}/counts"))
+    model_store.save_model(model, output, "seqfile", mode)
+    docs = storage.write_table(scan_documents_seqfile(spark, test_path), f"{run}/test")
+    predictions = sc.predict(model, docs, ["doc_key", "doc_id"], by="doc_id").select("doc_id", "predicted")
+    classes = store_predictions(
+        storage.write_table(predictions, f"{run}/predictions"), f"{output.rstrip('/')}/{DOCUMENT_CLASSES}", mode, "seqfile"
+    )
+    exported = model_store.read_exported_records(spark, output)
+    return exported.select("dataset", F.col("record_key").alias("key"), F.col("value").cast("string").alias("value")).union(
+        classes.select(F.lit(DOCUMENT_CLASSES), "doc_id", "predicted")
+    )
+
+
+def classify_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole program on record files: both tables packed, then trained on and classified from the files."""
+    run = storage.new_run_dir(spark, "classify_record_files")
+    for name, records in (("train", tables.train_records(spark, data_dir)), ("test", tables.test_records(spark, data_dir))):
+        seqfile.write_pairs(records.select("record_key", text_or_empty("body").alias("body")), f"{run}/{name}")
+    return classify_files(spark, f"{run}/train", f"{run}/test", f"{run}/output")
+
+
+CLASSIFY_RECORD_FILES_SQL = f"""WITH {DEFAULT_SCORES_SQL},
+best AS (
+    SELECT doc_id, label, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, label) AS rank FROM scores
+)
+SELECT 'ClassWordCounts' AS dataset, label || ':' || word AS key, n::VARCHAR AS value FROM counts
+UNION ALL SELECT 'ClassTotalWords', label, n_tokens::VARCHAR FROM totals
+UNION ALL SELECT DISTINCT 'DiffTotalWords', word, '1' FROM counts
+UNION ALL SELECT 'DocToClass', doc_id, label FROM best WHERE rank = 1"""
+
+
 def _labelled_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     predictions = default_predictions(spark, data_dir, name)
     return evaluate.with_gold(predictions, "doc_key")

@@ -149,6 +149,15 @@ def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
 TRAIN_MODEL_SQL = CLASS_WORD_COUNTS_SQL
 
 
-def train_model_at(spark: SparkSession, data_dir: str, path: str, mode: str = "error") -> train.NaiveBayesModel:
-    """Train on all training records of ``data_dir`` and store the model at ``path``."""
-    return fit(training_documents(spark, data_dir), path, mode)
+def informative_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each training word tells about the class, to choose features and find stop words."""
+    model = fit(training_documents(spark, data_dir), storage.new_run_dir(spark, "informative_words"), store="counts")
+    return train.informative_words(model.counts)
+
+
+INFORMATIVE_WORDS_SQL = f"""WITH {TRAIN_TOKENS_SQL},
+words AS (SELECT word, sum(n)::DOUBLE AS n_word FROM counts GROUP BY word)
+SELECT c.word, sum(c.n)::BIGINT AS n, count(*)::BIGINT AS n_classes,
+       greatest(0, sum(c.n * ln(c.n::DOUBLE * (SELECT total_tokens FROM corpus) / (w.n_word * t.n_tokens)))) AS information,
+       first(c.label ORDER BY c.n / t.n_tokens DESC, c.label) AS top_class
+FROM counts c JOIN totals t USING (label) JOIN words w USING (word) GROUP BY c.word"""

@@ -89,8 +89,10 @@ def save_model(model: NaiveBayesModel, path: str, format: str = "parquet", mode:
     base = path.rstrip("/")
     if format == "parquet":
         counts = write_table(model.counts, f"{base}/counts", mode)
-        totals = write_table(model.totals, f"{base}/totals", mode)
-        vocab = write_table(model.vocabulary, f"{base}/vocabulary", mode)
+        # What follows from the counts is computed from the stored ones, not from the texts again.
+        rest = NaiveBayesModel.from_counts(counts) if model.derived else model
+        totals = write_table(rest.totals, f"{base}/totals", mode)
+        vocab = write_table(rest.vocabulary, f"{base}/vocabulary", mode)
         return NaiveBayesModel(counts, totals, vocab)
     if format == "seqfile":
         records = export_records(model)
