@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -54,37 +55,43 @@ class WordTokenizer:
         probe = [self._encode([w])[0] for w in ("two words", "two", "words", "  two \n words")]
         if not probe[0] == probe[1] + probe[2] == probe[3]:
             raise ValueError(f"{path}: this tokenizer does not treat the words of a text one by one")
-        # Plain lower-case words need neither normalizing nor splitting.
-        model = self.tokenizer.model
-        self.direct = all([t.id for t in model.tokenize(w)] == self._encode([w])[0] for w in ("two", "words", "tokenizing"))
+        # Words of ASCII letters, with or without a mark at their end, can skip
+        # normalizing and splitting if the tokenizer folds case and splits marks off.
+        tokenize, plain = self.tokenizer.model.tokenize, ("two", "words", "tokenizing")
+        self.direct = all([[t.id for t in tokenize(w)]] * 2 == self._encode([w, w.title()]) for w in plain)
+        marks = [m for m in ".,;:!?" if all(self._encode([w + m])[0] == sum(self._encode([w, m]), []) for w in plain)]
+        self.marks = {m: array("I", ids).tobytes() for m, ids in zip(marks, self._encode(marks))}
 
     def _encode(self, words: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
+        """Know the ids of all ``words``; once too many words are known, others are forgotten."""
         if len(self.known) + len(words) > MAX_CACHED_WORDS:
-            self.known.clear()
-        plain = [w for w in words if self.direct and w.isascii() and w.isalpha() and w.islower()]
-        tokenize = self.tokenizer.model.tokenize
-        for w in plain:
-            self.known[w] = np.array([t.id for t in tokenize(w)], np.uint32).tobytes()
-        others = [w for w in words if w not in self.known]
+            self.known = {w: self.known[w] for w in words if w in self.known}
+        known, tokenize, others = self.known, self.tokenizer.model.tokenize, []
+        for w in words:
+            if w in known:
+                continue
+            mark = self.marks.get(w[-1:], b"")
+            stem = w[:-1] if mark else w
+            if self.direct and stem.isascii() and stem.isalpha():
+                stem = stem.lower()
+                if stem not in known:
+                    known[stem] = array("I", [t.id for t in tokenize(stem)]).tobytes()
+                known[w] = known[stem] + mark
+            else:
+                others.append(w)
         for w, ids in zip(others, self._encode(others)):
-            self.known[w] = np.array(ids, np.uint32).tobytes()
+            known[w] = array("I", ids).tobytes()
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, ``end`` after each, and where each text begins and ends."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()
-        known = self.known
-        missing = [w for w in words if w not in known]
-        if missing:
-            self._learn(missing)
-            known = self.known
-            if len(missing) < len(words) and any(w not in known for w in words[:1] + words[-1:]):
-                self._learn([w for w in words if w not in known])
-        found = [known[w] if w in known else np.array(self._encode([w])[0], np.uint32).tobytes() for w in words]
+        self._learn(words)
+        found = [self.known[w] for w in words]
         # The end token is one more word, placed after the last word of each text.
         found.append(np.array([end], np.uint32).tobytes())
         pool = np.frombuffer(b"".join(found), np.uint32)
