@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from textnb.llm import language_id, quality_classifier, toxicity
@@ -38,6 +39,20 @@ def test_toxic_words_are_found_in_place(corpus):
         assert [r.text[s.start : s.end].lower() for s in r.spans] == ["blorgface"] * r.toxic
 
 
+def test_only_near_copies_count_once_for_toxic_words():
+    """Texts and insults are made up for this test; all texts draw on the same forty common words."""
+    rng = np.random.default_rng(4)
+    texts = [list(rng.choice([f"common{k}" for k in range(40)], 20, replace=False)) for _ in range(900)]
+    for i in range(240):
+        texts[i][i % 20] = f"insult{i % 20}"
+    copied = [f"own{k}" for k in range(40)]
+    texts += [[*copied[:i], f"edit{i}", *copied[i + 1 :]] for i in range(40)]
+    labels = [int(i < 240 or i >= 900) for i in range(len(texts))]
+    model = toxicity.fit_tagger(pa.table({"text": [" ".join(t) for t in texts], "label": labels}))
+    probes = [f"common1 common2 insult{k} common3" for k in range(20)] + [" ".join(copied)]
+    assert toxicity.tag_texts(model, pa.array(probes))[1].to_pylist() == [[{"start": 16, "end": 23 + (k > 9)}] for k in range(20)] + [[]]
+
+
 def test_languages(corpus):
     model = language_id.learn(corpus.where("doc_id < 300"))
     found = language_id.identified(corpus.where("doc_id >= 300"), model, ("lang",)).collect()

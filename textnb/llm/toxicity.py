@@ -27,6 +27,13 @@ BUCKETS = 1 << 18
 MAX_TRAINING_DOCUMENTS = 12_000
 # Documents without a toxic word that teach the chain, for each one with.
 CLEAN_PER_TOXIC = 3
+# Texts whose sets of words overlap by this share are near copies.
+COPY_OVERLAP = 0.8
+# Near copies agree in all hashes of one group or another: 0.9998 of pairs at that overlap.
+HASH_GROUPS = 16
+HASHES_PER_GROUP = 4
+# Words whose chains are worked out at once; each takes about 300 bytes.
+CHAIN_WORDS = 1 << 17
 STEPS = 25
 RIDGE = 0.5
 MAX_LOG_ODDS = 20.0
@@ -102,24 +109,47 @@ def forward_backward(emission: np.ndarray, starts: np.ndarray, transitions: np.n
     return marginal, pairs[~starts[1:]].sum(axis=0)
 
 
+def _counted_once(words: np.ndarray, word_of: np.ndarray, doc_of: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """True for every text but near copies of an earlier one with the same label.
+
+    ``word_of`` and ``doc_of`` pair the distinct words of each text with it, in
+    ascending order.  Texts that agree in a group of minimum hashes are
+    compared, word by word, with the first of them.
+    """
+    n = len(labels)
+    pairs, sizes, once = word_of * n + doc_of, np.bincount(doc_of, minlength=n), np.ones(n, bool)
+    for group in range(HASH_GROUPS):
+        key = labels.astype(np.uint64)
+        for salt in range(group * HASHES_PER_GROUP, (group + 1) * HASHES_PER_GROUP):
+            smallest = np.full(n, np.iinfo(np.uint64).max, np.uint64)
+            np.minimum.at(smallest, doc_of, hashing.mixed(hashing.mixed(words + np.uint64(salt)))[word_of])
+            key = hashing.mixed(key + smallest)
+        left, first = np.flatnonzero(once), np.arange(n)
+        _, index, alike = np.unique(key[left], return_index=True, return_inverse=True)
+        first[left] = left[index[alike]]
+        compared = first != np.arange(n)
+        word, doc = word_of[compared[doc_of]], doc_of[compared[doc_of]]
+        wanted = word * n + first[doc]
+        found = pairs[np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)] == wanted
+        shared = np.bincount(doc[found], minlength=n)
+        once &= ~(compared & (shared >= COPY_OVERLAP * (sizes + sizes[first] - shared)))
+    return once
+
+
 def _toxic_words(hashes: np.ndarray, doc: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Hashes of words that occur in toxic documents more often than chance allows.
 
     Each word is tested by its log-likelihood ratio against the overall share
     of toxic documents; the bar rises with the number of words tested.  Near
-    copies share the smallest hash of their words and count once, so that a
-    text copied many times does not make its own words toxic.
+    copies count once, so that a text copied many times does not make its own
+    words toxic.
     """
     if not len(hashes):
         return hashes
-    smallest = np.full(len(labels), np.iinfo(np.uint64).max, np.uint64)
-    np.minimum.at(smallest, doc, hashes)
-    _, kept = np.unique((smallest & ~np.uint64(1)) | labels.astype(np.uint64), return_index=True)
-    chosen = np.zeros(len(labels), bool)
-    chosen[kept] = True
     words, index = np.unique(hashes, return_inverse=True)
     held = np.unique(index * len(labels) + doc)
     word_of, doc_of = held // len(labels), held % len(labels)
+    chosen = _counted_once(words, word_of, doc_of, labels)
     word_of, doc_of = word_of[chosen[doc_of]], doc_of[chosen[doc_of]]
     toxic = np.bincount(word_of, labels[doc_of], len(words))
     found = np.maximum(1, np.bincount(word_of, minlength=len(words)))
@@ -155,7 +185,7 @@ def fit_tagger(table: pa.Table) -> TaggingModel:
     used[clean[: CLEAN_PER_TOXIC * with_toxic.sum()]] = True
     _fit_chain(model, bucket[used[doc]], tags[used[doc]], doc[used[doc]])
     peaks = np.full(seen, -MAX_LOG_ODDS)
-    np.maximum.at(peaks, doc, _log_odds(forward_backward(*_chain(model, bucket, doc))[0]))
+    np.maximum.at(peaks, doc, _log_odds(_marginals(model, bucket, doc)[0]))
     model.slope, model.intercept = _calibrated(peaks, labels)
     return model
 
@@ -166,6 +196,14 @@ def _chain(model: TaggingModel, bucket: np.ndarray, doc: np.ndarray) -> tuple[np
     return model.words[bucket] + model.bias, starts, model.transitions
 
 
+def _marginals(model: TaggingModel, bucket: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``forward_backward`` of any number of texts, a run of whole texts at a time."""
+    bounds = np.r_[0, np.flatnonzero(doc[1:] != doc[:-1]) + 1, len(doc)]
+    cuts = np.unique(np.r_[bounds[np.searchsorted(bounds, np.arange(0, len(doc), CHAIN_WORDS))], len(doc)])
+    runs = [forward_backward(*_chain(model, bucket[a:b], doc[a:b])) for a, b in zip(cuts[:-1], cuts[1:])]
+    return np.concatenate([marginal for marginal, _ in runs]), sum(pairs for _, pairs in runs)
+
+
 def _fit_chain(model: TaggingModel, bucket: np.ndarray, tags: np.ndarray, doc: np.ndarray) -> None:
     """Maximise the conditional likelihood of the tags; steps are scaled by how often a feature occurs."""
     uses = np.bincount(bucket, minlength=BUCKETS)
@@ -174,7 +212,7 @@ def _fit_chain(model: TaggingModel, bucket: np.ndarray, tags: np.ndarray, doc: n
     observed = np.bincount(2 * tag[:-1][inner] + tag[1:][inner], minlength=4).reshape(2, 2)
     model.bias = _log_odds((tag.sum() + 0.5) / (len(tag) + 1))
     for _ in range(STEPS):
-        marginal, expected = forward_backward(*_chain(model, bucket, doc))
+        marginal, expected = _marginals(model, bucket, doc)
         error = np.bincount(bucket, tag - marginal, BUCKETS)
         model.words += (error - RIDGE * model.words / 10) / (uses / 4 + RIDGE)
         model.bias += (tag - marginal).sum() / (len(tag) / 4 + RIDGE)
