@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place of every piece of every document in training sequences of fixed length."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    """Training sequences of fixed length: the token ids of every piece of every document, and its place."""
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE), keep_ids=True)
 
 
 STAGES = [

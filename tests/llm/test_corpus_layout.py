@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from textnb.llm import fingerprints, mixing, packing, sharding, simhash
 from textnb.sources import storage
 
@@ -97,6 +98,18 @@ def test_packed_tokens_are_all_tokens(odd_docs, no_docs):
     assert packing.pack_documents(no_docs, path).count() == 0
 
 
+def test_pipeline_ends_with_the_tokens_of_all_documents(spark, odd_docs):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
+    expected = Counter()
+    for r in odd_docs.collect():
+        expected.update([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1])
+    name, last = corpus_pipeline.STAGES[-1]
+    assert name == "packing"
+    assert Counter(i for r in last(spark, odd_docs, "").collect() for i in r.ids) == expected
+
+
 def test_shards_are_exact_and_gapless(spark, odd_docs, no_docs, scratch):
     for name, docs, rows in (("many", spark.range(1003).withColumnRenamed("id", "row"), 1003), ("odd", odd_docs, 10), ("none", no_docs, 0)):
         numbered = docs if "row" in docs.columns else docs.withColumn("row", F.monotonically_increasing_id())

@@ -115,19 +115,18 @@ def _tokenizer(path: str) -> WordTokenizer:
     return _tokenizers[path]
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, end: int = END_TOKEN, keep_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, end: int = END_TOKEN) -> DataFrame:
     """Cut every document's ids into pieces of ``length`` and a remainder.
 
     One row per piece: ``piece`` (unique), ``doc_id``, ``start``, ``length``,
-    ``ids_crc32``, ``doc_tokens`` and, if asked for, ``ids``.  Every document
-    ends with ``end``, so null and empty texts have one piece of one token.
+    ``doc_tokens`` and ``ids``.  Every document ends with ``end``, so null and
+    empty texts have one piece of one token.
     """
     rows = docs.select("doc_id", "text")
     schema = T.StructType().add("piece", "long").add(rows.schema["doc_id"])
-    for name in ("start", "length", "ids_crc32", "doc_tokens"):
+    for name in ("start", "length", "doc_tokens"):
         schema = schema.add(name, "long")
-    if keep_ids:
-        schema = schema.add("ids", T.ArrayType(T.IntegerType()))
+    schema = schema.add("ids", T.ArrayType(T.IntegerType()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, piece = _tokenizer(tokenizer), TaskContext.get().partitionId() << 33
@@ -140,11 +139,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS,
                 start = (np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)) * length
                 size = np.minimum(length, totals[doc] - start)
                 first = bounds[doc] + start
-                sums = [zlib.crc32(ids[a:b]) for a, b in zip(first.tolist(), (first + size).tolist())]
-                columns = [np.arange(piece, piece + len(doc)), part.column("doc_id").take(pa.array(doc)), start, size, np.array(sums, np.int64), totals[doc]]
+                columns = [np.arange(piece, piece + len(doc)), part.column("doc_id").take(pa.array(doc)), start, size, totals[doc]]
                 piece += len(doc)
-                if keep_ids:
-                    columns.append(pa.ListArray.from_arrays(pa.array(np.append(first, bounds[-1]), pa.int32()), pa.array(ids.astype(np.int32))))
+                columns.append(pa.ListArray.from_arrays(pa.array(np.append(first, bounds[-1]), pa.int32()), pa.array(ids.astype(np.int32))))
                 yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], schema.names)
 
     return rows.mapInArrow(run, schema)
@@ -269,15 +266,30 @@ def packed(pieces: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
     return pieces.join(placed, "piece")
 
 
+def with_checksums(rows: DataFrame, keep_ids: bool) -> DataFrame:
+    """Adds ``ids_crc32``, the checksum of each row's ``ids`` as 32-bit numbers; the ids stay if asked for."""
+    kept = [c for c in rows.columns if keep_ids or c != "ids"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            values, bounds = ids.values.to_numpy(), ids.offsets.to_pylist()
+            sums = [zlib.crc32(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(sums, pa.int64())], [*kept, "ids_crc32"])
+
+    return rows.mapInArrow(run, rows.select(*kept).schema.add("ids_crc32", "long"))
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, end: int = END_TOKEN, keep_ids: bool = False) -> DataFrame:
     """Tokenize all rows of ``docs`` (``doc_id, text``) and place every token in one sequence.
 
-    ``keep_ids`` adds each piece's token ids, so that the pieces of a
-    ``sequence_id``, by ``offset``, are the training sequence.
+    ``keep_ids`` returns each piece's token ids, so that the pieces of a
+    ``sequence_id``, by ``offset``, are the training sequence.  Without it
+    only the checksum of the packed ids is returned.
     """
     folder = storage.new_run_dir(docs.sparkSession, "packing")
-    pieces = storage.write_table(token_pieces(docs, tokenizer, length, end, keep_ids), f"{folder}/pieces")
-    return packed(pieces, length).drop("piece")
+    pieces = storage.write_table(token_pieces(docs, tokenizer, length, end), f"{folder}/pieces")
+    return with_checksums(packed(pieces, length).drop("piece"), keep_ids)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
