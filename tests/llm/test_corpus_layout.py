@@ -70,6 +70,16 @@ def test_mix_meets_targets(spark, odd_docs, no_docs, scratch):
     assert mixing.mixed_documents(no_docs).count() == 0
 
 
+def test_mix_counts_words_whatever_columns_documents_have(spark, scratch):
+    rows = [(i, "ab"[i % 2], "word " * (1 + i % 9), 1000 * (i % 5), -i) for i in range(200)]
+    docs = storage.write_table(spark.createDataFrame(rows, "doc_id long, source string, text string, size long, copies long"), f"{scratch}/own")
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    assert Counter(map(tuple, mixed.collect())) == Counter(
+        rows[r.doc_id] for r in mixing.mixed_documents(docs.drop("size", "copies")).collect()
+    )
+
+
 @pytest.mark.parametrize("pieces", [0, 3, 500])
 def test_patterns_cover_the_demand(pieces):
     demand = np.bincount(np.random.default_rng(2).integers(0, 31, pieces), minlength=32)

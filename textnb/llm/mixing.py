@@ -102,8 +102,11 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     ``options`` are those of ``with_copies``.
     """
-    sized = with_copies(docs.select("*", word_count("text").alias("size")) if "size" not in docs.columns else docs, **options)
-    return sized.where("copies > 0").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    # Columns of the documents that are named like those of the mix step aside.
+    kept = docs.withColumnsRenamed({c: f"_own_{c}" for c in ("size", "source_size", "target", "copies")})
+    sized = with_copies(kept.select("*", word_count("text").alias("size")), **options)
+    taken = sized.where("copies > 0").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return taken.select(*(F.col(own).alias(c) for own, c in zip(kept.columns, docs.columns)))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
