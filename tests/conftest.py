@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -49,15 +48,3 @@ def sf0001(data_root) -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="textnb-run-")
-
-
-TABLES = ("train_records", "test_records", "model_records", "incoming_docs", "judgements", "corpus_files", "documents", "labels")
-
-
-def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the tables of ``data_dir`` registered as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
-    return con

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import duckdb
 import numpy as np
 import pandas as pd
 
@@ -63,3 +64,15 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, float_digits:
                 assert math.isclose(u, v, rel_tol=1e-6, abs_tol=1e-6), (x, y)
             else:
                 assert u == v, (x, y)
+
+
+TABLES = ("train_records", "test_records", "model_records", "incoming_docs", "judgements", "corpus_files", "documents", "labels")
+
+
+def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with the tables of ``data_dir`` registered as views."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
+    return con
