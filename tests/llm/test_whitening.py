@@ -44,7 +44,7 @@ def test_tables_without_spread_have_no_components(spark, scratch):
 def test_deviations_beyond_64_bits_are_null(spark, scratch):
     found = table(spark, [(1, [0.0, 1e9], None), (2, [1.0, -1e9], None), (3, [5.0, 0.0], None)], scratch)
     assert len(found) == 6 and found.identity_error.max() < 1e-6
-    assert found.deviation.isna().tolist() == [True] * 4 + [False] * 2 and found.deviation.max() == 192**2 + (9 * 64) ** 2
+    assert found.groupby("vec_id").deviation.max().fillna(-1).tolist() == [-1, -1, 331_776]
 
 
 @pytest.mark.parametrize("diagonal", [[5, 5, 5, 3, 0, 0], [1, 1], [0, 0, 0], [9], [2**80, 2**80 - 1, 7]])

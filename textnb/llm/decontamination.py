@@ -21,6 +21,8 @@ WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 PHRASE_WORDS = 10
 # Words of a phrase whose lists are intersected before all others are looked up.
 LEADING_WORDS = 2
+# Numbers of texts that may be sent to all tasks; each takes a few dozen bytes there.
+MAX_ROWS_SENT = 1_000_000
 
 
 def words(text: Column | str) -> Column:
@@ -93,9 +95,12 @@ def phrase_matches(index: DataFrame, phrases: DataFrame, path: str, slack: int =
     places = starts.join(ranked.select("phrase", "place", "term"), "phrase").withColumn("position", F.col("start") + F.col("place"))
     if slack:
         places = places.withColumn("position", around("position"))
-    near = index.select("row", "position", "term").join(starts.select("row").distinct(), "row", "left_semi")
-    near = near.join(ranked.select("term").distinct(), "term", "left_semi")
-    held = places.join(near, ["row", "position", "term"]).groupBy("row", "start", "phrase", "n_places").agg(found.alias("n"))
+    lists = index.select("row", "position", "term").join(ranked.select("term").distinct(), "term", "left_semi")
+    rows = storage.write_table(starts.select("row").distinct(), f"{path}/rows")
+    if rows.count() <= MAX_ROWS_SENT:
+        # The lists of all other texts then stay where they are.
+        lists = lists.join(F.broadcast(rows), "row", "left_semi")
+    held = places.join(lists, ["row", "position", "term"]).groupBy("row", "start", "phrase", "n_places").agg(found.alias("n"))
     return held.where("n = n_places").drop("n")
 
 
