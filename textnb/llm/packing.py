@@ -13,9 +13,8 @@ the patterns, both of bounded size, are on the driver.
 from __future__ import annotations
 
 import os
-import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +35,10 @@ CLASS_TOKENS = 16
 # Column generation ends within this share of the fewest sequences possible.
 TOLERANCE = 2e-3
 SMOOTHING = 0.8
-MAX_CACHED_WORDS = 500_000
-_SLICE_BYTES = 4 << 20
+# Memory that a worker may take for the ids of words it has seen.
+MAX_CACHED_BYTES = 48 << 20
+_WORD_OVERHEAD = 200
+_SLICE_BYTES = 1 << 20
 
 
 class WordTokenizer:
@@ -51,7 +52,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer, self.known, self.known_bytes = Tokenizer.from_file(path), {}, 0
         probe = [self._encode([w])[0] for w in ("two words", "two", "words", "  two \n words")]
         if not probe[0] == probe[1] + probe[2] == probe[3]:
             raise ValueError(f"{path}: this tokenizer does not treat the words of a text one by one")
@@ -66,13 +67,13 @@ class WordTokenizer:
         return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        """Know the ids of all ``words``; once too many words are known, others are forgotten."""
-        if len(self.known) + len(words) > MAX_CACHED_WORDS:
-            self.known = {w: self.known[w] for w in words if w in self.known}
+        """Know the ids of all ``words``; once the known words take too much memory, others are forgotten."""
+        if self.known_bytes > MAX_CACHED_BYTES:
+            self.known, self.known_bytes = {w: self.known[w] for w in words if w in self.known}, 0
+            self.known_bytes = self._bytes(self.known)
         known, tokenize, others = self.known, self.tokenizer.model.tokenize, []
-        for w in words:
-            if w in known:
-                continue
+        fresh = [w for w in words if w not in known]
+        for w in fresh:
             mark = self.marks.get(w[-1:], b"")
             stem = w[:-1] if mark else w
             if self.direct and stem.isascii() and stem.isalpha():
@@ -84,6 +85,11 @@ class WordTokenizer:
                 others.append(w)
         for w, ids in zip(others, self._encode(others)):
             known[w] = array("I", ids).tobytes()
+        self.known_bytes += self._bytes(fresh)
+
+    def _bytes(self, words: Iterable[str]) -> int:
+        """Memory for ``words`` and their ids, roughly; a word of plain letters may add its stem as well."""
+        return sum(2 * len(w) + len(self.known[w]) + _WORD_OVERHEAD for w in words)
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, ``end`` after each, and where each text begins and ends."""
@@ -119,14 +125,15 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS,
     """Cut every document's ids into pieces of ``length`` and a remainder.
 
     One row per piece: ``piece`` (unique), ``doc_id``, ``start``, ``length``,
-    ``doc_tokens`` and ``ids``.  Every document ends with ``end``, so null and
-    empty texts have one piece of one token.
+    ``doc_tokens`` and ``ids``, the ids as little-endian 32-bit numbers in one
+    binary value.  Every document ends with ``end``, so null and empty texts
+    have one piece of one token.
     """
     rows = docs.select("doc_id", "text")
     schema = T.StructType().add("piece", "long").add(rows.schema["doc_id"])
     for name in ("start", "length", "doc_tokens"):
         schema = schema.add(name, "long")
-    schema = schema.add("ids", T.ArrayType(T.IntegerType()))
+    schema = schema.add("ids", "binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, piece = _tokenizer(tokenizer), TaskContext.get().partitionId() << 33
@@ -141,7 +148,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS,
                 first = bounds[doc] + start
                 columns = [np.arange(piece, piece + len(doc)), part.column("doc_id").take(pa.array(doc)), start, size, totals[doc]]
                 piece += len(doc)
-                columns.append(pa.ListArray.from_arrays(pa.array(np.append(first, bounds[-1]), pa.int32()), pa.array(ids.astype(np.int32))))
+                places = pa.py_buffer(np.append(4 * first, 4 * bounds[-1]).astype(np.int32))
+                columns.append(pa.Array.from_buffers(pa.binary(), len(first), [None, places, pa.py_buffer(ids.astype("<u4", copy=False))]))
                 yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], schema.names)
 
     return rows.mapInArrow(run, schema)
@@ -266,33 +274,22 @@ def packed(pieces: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
     return pieces.join(placed, "piece")
 
 
-def with_checksums(rows: DataFrame, keep_ids: bool) -> DataFrame:
-    """Adds ``ids_crc32``, the checksum of each row's ``ids`` as 32-bit numbers; the ids stay if asked for."""
-    kept = [c for c in rows.columns if keep_ids or c != "ids"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            values, bounds = ids.values.to_numpy(), ids.offsets.to_pylist()
-            sums = [zlib.crc32(values[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(sums, pa.int64())], [*kept, "ids_crc32"])
-
-    return rows.mapInArrow(run, rows.select(*kept).schema.add("ids_crc32", "long"))
-
-
-def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, end: int = END_TOKEN, keep_ids: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, end: int = END_TOKEN) -> DataFrame:
     """Tokenize all rows of ``docs`` (``doc_id, text``) and place every token in one sequence.
 
-    ``keep_ids`` returns each piece's token ids, so that the pieces of a
-    ``sequence_id``, by ``offset``, are the training sequence.  Without it
-    only the checksum of the packed ids is returned.
+    One row per piece with its token ids (see ``token_pieces``): the pieces of
+    a ``sequence_id``, by ``offset``, are the training sequence.
     """
     folder = storage.new_run_dir(docs.sparkSession, "packing")
     pieces = storage.write_table(token_pieces(docs, tokenizer, length, end), f"{folder}/pieces")
-    return with_checksums(packed(pieces, length).drop("piece"), keep_ids)
+    return packed(pieces, length).drop("piece")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in sequences of 2,048 tokens; the tokenizer lies in the folder ``TOKENIZER_DIR``."""
+    """All documents in sequences of 2,048 tokens, each piece with the checksum of its ids.
+
+    The tokenizer lies in the folder ``TOKENIZER_DIR``.
+    """
     docs = tables.read_table(spark, data_dir, "documents")
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    pieces = pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
