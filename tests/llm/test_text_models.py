@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from textnb.llm import language_id, quality_classifier, toxicity
+from textnb.llm import language_id, quality_classifier, toxicity, training
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +86,12 @@ def test_odd_rows_and_empty_tables(corpus, odd_docs, no_docs):
     assert quality_classifier.with_quality(odd_docs, quality_classifier.learn(no_docs, untrained)).count() == 10
     assert toxicity.tagged(odd_docs, toxicity.learn(no_docs, untrained)).count() == 10
     assert language_id.identified(odd_docs, language_id.learn(no_docs)).count() == 10
+
+
+def test_samples_of_very_large_tables_are_not_empty(spark):
+    rows = spark.range(3_000_000).withColumnRenamed("id", "doc_id")
+    assert 0 < training.sampled(rows, 2).count() < 12
+    assert 900 < training.sampled(rows, 1_000).count() < 1_100
+    assert training.sampled(rows.limit(5), 5).count() == 5 and training.sampled(rows.limit(0), 5).count() == 0
+    with pytest.raises(ValueError, match="empty"):
+        training.sampled(rows, 0)

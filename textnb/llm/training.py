@@ -15,8 +15,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SHARES = 1_000_000
-
 
 def id_remainder(doc_id: Column | str, divisor: int) -> Column:
     """CRC-32 of the id written as text, modulo ``divisor``; a null id counts as the empty text."""
@@ -43,9 +41,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_document
 
 
 def sampled(rows: DataFrame, max_rows: int) -> DataFrame:
-    """All rows, or a share of the ids that gives about ``max_rows``."""
-    share = min(1.0, max_rows / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SHARES)) < int(share * _SHARES))
+    """All rows, or a share of the ids that gives about ``max_rows``.
+
+    Fails when there are rows and the share holds none, which takes a very
+    small ``max_rows``.
+    """
+    total = rows.count()
+    if total <= max_rows:
+        return rows
+    # Hashes spread evenly over all 64-bit numbers, so any share can be cut off exactly.
+    found = rows.where(F.xxhash64("doc_id") < F.lit((max_rows << 64) // total - (1 << 63)))
+    if found.isEmpty():
+        raise ValueError(f"a sample of {max_rows} from {total} rows is empty; allow more")
+    return found
 
 
 def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], Any]) -> Any:
