@@ -96,9 +96,9 @@ def test_packed_tokens_are_all_tokens(odd_docs, no_docs):
     for r in odd_docs.collect():
         ids = np.array([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1], np.uint32)
         expected.update((r.doc_id, i, zlib.crc32(ids[i : i + 2048])) for i in range(0, len(ids), 2048))
-    found = packing.pack_documents(odd_docs, path, keep_ids=True).collect()
-    assert Counter((r.doc_id, r.start, r.ids_crc32) for r in found) == expected
-    assert all(zlib.crc32(np.array(r.ids, np.uint32)) == r.ids_crc32 for r in found)
+    found = packing.pack_documents(odd_docs, path).collect()
+    assert Counter((r.doc_id, r.start, zlib.crc32(r.ids)) for r in found) == expected
+    assert all(len(r.ids) == 4 * r.length for r in found)
     sequences = defaultdict(list)
     for r in found:
         sequences[r.sequence_id].append((r.offset, r.length))
@@ -117,21 +117,28 @@ def test_pipeline_ends_with_the_tokens_of_all_documents(spark, odd_docs):
         expected.update([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1])
     name, last = corpus_pipeline.STAGES[-1]
     assert name == "packing"
-    assert Counter(i for r in last(spark, odd_docs, "").collect() for i in r.ids) == expected
+    assert Counter(i for r in last(spark, odd_docs, "").collect() for i in np.frombuffer(r.ids, "<u4").tolist()) == expected
 
 
-def test_shards_are_exact_and_gapless(spark, odd_docs, no_docs, scratch):
-    for name, docs, rows in (("many", spark.range(1003).withColumnRenamed("id", "row"), 1003), ("odd", odd_docs, 10), ("none", no_docs, 0)):
-        numbered = docs if "row" in docs.columns else docs.withColumn("row", F.monotonically_increasing_id())
-        stored = storage.write_table(numbered, f"{scratch}/{name}")
-        slots = defaultdict(list)
-        for r in sharding.shuffled_into_shards(stored).collect():
+def test_shards_are_exact_and_gapless(spark, odd_docs, no_docs):
+    many = spark.range(0, 1003, 1, 5).select("id", F.lit("own").alias("_block"), F.lit(7).alias("slot"))
+    for docs, rows in ((many, 1003), (odd_docs, 10), (no_docs, 0)):
+        found, slots = sharding.shuffled_into_shards(docs).collect(), defaultdict(list)
+        for r in found:
             slots[r.shard].append(r.slot)
-        assert sum(map(len, slots.values())) == rows
+        columns = [c for c in docs.columns if c != "slot"]
+        assert Counter(tuple(r[c] for c in columns) for r in found) == Counter(map(tuple, docs.select(columns).collect()))
         assert all(sorted(s) == list(range(len(s))) for s in slots.values())
         assert {len(s) for s in slots.values()} <= {rows // 8, -(-rows // 8)}
 
 
+def test_shuffle_is_uniform(spark):
+    # Rows of each third of the table should reach every quarter of every shard equally often.
+    found = sharding.shuffled_into_shards(spark.range(0, 9600, 1, 3), 2).toPandas()
+    landed = found.groupby([found.id // 3200, "shard", found.slot // 1200]).size()
+    assert len(landed) == 24 and abs(landed - 400).max() < 80
+
+
 def test_hypergeometric_draws_have_the_right_mean_and_variance():
     import random
 

@@ -1,11 +1,12 @@
 """A uniform shuffle of a table into shards of exact size.
 
-The rows lie in blocks.  If all rows were shuffled at once, the number that
-goes from each block to each shard would follow a multivariate hypergeometric
-law; that matrix is drawn first.  Then each block puts its rows in random
-order and deals them out by its line of the matrix, and each shard puts what
-it received in random order.  Every permutation of the rows is equally
-likely, and no task ever holds a whole shard.
+The partitions of the stored rows are blocks.  If all rows were shuffled at
+once, the number that goes from each block to each shard would follow a
+multivariate hypergeometric law; that matrix is drawn first.  Each block puts
+its rows in random order and deals them out by its line of the matrix, and
+each shard puts what it received in random order.  Every permutation of the
+rows is equally likely.  The rows cross the network once, texts and all, and
+no task ever holds a whole shard.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 import random
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from textnb.llm import ranks
 from textnb.sources import storage, tables
 
 SHARDS = 8
+# Spark numbers the rows of a partition in these low bits of a row's number.
+_ROW_BITS = 33
 
 
 def draw_hypergeometric(rng: random.Random, good: int, bad: int, draws: int) -> int:
@@ -70,43 +74,45 @@ def communication_matrix(blocks: Sequence[int], shards: Sequence[int], seed: int
 
 
 def shuffled_into_shards(rows: DataFrame, shards: int = SHARDS, seed: int = 0) -> DataFrame:
-    """All rows and columns of stored ``rows`` with ``shard`` and ``slot``, the place in it, gapless from 0.
+    """All rows and columns of ``rows`` with ``shard`` and ``slot``, the place in it, gapless from 0.
 
-    ``rows`` needs a column ``row`` with a number of its own for each row.
     Shards differ by one row at most; with fewer rows than shards the last
-    shards stay empty.  The same rows and seed give the same shards.
+    shards stay empty.  Columns of ``rows`` called ``shard`` or ``slot`` are
+    replaced.
     """
-
-    def chance(use: int):
-        return F.xxhash64("row", F.lit(seed), F.lit(use))
-
-    spark, total = rows.sparkSession, rows.count()
-    cells = F.lit(ranks.cells_for(total))
-    blocks = rows.withColumn("_block", F.pmod(chance(1), cells))
-    # One number for each block of about ranks.ROWS_PER_CELL rows.
-    sizes = sorted(tuple(x) for x in blocks.groupBy("_block").count().collect())
+    spark = rows.sparkSession
+    # All columns travel as one, so that none is taken for one of those added here.
+    whole = rows.drop("shard", "slot").select(F.struct("*").alias("whole"), F.rand(seed).alias("chance"))
+    # In random order within each partition, the running number of a row tells its block and its rank there.
+    mixed = whole.sortWithinPartitions("chance").select("whole", F.monotonically_increasing_id().alias("row"))
+    mixed = storage.write_table(mixed, storage.new_run_dir(spark, "shards"))
+    block, rank = F.shiftright("row", _ROW_BITS), F.col("row").bitwiseAND((1 << _ROW_BITS) - 1)
+
+    sizes = sorted(tuple(x) for x in mixed.groupBy(block.alias("block")).count().collect())
+    total = sum(n for _, n in sizes)
     wanted = [total // shards + (i < total % shards) for i in range(shards)]
     matrix = communication_matrix([n for _, n in sizes], wanted, seed)
-    ends = [(block, [sum(line[: i + 1]) for i in range(shards)]) for (block, _), line in zip(sizes, matrix)]
-    ends = spark.createDataFrame(ends, "_block long, _ends array<long>")
+    ends = [(block, list(accumulate(line))) for (block, _), line in zip(sizes, matrix)]
+    ends = spark.createDataFrame(ends, "block long, ends array<long>")
 
-    ranked = ranks.with_rank(blocks, ["_block"], [], [chance(2), F.col("row")], "_rank")
-    shard = F.size(F.filter("_ends", lambda end: end <= F.col("_rank")))
-    dealt = ranked.join(ends, "_block").select(*rows.columns, shard.alias("shard"), F.pmod(chance(3), cells).alias("_cell"))
-    dealt = storage.write_table(dealt, storage.new_run_dir(spark, "shards"))
-    return ranks.with_rank(dealt, ["shard"], ["_cell"], [chance(4), F.col("row")], "slot").drop("_cell")
+    # One line for each partition, about 100 bytes: small beside the partitions themselves.
+    dealt = mixed.withColumn("block", block).join(F.broadcast(ends), "block")
+    cell = F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(ranks.cells_for(total)))
+    dealt = dealt.select("whole", "row", F.size(F.filter("ends", lambda end: end <= rank)).alias("shard"), cell.alias("cell"))
+    order = [F.xxhash64("row", F.lit(seed), F.lit(1)), F.col("row")]
+    return ranks.with_rank(dealt, ["shard"], ["cell"], order, "slot").select("whole.*", "shard", "slot")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shard and slot of every document, with the size and checksum of its text."""
+    """Shard and slot of every document, with the size and checksum of the text that arrived there."""
+    docs = shuffled_into_shards(tables.read_table(spark, data_dir, "documents"))
     text = F.coalesce("text", F.lit(""))
-    docs = tables.read_table(spark, data_dir, "documents").select(
+    return docs.select(
         "doc_id",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    docs = storage.write_table(docs, storage.new_run_dir(spark, "document-sizes"))
-    return shuffled_into_shards(docs).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
