@@ -12,7 +12,7 @@ documents.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from re import _constants as parts
 from re import _parser as parser
@@ -141,11 +141,41 @@ def _any(conditions: Sequence[Column]) -> Column:
     return found
 
 
-SPANS_TYPE = "array<struct<start:int,end:int,rank:int,kind:string>>"
+SPANS_TYPE = "array<struct<start:int,end:int,rank:int,kind:string,first_byte:int,last_byte:int>>"
+# Values that running() adds up at a time; the time for one text grows with its matches times this number.
+_STRETCH = 64
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, even where ``use`` names it in a function over arrays."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """All values of an integer array merged up to each place, as in running totals; merging starts at 0.
+
+    Short stretches are merged one by one, then moved by what came before them.
+    """
+    nothing = F.array().cast("array<int>")
+
+    def along(array: Column) -> Column:
+        last = lambda done: F.coalesce(F.get(done, F.size(done) - 1), F.lit(0))
+        return F.aggregate(array, nothing, lambda done, value: F.concat(done, F.array(merge(last(done), value).cast("int"))))
+
+    def moved(stretches: Column) -> Column:
+        before = F.concat(F.array(F.lit(0)), along(F.transform(stretches, lambda s: F.element_at(s, -1))))
+        before = F.slice(before, F.lit(1), F.size(stretches))
+        return F.flatten(F.zip_with(stretches, before, lambda s, b: F.transform(s, lambda v: merge(b, v).cast("int"))))
+
+    def cut(array: Column) -> Column:
+        firsts = F.when(F.size(array) > 0, F.sequence(F.lit(1), F.size(array), F.lit(_STRETCH))).otherwise(nothing)
+        return F.transform(firsts, lambda first: along(F.slice(array, first, _STRETCH)))
+
+    return let(let(values, cut), moved)
 
 
 def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
-    """Matches of a rule, leftmost first and not overlapping, as spans of code points.
+    """Matches of a rule, leftmost first and not overlapping, as spans of code points and of UTF-8 bytes.
 
     The text between matches and the matches themselves, laid end to end,
     give the positions.
@@ -153,66 +183,77 @@ def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
     pattern = F.lit(rule.pattern)
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     values = F.regexp_extract_all(text, pattern, F.lit(rule.value)) if rule.value else matches
-    steps = F.zip_with(
-        F.zip_with(F.split(text, rule.pattern, -1), matches, lambda gap, match: F.struct(F.length(gap).alias("gap"), F.length(match).alias("long"))),
-        values,
-        lambda step, value: F.struct(step["gap"].alias("gap"), step["long"].alias("long"), F.length(value).alias("value")),
-    )
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS_TYPE).alias("spans"))
-
-    def advance(state: Column, step: Column) -> Column:
-        start = state["at"] + step["gap"]
-        end = start + F.coalesce(step["long"], F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"))
-        kept = F.coalesce(step["value"] >= rule.shortest, F.lit(False))
-        return F.struct(end.alias("at"), F.when(kept, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+    # What follows the last match is a gap without a match, and gives no span.
+    steps = F.zip_with(F.split(text, rule.pattern, -1), matches, lambda gap, match: F.struct(gap.alias("gap"), F.coalesce(match, F.lit("")).alias("match")))
+
+    def ends(steps: Column, size: Callable[[Column], Column]) -> Column:
+        return running(F.transform(steps, lambda s: size(s["gap"]) + size(s["match"])), lambda a, b: a + b)
+
+    def spans(steps: Column) -> Column:
+        found = F.arrays_zip(steps.alias("step"), values.alias("value"), ends(steps, F.length).alias("end"), ends(steps, F.octet_length).alias("last_byte"))
+        return F.transform(
+            F.filter(found, lambda f: F.length(f["value"]) >= rule.shortest),
+            lambda f: F.struct(
+                (f["end"] - F.length(f["step"]["match"])).alias("start"),
+                f["end"].alias("end"),
+                F.lit(rank).alias("rank"),
+                F.lit(rule.kind).alias("kind"),
+                (f["last_byte"] - F.octet_length(f["step"]["match"])).alias("first_byte"),
+                f["last_byte"].alias("last_byte"),
+            ),
+        )
 
-    found = F.aggregate(steps, nothing, advance, lambda state: state["spans"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast(SPANS_TYPE))
+    return F.when(text.rlike(rule.pattern), let(steps, spans)).otherwise(F.array().cast(SPANS_TYPE))
 
 
 def with_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """All rows and columns of ``docs`` and ``secrets``: spans ``start, end, rank, kind`` in order.
+    """``doc``, a struct of all columns of ``docs``, and ``secrets``: spans ``start, end, rank, kind`` in order.
 
     Positions are code points, ``end`` is exclusive and ``rank`` is the rule's
-    place in ``rules``.  Null texts count as empty and have no span.
+    place in ``rules``; ``first_byte`` and ``last_byte`` give the same place
+    in the UTF-8 text.  Null texts count as empty and have no span.
     """
     queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
     trigrams = sorted({t for q in queries.values() for s in q for t in s})
     # Equal texts share their postings, whatever row they are in.
-    keyed = docs.drop("secrets").withColumn("_text", F.coalesce("text", F.lit(""))).withColumn("_key", F.xxhash64("_text"))
-    index = trigram_index(keyed.select(F.col("_key").alias("key"), F.col("_text").alias("text")), trigrams).distinct()
+    text = F.coalesce("doc.text", F.lit(""))
+    keyed = docs.select(F.struct("*").alias("doc")).select("doc", text.alias("text"), F.xxhash64(text).alias("key"))
+    index = trigram_index(keyed.select("key", "text"), trigrams).distinct()
     folder = storage.new_run_dir(docs.sparkSession, "trigram-index")
     index = storage.write_table(index, f"{folder}/postings")
-    found = candidates(index, queries).select(F.col("key").alias("_key"), "kinds")
     # As a stored table the candidates have a known size: while they are few
     # Spark sends them to the texts, and otherwise both sides are shuffled.
-    found = storage.write_table(found, f"{folder}/candidates")
-    searched = keyed.join(found, "_key", "left")
+    found = storage.write_table(candidates(index, queries), f"{folder}/candidates")
+    searched = keyed.join(found, "key", "left")
     spans = []
     for rank, rule in enumerate(rules):
-        every = rule_spans(F.col("_text"), rule, rank)
+        every = rule_spans(F.col("text"), rule, rank)
         if rule.kind in queries:
             every = F.when(F.array_contains("kinds", rule.kind), every).otherwise(F.array().cast(SPANS_TYPE))
         spans.append(every)
-    return searched.withColumn("secrets", F.sort_array(F.concat(*spans))).drop("_key", "_text", "kinds")
+    return searched.select("doc", F.sort_array(F.concat(*spans)).alias("secrets"))
 
 
 def redacted(docs: DataFrame, rules: Sequence[Rule] = RULES, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; overlapping spans are replaced as one."""
-    state = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-
-    def advance(done: Column, span: Column) -> Column:
-        gap = F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])
-        fresh = span["start"] >= done["at"]
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(done["text"], gap, F.lit(mark))).otherwise(done["text"]).alias("text"),
-        )
+    text = F.coalesce("doc.text", F.lit(""))
+    ends = running(F.transform("secrets", lambda s: s["last_byte"]), F.greatest)
+
+    def piece(content: Column) -> Callable[[Column, Column], Column]:
+        # Spans that begin inside an earlier one are covered by its mark.
+        gap = lambda span, before: F.substring(content, before + 1, span["first_byte"] - before).cast("string")
+        return lambda span, before: F.when(span["first_byte"] >= before, F.concat(gap(span, before), F.lit(mark))).otherwise("")
+
+    def joined(source: Column) -> Column:
+        content, covered = source["content"], source["covered"]
+        rest = F.substring(content, F.element_at(covered, -1) + 1, F.octet_length(content)).cast("string")
+        return F.concat(F.array_join(F.zip_with("secrets", F.slice(covered, F.lit(1), F.size("secrets")), piece(content)), ""), rest)
 
-    rest = lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text")))
-    clean = F.when(F.size("secrets") > 0, F.aggregate("secrets", state, advance, rest)).otherwise(F.col("text"))
-    return with_secrets(docs, rules).withColumn("text", clean).select(*docs.columns)
+    source = F.struct(F.encode(text, "UTF-8").alias("content"), F.concat(F.array(F.lit(0)), ends).alias("covered"))
+    clean = F.when(F.size("secrets") > 0, let(source, joined)).otherwise(F.col("doc.text"))
+    found = with_secrets(docs, rules)
+    found = found.select("doc", clean.alias("clean"))
+    return found.select(*((F.col("clean") if c == "text" else F.col("doc").getField(c)).alias(c) for c in docs.columns))
 
 
 def span_list(spans: Column) -> Column:
@@ -222,7 +263,7 @@ def span_list(spans: Column) -> Column:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document: counts of the base kinds, a digest of their spans, and all spans."""
-    found = with_secrets(tables.read_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc_id", "secrets")
+    found = with_secrets(tables.read_table(spark, data_dir, "documents").select("doc_id", "text")).select("doc.doc_id", "secrets")
     kinds = F.transform("secrets", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
     base = F.filter("secrets", lambda s: s["rank"] < len(BASE_KINDS))
