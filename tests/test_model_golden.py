@@ -204,19 +204,40 @@ def test_posteriors_margin_and_top_k(model, test_docs):
     assert [(r["rank"], r["label"]) for r in top] == [(1, "china"), (2, "japan")]
 
 
-def test_many_classes_use_the_class_table_sub_query(spark):
-    from textnb.operators.train import LITERAL_CLASS_ARRAY
-
-    n = LITERAL_CLASS_ARRAY + 44
-    # Made-up training rows: class cI holds word wI twice and the shared word "common" once.
-    docs = spark.createDataFrame([(f"c{i:03d}", f"w{i} w{i} common ") for i in range(n)], "label string, text string")
-    model = train.NaiveBayesModel.from_counts(train.class_word_counts(docs))
-    test = spark.createDataFrame([("d1", "w7 common"), ("d2", "unknown"), ("d3", "")], "doc_key string, text string")
+def test_any_number_of_classes(spark):
+    # Made-up counts: class cI holds word wI twice and the shared word "common" once; c000001 has one word more.
+    n = 150_000
+    name = F.format_string("%06d", "id")
+    pairs = F.array(F.struct(F.concat(F.lit("w"), name).alias("word"), F.lit(2).alias("n")), F.struct(F.lit("common").alias("word"), F.lit(1).alias("n")))
+    counts = spark.range(n).select(F.concat(F.lit("c"), name).alias("label"), F.explode(pairs).alias("p")).select("label", "p.*")
+    counts = counts.unionAll(spark.createDataFrame([("c000001", "extra", 1)], "label string, word string, n int"))
+    model = train.NaiveBayesModel.from_counts(counts)
+    test = spark.createDataFrame([("d1", "w000007 common"), ("d2", "unknown"), ("d3", ""), ("d4", "w149999")], "doc_key string, text string")
     predicted = {r["doc_key"]: r["predicted"] for r in sc.predict(model, test).collect()}
-    assert predicted == {"d1": "c007", "d2": "c000", "d3": "c000"}
-    scores = sc.score_documents(model, test)
-    assert scores.count() == 3 * n
-    best = {r["doc_key"]: r["predicted"] for r in sc.predict_from_scores(scores).collect()}
-    assert best == predicted
-    legacy = {r["doc_key"]: r["predicted"] for r in sc.predict(model, test, unseen="legacy").collect()}
-    assert set(legacy) == {"d1", "d2", "d3"}
+    assert predicted == {"d1": "c000007", "d2": "c000001", "d3": "c000001", "d4": "c149999"}
+    scores = sc.score_documents(model, test.where("doc_key < 'd3'"))
+    assert scores.count() == 2 * n
+    assert {r["doc_key"]: r["predicted"] for r in sc.predict_from_scores(scores).collect()} == {"d1": "c000007", "d2": "c000001"}
+
+
+@pytest.mark.parametrize("vocabulary, sizes", [(1, [1]), (6, [4, 9, 9]), (500, [1, 2, 3, 50, 499, 500, 7000]), (40_000, list(range(1, 9_000, 37)))])
+def test_best_class_by_length_equals_a_search_of_all(spark, vocabulary, sizes):
+    rows = [(f"c{i:04d}", s, float(s + vocabulary)) for i, s in enumerate(sizes)]
+    classes = spark.createDataFrame(rows, "label string, n_tokens long, denom double")
+    best = sc.best_by_length(classes).select("_from", "_to", "_best").distinct().collect()
+    assert len(best) <= 2 * vocabulary**0.5 + 3
+    for length in [*range(40), 100, 999, 39_999, 40_001, 10**6, 10**9]:
+        exact = {label: math.log(n) - length * math.log(denom) for label, n, denom in rows}
+        near = {r["_best"] for r in best if r["_from"] <= length <= r["_to"]}
+        top = max(exact.values())
+        assert near and all(exact[b] == pytest.approx(top, rel=1e-12, abs=1e-9) for b in near)
+
+
+def test_frequent_words_are_dealt_over_tasks(spark):
+    docs = spark.createDataFrame([(f"d{i}", f"common common x{i % 5}") for i in range(200)], "doc_key string, text string")
+    words = spark.createDataFrame([("a", "common", 1.0), ("b", "common", 2.0), ("b", "x1", 4.0)], "label string, word string, w double")
+    frequent = spark.createDataFrame([("common", 7)], "word string, parts int")
+    plain, dealt = (
+        sc.shared_words(docs, words, ["doc_key"], {"s": F.col("w")}, frequent=f).select("doc_key", "label", "_len", "_rows", "s") for f in (None, frequent)
+    )
+    assert sorted(map(str, plain.collect())) == sorted(map(str, dealt.collect())) and plain.where("s = 8").count() == 40

@@ -13,102 +13,140 @@ model on ``word``; classes a document shares no word with score
 Scoring units.  A unit is one distinct document text under one key.  Repeated
 rows (same key, same text) are the same unit, so they are scored once and, by
 construction, score equally.  Units are identified by the key columns and a
-64-bit hash of the text, so every branch of the plan can recompute them
-deterministically after a lost executor.  Repeated rows pool their tokens
-inside a unit; the pooled sum is divided by the unit's row count.
+64-bit hash of the text.  Repeated rows pool their tokens inside a unit; the
+pooled sum is divided by the unit's row count.
 
 Predictions.  Under the add-one weight every counted word raises a class's
-score (``w = ln(n + 1) > 0``), so a document's best class is either a class it
-shares a word with, or the best class by ``ln P(c) + L * u_c`` alone.  The
-latter is computed inside each row from the class array, so predicting never
-materialises documents x classes; only the full score table does, because that
-is its result.
+score, so a document's best class is either a class it shares a word with, or
+the best class by ``ln P(c) + L * u_c`` alone.  The latter is a straight line
+in ``L`` for each class, and the best class for any length follows from the
+upper envelope of these lines (see ``best_by_length``).  So predicting never
+pairs documents with classes they share no word with, however many classes
+there are; only the full score table does, because that is its result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textnb.functions import key_doc_id, text_or_empty
 from textnb.operators.ranking import top_k_per_group
-from textnb.operators.train import ClassTable, NaiveBayesModel, explode_tokens, tokens_of
+from textnb.operators.train import NaiveBayesModel, explode_tokens, smoothed_weight, tokens_of
 
 _HASH = "_text_hash"
-_TOKENS = "_tokens"
 _ROWS = "_rows"
 _LEN = "_len"
+_WEIGHT = "_s"
+
+# Weights are rounded to this fraction.  Floating-point sums of such numbers
+# are exact up to 2**19, in any order, so classes that tie have equal sums.
+WEIGHT_STEP = 2.0**-34
+# Classes that one row of the full score table is multiplied with at a time.
+CLASSES_PER_BLOCK = 1_000
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def _units(docs: DataFrame, keys: list[str], text: str, tokenizer: str) -> DataFrame:
+def shared_words(
+    docs: DataFrame,
+    words: DataFrame,
+    keys: Sequence[str],
+    weights: Mapping[str, Column],
+    text: str = "text",
+    tokenizer: str = "whitespace",
+    frequent: DataFrame | None = None,
+) -> DataFrame:
+    """What each unit shares with each class: ``keys..., _text_hash, label, _len, _rows`` and a sum for each of ``weights``.
+
+    ``words`` holds ``word, label`` and the columns that ``weights`` use.  One
+    more row of every unit has a null label, whatever words it has.  ``frequent``
+    (``word, parts``) names words that so many documents hold that their rows
+    are dealt over several tasks.  The texts are read once.
+    """
     # The text is projected once before it is hashed and tokenized: it may be
     # an expensive expression (cleaning, reshaping), and Spark does not merge
     # two projections when that would evaluate it several times.
     texts = docs.select(*keys, text_or_empty(text).alias("_text"))
-    return texts.select(
-        *keys,
-        F.xxhash64("_text").alias(_HASH),
-        tokens_of("_text", tokenizer).alias(_TOKENS),
+    units = texts.select(*keys, F.xxhash64("_text").alias(_HASH), tokens_of("_text", tokenizer).alias("_tokens"))
+    # One token more stands for the row itself.  No tokenizer gives tokens with a space.
+    marker = F.concat(F.lit(" "), F.col(_HASH).cast("string"))
+    tokens = units.select(
+        *keys, _HASH, F.size("_tokens").alias(_LEN), explode_tokens(F.concat("_tokens", F.array(marker))).alias("word")
     )
-
-
-def _unit_lengths(units: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys, hash, rows, len``: one row per unit."""
-    return units.groupBy(*keys, _HASH).agg(
-        F.count(F.lit(1)).alias(_ROWS), F.first(F.size(_TOKENS)).alias(_LEN)
-    )
-
-
-def _unit_matches(units: DataFrame, weights: DataFrame, keys: list[str]) -> DataFrame:
-    """``keys, hash, label, s``: pooled matched weight per unit and class.
-
-    Weights are added as decimals, whose sum does not depend on their order:
-    classes that tie exactly have equal sums.
-    """
-    tokens = units.select(*keys, _HASH, explode_tokens(F.col(_TOKENS)).alias("word")).where(F.col("word").isNotNull())
-    return (
-        tokens.join(weights, "word")
+    on = ["word"]
+    if frequent is not None:
+        on, parts = ["word", "_part"], F.coalesce("parts", F.lit(1))
+        tokens = tokens.join(F.broadcast(frequent), "word", "left").withColumn("_part", F.pmod(F.col(_HASH), parts).cast("int")).drop("parts")
+        words = words.join(F.broadcast(frequent), "word", "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
+    sums = [F.sum(F.rint(w / WEIGHT_STEP) * WEIGHT_STEP).alias(name) for name, w in weights.items()]
+    shared = (
+        tokens.join(words, on, "left")
         .groupBy(*keys, _HASH, "label")
-        .agg(F.sum(F.col("w").cast("decimal(28,18)")).cast("double").alias("_s"))
+        .agg(F.first(_LEN).alias(_LEN), F.count(F.when(F.startswith("word", F.lit(" ")), 1)).alias(_ROWS), *sums)
     )
+    return shared.withColumn(_ROWS, F.max(_ROWS).over(Window.partitionBy(*keys, _HASH)))
 
 
 def _base(log_prior: Column, log_unseen: Column, length: Column) -> Column:
     return log_prior + length.cast("double") * log_unseen
 
 
-def _matched_scores(
-    model: NaiveBayesModel,
-    classes: ClassTable,
-    docs: DataFrame,
-    keys: list[str],
-    text: str,
-    unseen: str,
-    tokenizer: str,
-) -> tuple[DataFrame, DataFrame]:
-    units = _units(docs, keys, text, tokenizer)
-    lengths = _unit_lengths(units, keys)
-    matches = _unit_matches(units, model.matched_word_weights(unseen, classes), keys)
-    stats = F.broadcast(classes.frame.select("label", "log_prior", "log_unseen"))
-    matched = (
-        matches.join(lengths, keys + [_HASH])
-        .join(stats, "label")
-        .select(
-            *keys,
-            _HASH,
-            "label",
-            (_base(F.col("log_prior"), F.col("log_unseen"), F.col(_LEN)) + F.col("_s") / F.col(_ROWS)).alias(
-                "score"
-            ),
-        )
-    )
-    return lengths, matched
+def _length_group(length: Column) -> Column:
+    """Groups of similar lengths, eight for each doubling."""
+    return F.floor(8 * F.log2(length + F.lit(1.0))).cast("int")
+
+
+def best_by_length(classes: DataFrame, models: Sequence[str] = ()) -> DataFrame:
+    """The best classes by prior and length alone: ``models..., _group, _from, _to, _best``.
+
+    A text of ``L`` tokens without known words scores ``ln N_c - L ln denom_c``
+    plus a constant.  For each length that rises with the size of the class up
+    to one size and falls beyond it, so every class is best between the lengths
+    where it meets the next larger and the next smaller one.  Only classes with
+    a whole number between the two are kept: at most about twice the square
+    root of the vocabulary size, however many classes there are.  A length on
+    the border has both neighbours.
+    """
+    sizes = classes.groupBy(*models, "n_tokens").agg(F.min("label").alias("_best"), F.first("denom").alias("denom"))
+    by_size = Window.partitionBy(*models).orderBy("n_tokens")
+
+    def meets(smaller: Column, smaller_denom: Column, larger: Column, larger_denom: Column) -> Column:
+        return F.log1p((larger - smaller) / smaller) / F.log1p((larger_denom - smaller_denom) / smaller_denom)
+
+    size, denom = F.col("n_tokens"), F.col("denom")
+    lowest = meets(size, denom, F.lead(size).over(by_size), F.lead(denom).over(by_size))
+    highest = meets(F.lag(size).over(by_size), F.lag(denom).over(by_size), size, denom)
+    longest = float(2**31 - 1)
+    best = sizes.select(
+        *models,
+        "_best",
+        F.coalesce(F.ceil(lowest * (1 - 1e-9)), F.lit(0)).alias("_from"),
+        F.coalesce(F.floor(F.least(highest * (1 + 1e-9), F.lit(longest))), F.lit(int(longest))).alias("_to"),
+    ).where("_from <= _to")
+    return best.withColumn("_group", F.explode(F.sequence(_length_group(F.col("_from")), _length_group(F.col("_to")))))
+
+
+def candidate_scores(shared: DataFrame, classes: DataFrame, models: Sequence[str] = ()) -> DataFrame:
+    """Scores of all classes that can be a unit's best one: the columns of ``shared`` with ``label`` and ``score``.
+
+    ``shared`` comes from ``shared_words`` with the sum ``_s``; ``classes``
+    holds the class statistics.  With several models in ``classes``, the
+    columns ``models`` of both say which one scores which rows.
+    """
+    best = best_by_length(classes, models).withColumnsRenamed({m: f"_{m}" for m in models})
+    alone = F.col("label").isNull()
+    same = [F.when(alone, _length_group(F.col(_LEN))) == F.col("_group"), F.col(_LEN).between(F.col("_from"), F.col("_to"))]
+    same += [F.col(m) == F.col(f"_{m}") for m in models]
+    named = shared.join(F.broadcast(best), same, "left").withColumn("label", F.coalesce("label", "_best"))
+    scored = named.join(classes.select(*models, "label", "log_prior", "log_unseen"), [*models, "label"])
+    score = _base(F.col("log_prior"), F.col("log_unseen"), F.col(_LEN)) + F.coalesce(_WEIGHT, F.lit(0.0)) / F.col(_ROWS)
+    return scored.withColumn("score", score)
 
 
 def unit_scores(
@@ -118,25 +156,27 @@ def unit_scores(
     text: str = "text",
     unseen: str = "laplace",
     tokenizer: str = "whitespace",
-    classes: ClassTable | None = None,
 ) -> DataFrame:
     """Score of every unit under every class: ``keys..., _text_hash, label, score``."""
-    keys = _keys(keys)
-    classes = classes if classes is not None else model.class_table(unseen)
-    lengths, matched = _matched_scores(model, classes, docs, keys, text, unseen, tokenizer)
-    with_classes = lengths.select(*keys, _HASH, _LEN, classes.array().alias("_classes"))
-    base = with_classes.select(*keys, _HASH, _LEN, F.explode("_classes").alias("_c")).select(
-        *keys,
-        _HASH,
-        F.col("_c.label").alias("label"),
-        _base(F.col("_c.log_prior"), F.col("_c.log_unseen"), F.col(_LEN)).alias("score"),
+    keys, classes = _keys(keys), model.class_table(unseen)
+    weights = model.matched_word_weights(unseen, classes)
+    shared = shared_words(docs, weights, keys, {_WEIGHT: F.col("w")}, text, tokenizer, model.frequent_words())
+    blocks = max(1, math.ceil(classes.count() / CLASSES_PER_BLOCK))
+    statistics = F.struct("label", "log_prior", "log_unseen")
+    grouped = classes.groupBy(F.pmod(F.xxhash64("label"), F.lit(blocks)).cast("int").alias("_block")).agg(F.collect_list(statistics).alias("_classes"))
+    base = (
+        shared.where("label is null")
+        .select(*keys, _HASH, _LEN, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"))
+        .join(grouped, "_block")
+        .select(*keys, _HASH, _LEN, F.explode("_classes").alias("_c"))
+        .select(*keys, _HASH, "_c.label", _base(F.col("_c.log_prior"), F.col("_c.log_unseen"), F.col(_LEN)).alias("score"))
     )
+    score = _base(F.col("log_prior"), F.col("log_unseen"), F.col(_LEN)) + F.col(_WEIGHT) / F.col(_ROWS)
+    matched = shared.where("label is not null").join(classes, "label").select(*keys, _HASH, "label", score.alias("score"))
     # Each unit and class has one base row and at most one matched row, which
     # already carries the base; keep the matched one where it exists.
     flagged = base.withColumn("_m", F.lit(0)).unionByName(matched.withColumn("_m", F.lit(1)))
-    return flagged.groupBy(*keys, _HASH, "label").agg(
-        F.max_by("score", "_m").alias("score")
-    )
+    return flagged.groupBy(*keys, _HASH, "label").agg(F.max_by("score", "_m").alias("score"))
 
 
 def score_documents(
@@ -156,17 +196,6 @@ def score_documents(
     )
 
 
-def _best_base(class_array: Column, length: Column) -> Column:
-    """The class with the best score from prior and length alone, ties to the smallest label."""
-    init = F.struct(F.lit(None).cast("string").alias("label"), F.lit(float("-inf")).alias("score"))
-
-    def better(acc: Column, c: Column) -> Column:
-        s = _base(c["log_prior"], c["log_unseen"], length)
-        return F.when(s > acc["score"], F.struct(c["label"].alias("label"), s.alias("score"))).otherwise(acc)
-
-    return F.aggregate(class_array, init, better)
-
-
 def _pick(candidates: DataFrame, by: list[str]) -> DataFrame:
     """Best ``label`` per group: highest score, then smallest label."""
     best = F.min_by(F.struct("label", "score"), F.struct(-F.col("score"), F.col("label")))
@@ -185,27 +214,25 @@ def predict(
     text: str = "text",
     unseen: str = "laplace",
     tokenizer: str = "whitespace",
-    classes: ClassTable | None = None,
+    smoothing: float = 1.0,
 ) -> DataFrame:
     """Top class per group of rows: ``by..., predicted, score``.
 
     ``keys`` identify a document; ``by`` (default: ``keys``) groups documents
     whose best scores compete, e.g. same-named documents of different classes.
     Ties go to the smallest label; a token-free document gets the largest prior.
-    ``classes`` may pass the model's class table when it is already known.
+    ``smoothing`` is added to every count; the legacy unseen weight needs 1.
     """
     keys = _keys(keys)
     by = keys if by is None else _keys(by)
-    classes = classes if classes is not None else model.class_table(unseen)
     if unseen == "laplace":
-        lengths, matched = _matched_scores(model, classes, docs, keys, text, unseen, tokenizer)
-        with_classes = lengths.select(*keys, _LEN, classes.array().alias("_classes"))
-        base = with_classes.select(*keys, _best_base(F.col("_classes"), F.col(_LEN)).alias("_b")).select(
-            *keys, F.col("_b.label").alias("label"), F.col("_b.score").alias("score")
-        )
-        candidates = base.where(F.col("label").isNotNull()).unionByName(matched.select(*keys, "label", "score"))
+        weight = {_WEIGHT: smoothed_weight(F.col("n"), smoothing)}
+        shared = shared_words(docs, model.counts, keys, weight, text, tokenizer, model.frequent_words())
+        candidates = candidate_scores(shared, model.class_table(unseen, smoothing))
+    elif smoothing == 1:
+        candidates = unit_scores(model, docs, keys, text, unseen, tokenizer)
     else:
-        candidates = unit_scores(model, docs, keys, text, unseen, tokenizer, classes)
+        raise ValueError("only the add-one unseen weight can be smoothed")
     return _pick(candidates, by)
 
 

@@ -20,18 +20,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textnb.functions import single_space_tokens, whitespace_tokens
+from textnb.sources import storage
 
 UNSEEN_MODES = ("laplace", "legacy")
 TOKENIZERS = ("whitespace", "single_space")
 
-# Upper bound on the number of classes held in one broadcast row.  Scoring
-# attaches every class to every document, so a larger class set is refused
-# rather than silently shipped to every task.
-MAX_CLASSES = 100_000
+# A word with more than one part in this many of all tokens is dealt over several tasks in scoring.
+FREQUENT_PARTS = 256
+# Models with fewer pairs are sent to all tasks anyway, so frequent words do no harm.
+LEAST_PAIRS_DEALT = 1_000_000
 
 
 def tokens_of(text: Column | str, tokenizer: str = "whitespace") -> Column:
@@ -154,17 +155,17 @@ class NaiveBayesModel:
         """``N`` as a scalar sub-query column."""
         return self.totals.agg(F.sum("n_tokens").cast("bigint")).scalar()
 
-    def class_stats(self, unseen: str = "laplace") -> DataFrame:
+    def class_stats(self, unseen: str = "laplace", smoothing: float = 1.0) -> DataFrame:
         """Per-class statistics used by scoring.
 
         ``label, n_tokens, prior, log_prior, denom, unseen_weight, log_unseen``
-        where ``denom = N_c + V`` and ``log_unseen`` is the log weight given to
-        a word the class never saw.
+        where ``denom = N_c + smoothing * V`` and ``log_unseen`` is the log
+        weight given to a word the class never saw.
         """
         if unseen not in UNSEEN_MODES:
             raise ValueError(f"unknown unseen mode {unseen!r}; expected one of {UNSEEN_MODES}")
-        denom = (F.col("n_tokens") + self.vocab_size).cast("double")
-        weight = F.lit(1.0) / denom if unseen == "laplace" else denom
+        denom = F.col("n_tokens") + self.vocab_size * F.lit(float(smoothing))
+        weight = F.lit(float(smoothing)) / denom if unseen == "laplace" else denom
         prior = F.col("n_tokens") / self.total_tokens
         return self.totals.select(
             "label",
@@ -176,19 +177,21 @@ class NaiveBayesModel:
             F.log(weight).alias("log_unseen"),
         )
 
-    def class_table(self, unseen: str = "laplace") -> ClassTable:
-        """The class statistics, computed once and held as a small local table.
+    def class_table(self, unseen: str = "laplace", smoothing: float = 1.0) -> DataFrame:
+        """The class statistics as a stored table: computed once, and of a size that Spark knows."""
+        folder = storage.new_run_dir(self.counts.sparkSession, "class-statistics")
+        return storage.write_table(self.class_stats(unseen, smoothing).coalesce(1), folder)
 
-        The class count is checked before anything is collected: at most
-        ``MAX_CLASSES`` rows ever reach the driver, and the table is then
-        broadcast to the tasks that score documents.
+    def frequent_words(self) -> DataFrame | None:
+        """``word, parts``: words so frequent that scoring deals their rows over that many tasks.
+
+        There are fewer than ``FREQUENT_PARTS`` of them, whatever the corpus.
+        None for small models, whose words are not dealt out at all.
         """
-        rows = self.class_stats(unseen).limit(MAX_CLASSES + 1).collect()
-        if len(rows) > MAX_CLASSES:
-            raise ValueError(
-                f"model has more than {MAX_CLASSES} classes; scoring attaches every class to every document"
-            )
-        return ClassTable(self.counts.sparkSession.createDataFrame(rows, self.class_stats(unseen).schema), rows)
+        if self.counts.count() < LEAST_PAIRS_DEALT:
+            return None
+        parts = F.ceil(F.col("n") / self.total_tokens * FREQUENT_PARTS).cast("int")
+        return self.counts.groupBy("word").agg(F.sum("n").alias("n")).select("word", parts.alias("parts")).where("parts > 1")
 
     def word_likelihoods(self) -> DataFrame:
         """``label, word, prob`` with ``prob = (n + 1) / (N_c + V)`` for counted pairs."""
@@ -207,7 +210,7 @@ class NaiveBayesModel:
         """``label, prior``."""
         return self.class_stats().select("label", "prior")
 
-    def matched_word_weights(self, unseen: str = "laplace", classes: ClassTable | None = None) -> DataFrame:
+    def matched_word_weights(self, unseen: str = "laplace", classes: DataFrame | None = None) -> DataFrame:
         """``label, word, w`` with ``w = ln theta(c, w) - ln U_c`` for counted pairs.
 
         A document's score is ``ln P(c) + L * ln U_c + sum of w`` over its tokens
@@ -216,10 +219,7 @@ class NaiveBayesModel:
         """
         if unseen == "laplace":
             return self.counts.select("label", "word", F.log(F.col("n") + 1).alias("w"))
-        if classes is not None:
-            stats = F.broadcast(classes.frame.select("label", "denom", "log_unseen"))
-        else:
-            stats = self.class_stats(unseen).select("label", "denom", "log_unseen")
+        stats = (self.class_stats(unseen) if classes is None else classes).select("label", "denom", "log_unseen")
         return self.counts.join(stats, "label").select(
             "label",
             "word",
@@ -227,74 +227,9 @@ class NaiveBayesModel:
         )
 
 
-def grouped_class_tables(counts: DataFrame, group: str, unseen: str = "laplace") -> dict:
-    """Class tables of several models held in one counts table, in one job.
-
-    ``counts`` holds ``group, label, word, n`` (one model per value of
-    ``group``, for example one per cross-validation fold).  Returns
-    ``{group value: ClassTable}``; each model's ``V`` and ``N`` are its own.
-    """
-    if unseen not in UNSEEN_MODES:
-        raise ValueError(f"unknown unseen mode {unseen!r}; expected one of {UNSEEN_MODES}")
-    totals = counts.groupBy(group, "label").agg(F.sum("n").cast("bigint").alias("n_tokens"))
-    sizes = counts.groupBy(group).agg(F.count_distinct("word").alias("_v"))
-    sums = totals.groupBy(group).agg(F.sum("n_tokens").alias("_n"))
-    denom = (F.col("n_tokens") + F.col("_v")).cast("double")
-    weight = F.lit(1.0) / denom if unseen == "laplace" else denom
-    prior = F.col("n_tokens") / F.col("_n")
-    stats = totals.join(sizes, group).join(sums, group).select(
-        group,
-        "label",
-        "n_tokens",
-        prior.alias("prior"),
-        F.log(prior).alias("log_prior"),
-        denom.alias("denom"),
-        weight.alias("unseen_weight"),
-        F.log(weight).alias("log_unseen"),
-    )
-    rows = stats.limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"models have more than {MAX_CLASSES} classes together")
-    schema = stats.drop(group).schema
-    spark = counts.sparkSession
-    tables = {}
-    names = schema.names
-    for value in sorted({r[group] for r in rows}):
-        mine = [Row(**{n: r[n] for n in names}) for r in rows if r[group] == value]
-        tables[value] = ClassTable(spark.createDataFrame(mine, schema), mine)
-    return tables
-
-
-# Class arrays up to this size are shipped as literals; larger ones as a
-# scalar sub-query over the class table.
-LITERAL_CLASS_ARRAY = 256
-
-
-@dataclass(frozen=True)
-class ClassTable:
-    """Per-class statistics of a model, checked in size and held locally."""
-
-    frame: DataFrame
-    rows: list
-
-    def array(self) -> Column:
-        """All classes as one array of ``(label, log_prior, log_unseen)``, sorted by label."""
-        if len(self.rows) <= LITERAL_CLASS_ARRAY:
-            ordered = sorted(self.rows, key=lambda r: r["label"])
-            items = [
-                F.struct(
-                    F.lit(r["label"]).alias("label"),
-                    F.lit(r["log_prior"]).cast("double").alias("log_prior"),
-                    F.lit(r["log_unseen"]).cast("double").alias("log_unseen"),
-                )
-                for r in ordered
-            ]
-            if not items:
-                return F.array().cast("array<struct<label:string,log_prior:double,log_unseen:double>>")
-            return F.array(*items)
-        return self.frame.agg(
-            F.sort_array(F.collect_list(F.struct("label", "log_prior", "log_unseen")))
-        ).scalar()
+def smoothed_weight(n: Column, smoothing: float) -> Column:
+    """``ln theta(c, w) - ln U_c`` of a word counted ``n`` times: what it adds to the score of a text."""
+    return F.log1p(n / F.lit(float(smoothing)))
 
 
 def model_invariants(model: NaiveBayesModel, tolerance: float = 1e-9) -> DataFrame:

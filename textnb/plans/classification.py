@@ -10,10 +10,12 @@ tokens and predictions merged by bare document name (the compatibility mode).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textnb.functions import key_doc_id, key_fold, key_label, text_or_empty, whitespace_tokens
+from textnb.functions import key_doc_id, key_fold, key_has_label, key_label, text_or_empty, whitespace_tokens
 from textnb.operators import evaluate
 from textnb.operators import records as rec
 from textnb.operators import score as sc
@@ -365,53 +367,84 @@ SELECT l.label, coalesce(p.n_tokens, 0)::BIGINT AS n_tokens, coalesce(p.n_unknow
 FROM labels l LEFT JOIN per_label p USING (label)"""
 
 
-def cross_validate_accuracy(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
-    """Accuracy per fold of ``n_folds`` key-hashed folds: ``fold, n_docs, n_correct, accuracy``.
+def fold_models(docs: DataFrame, n_folds: int, smoothings: Sequence[float], folder: str) -> tuple[DataFrame, DataFrame]:
+    """The models of all folds, each trained on the other folds: ``(words, classes)``.
 
-    The training tokens are read and counted once, per (fold, class, word).
-    Each fold's model (the counts of all other folds) is then derived from
-    those counts in one job and stored partitioned by fold, so training
-    fold ``f`` reads only its own partition; each fold scores only its own
-    held-out fifth of the records.
+    ``docs`` holds ``fold, label, text``.  ``words`` has one row per class and
+    word, with its count in all folds and, as the array ``own``, in each.
+    ``classes`` has the statistics of every class by ``fold`` and ``smoothing``.
     """
-    docs = rec.documents_from_records(tables.train_records(spark, data_dir)).withColumn(
-        "fold", key_fold("doc_key", n_folds)
-    )
-    run = storage.new_run_dir(spark, "cross_validate_accuracy")
-    fold_counts = storage.write_table(
+    counts = (
         docs.select("fold", "label", train.explode_tokens(whitespace_tokens("text")).alias("word"))
         .where(F.col("word").isNotNull())
         .groupBy("fold", "label", "word")
-        .agg(F.count(F.lit(1)).alias("n")),
-        f"{run}/fold_counts",
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    totals = fold_counts.groupBy("label", "word").agg(F.sum("n").alias("_total"))
-    every_fold = totals.select("label", "word", "_total", F.explode(F.sequence(F.lit(0), F.lit(n_folds - 1))).alias("model"))
-    own = fold_counts.select(F.col("fold").alias("model"), "label", "word", F.col("n").alias("_own"))
-    models = (
-        every_fold.join(own, ["model", "label", "word"], "left")
-        .select("model", "label", "word", (F.col("_total") - F.coalesce("_own", F.lit(0))).cast("bigint").alias("n"))
-        .where(F.col("n") > 0)
+    folds = range(n_folds)
+    own = F.array(*(F.coalesce(F.sum(F.when(F.col("fold") == f, F.col("n"))), F.lit(0)) for f in folds))
+    words = storage.write_table(counts.groupBy("label", "word").agg(F.sum("n").alias("n"), own.alias("own")), f"{folder}/words")
+
+    def others(by: str) -> DataFrame:
+        """Tokens of each ``by`` outside each fold; what does not occur there is left out."""
+        sums = words.groupBy(by).agg(*(F.sum(F.col("n") - F.col("own")[f]).alias(f"_{f}") for f in folds))
+        held = F.explode(F.array(*(F.struct(F.lit(f).alias("fold"), F.col(f"_{f}").cast("bigint").alias("n_tokens")) for f in folds)))
+        return sums.select(by, held.alias("_x")).select(by, "_x.*").where("n_tokens > 0")
+
+    sizes = others("word").groupBy("fold").agg(F.count(F.lit(1)).alias("_v"), F.sum("n_tokens").alias("_n"))
+    classes = others("label").join(sizes, "fold").withColumn("smoothing", F.explode(F.array(*(F.lit(float(a)) for a in smoothings))))
+    classes = classes.withColumn("denom", F.col("n_tokens") + F.col("smoothing") * F.col("_v"))
+    classes = classes.select(
+        "fold",
+        "smoothing",
+        "label",
+        "n_tokens",
+        "denom",
+        F.log(F.col("n_tokens") / F.col("_n")).alias("log_prior"),
+        F.log(F.col("smoothing") / F.col("denom")).alias("log_unseen"),
     )
-    models.write.partitionBy("model").parquet(f"{run}/fold_models")
-    stored = spark.read.parquet(f"{run}/fold_models")
-    class_tables = train.grouped_class_tables(stored, "model")
-    results = []
-    for fold in range(n_folds):
-        if fold not in class_tables:
-            continue
-        counts = stored.where(F.col("model") == fold).select("label", "word", "n")
-        model = train.NaiveBayesModel.from_counts(counts)
-        held_out = docs.where((F.col("fold") == fold) & (F.instr("doc_key", ":") > 0))
-        predictions = sc.predict(model, held_out, "doc_key", classes=class_tables[fold])
-        results.append(
-            evaluate.accuracy(evaluate.with_gold(predictions, "doc_key")).select(
-                F.lit(fold).alias("fold"), "n_docs", "n_correct", "accuracy"
-            )
-        )
-    if not results:
-        return spark.createDataFrame([], "fold int, n_docs bigint, n_correct bigint, accuracy double")
-    out = results[0]
-    for more in results[1:]:
-        out = out.unionByName(more)
-    return out.where(F.col("n_docs") > 0)
+    return words, storage.write_table(classes.coalesce(1), f"{folder}/classes")
+
+
+def cross_validated(records: DataFrame, n_folds: int, smoothings: Sequence[float], folder: str) -> DataFrame:
+    """Every labelled key predicted by the model of the other folds: ``fold, smoothing, doc_key, gold, predicted``.
+
+    The records are read twice: once to count the words of all folds, once to
+    score all keys under all ``smoothings`` at the same time.  Each word
+    weighs what the other folds counted, the total less the key's own fold.
+    """
+    docs = rec.documents_from_records(records).withColumn("fold", key_fold("doc_key", n_folds))
+    words, classes = fold_models(docs, n_folds, smoothings, folder)
+    elsewhere = F.col("n") - F.get("own", "fold")
+    weights = {f"_w{i}": train.smoothed_weight(elsewhere, a) for i, a in enumerate(smoothings)}
+    frequent = train.NaiveBayesModel.from_counts(words.select("label", "word", "n")).frequent_words()
+    shared = sc.shared_words(docs.where(key_has_label("doc_key")), words, ["fold", "doc_key"], weights, frequent=frequent)
+    each = F.explode(F.array(*(F.struct(F.lit(float(a)).alias("smoothing"), F.col(f"_w{i}").alias("_s")) for i, a in enumerate(smoothings))))
+    scores = sc.candidate_scores(shared.withColumn("_each", each).select("*", "_each.*"), classes, ["fold", "smoothing"])
+    return evaluate.with_gold(sc.predict_from_scores(scores, ["fold", "smoothing", "doc_key"]), "doc_key")
+
+
+def cross_validate_accuracy(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
+    """Accuracy per fold of ``n_folds`` key-hashed folds: ``fold, n_docs, n_correct, accuracy``."""
+    run = storage.new_run_dir(spark, "cross_validate_accuracy")
+    predictions = cross_validated(tables.train_records(spark, data_dir), n_folds, [1.0], run)
+    return evaluate.accuracy(predictions, ["fold"])
+
+
+SMOOTHINGS = (0.01, 0.1, 1.0)
+
+
+def tune_smoothing_and_classify(spark: SparkSession, data_dir: str, smoothings: Sequence[float] = SMOOTHINGS, n_folds: int = 5) -> DataFrame:
+    """Label the test records with the smoothing that does best in cross-validation: ``record_key, predicted, smoothing``.
+
+    The number of keys that each candidate gets right is stored beside the
+    predictions.  The most right keys win, ties going to the larger smoothing.
+    """
+    run = storage.new_run_dir(spark, "tune_smoothing_and_classify")
+    predictions = cross_validated(tables.train_records(spark, data_dir), n_folds, smoothings, run)
+    every = spark.createDataFrame([(float(a),) for a in smoothings], "smoothing double")
+    tried = every.join(evaluate.accuracy(predictions, ["smoothing"]), "smoothing", "left").fillna(0, ["n_docs", "n_correct"])
+    tried = storage.write_table(tried.coalesce(1), f"{run}/candidates")
+    best = tried.orderBy(F.desc("n_correct"), F.desc("smoothing")).first()["smoothing"]
+    counts = spark.read.parquet(f"{run}/words").select("label", "word", "n")
+    found = sc.predict(train.NaiveBayesModel.from_counts(counts), test_documents(spark, data_dir), smoothing=best)
+    return store_predictions(found.select(F.col("doc_key").alias("record_key"), "predicted", F.lit(best).alias("smoothing")), f"{run}/predictions")
