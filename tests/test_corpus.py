@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from textnb.plans import corpus as plans
 from textnb.sources import corpus
 from textnb.streaming.jobs import packed_records
 
@@ -76,15 +77,35 @@ def test_stream_packing_matches_batch_packing(spark):
         assert {s for s in streamed if s[0] == root} == batch
 
 
-def test_directory_reader(spark, scratch):
-    for path, body in ENTRIES:
-        full = os.path.join(scratch, path)
+def lay_out(tree, entries):
+    for path, body in entries:
+        full = os.path.join(tree, path)
         os.makedirs(os.path.dirname(full), exist_ok=True)
         with open(full, "wb") as fh:
             fh.write(body)
-    read = corpus.read_corpus_dir(spark, scratch)
-    got = {(r["label"], r["doc_id"]): r["text"] for r in corpus.ingest_corpus(read, "train").collect()}
-    assert got[("A", "1.txt")] == "cat\ndog\n"
-    assert got[("B c", "x y+z%.txt")] == "eel\n"
-    # Spark's file sources skip names starting with '.' or '_'.
-    assert ("A", "_u.txt") not in got
+
+
+def test_directory_reader(spark, scratch):
+    lay_out(scratch, ENTRIES)
+    read = {r["path"]: (r["size_bytes"], bytes(r["content"])) for r in corpus.read_corpus_dir(spark, scratch).collect()}
+    assert read == {path: (len(body), body) for path, body in ENTRIES}
+    assert {r["path"] for r in corpus.read_corpus_dir(spark, scratch, ["test"]).collect()} == {"test/A/t.txt"}
+    with pytest.raises(FileNotFoundError):
+        corpus.read_corpus_dir(spark, scratch, ["absent"])
+
+
+def test_pack_tree(spark, scratch):
+    tree = f"{scratch}/tree"
+    lay_out(tree, ENTRIES)
+    packed = {(r["root"], r["key"]): r["value"] for r in plans.pack_tree(spark, tree, f"{scratch}/out").collect()}
+    want = {(root, r["record_key"]): r["body"] for root in ("train", "test") for r in corpus.pack_corpus(files(spark, ENTRIES), root).collect()}
+    assert packed == want and ("train", "A:.h") in packed and packed[("train", "A:empty.txt")] == ""
+    with pytest.raises(FileExistsError):
+        plans.pack_tree(spark, tree, f"{scratch}/out")
+    lay_out(tree, [("test/A/new", b"fresh\n")])
+    again = plans.pack_tree(spark, tree, f"{scratch}/out", mode="overwrite").where("key = 'A:new'").collect()
+    assert [r["value"] for r in again] == ["fresh "]
+    for odd, reason in (("train/B c/n/deep.txt", "nested"), ("train/a:b/f", "colon")):
+        lay_out(f"{scratch}/{reason}", [(odd, b"x\n")])
+        with pytest.raises(Exception, match=reason):
+            plans.pack_tree(spark, f"{scratch}/{reason}", f"{scratch}/out-{reason}", ["train"])

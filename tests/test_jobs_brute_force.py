@@ -36,6 +36,8 @@ def tokens(body) -> list[str]:
 class PlainModel:
     """Multinomial Naive Bayes in plain Python, the direct formula."""
 
+    smoothing = 1.0
+
     def __init__(self, labelled: list[tuple[str, str]]):
         self.n = defaultdict(Counter)
         for label, body in labelled:
@@ -45,11 +47,10 @@ class PlainModel:
         self.vocab = {w for c in self.totals for w in self.n[c]}
 
     def score(self, body, c) -> float:
-        denom = self.totals[c] + len(self.vocab)
+        denom = self.totals[c] + self.smoothing * len(self.vocab)
         s = math.log(self.totals[c] / self.total)
         for w in tokens(body):
-            k = self.n[c].get(w, 0)
-            s += math.log((k + 1) / denom) if k else math.log(1 / denom)
+            s += math.log((self.n[c].get(w, 0) + self.smoothing) / denom)
         return s
 
     def predict_keys(self, rows: list[tuple[str, str]]) -> dict[str, str]:
@@ -95,6 +96,36 @@ def test_cross_validation_matches_plain_model(spark, sf001, tables001):
     assert got == want
 
 
+def test_tuned_smoothing_matches_plain_models(spark, sf0001, data_root):
+    tables = {t: pd.read_parquet(f"{data_root}/sf0.001/{t}.parquet") for t in ("train_records", "test_records")}
+    rows = records_of(tables["train_records"])
+    fold, right = {k: zlib.crc32(k.encode("utf-8")) % 5 for k, _ in rows}, Counter()
+    for f in range(5):
+        model = PlainModel([(label_of(k), b) for k, b in rows if fold[k] != f])
+        held = [(k, b) for k, b in rows if fold[k] == f and ":" in k]
+        for model.smoothing in cl.SMOOTHINGS:
+            right[model.smoothing] += sum(c == label_of(k) for k, c in model.predict_keys(held).items())
+    best = max(cl.SMOOTHINGS, key=lambda a: (right[a], a))
+    model = PlainModel([(label_of(k), b) for k, b in rows])
+    model.smoothing = best
+    want = {k: (c, best) for k, c in model.predict_keys(records_of(tables["test_records"])).items()}
+    got = cl.tune_smoothing_and_classify(spark, sf0001)
+    assert {r["record_key"]: (r["predicted"], r["smoothing"]) for r in got.collect()} == want
+    written = got.inputFiles()[0].rsplit("/predictions/", 1)[0] + "/candidates"
+    assert {r["smoothing"]: r["n_correct"] for r in spark.read.parquet(written).collect()} == dict(right)
+
+
+def test_upgrade_report_agrees_with_both_evaluations(spark, sf001):
+    report = sm.model_upgrade_report(spark, sf001).toPandas()
+    parts = ["both_right", "only_old_right", "only_new_right", "both_wrong"]
+    assert (report[parts].sum(axis=1) == report.n_docs).all() and (report.n_changed <= report.n_docs - report.both_right).all()
+    assert (report.n_changed >= report.only_old_right + report.only_new_right).all() and report.label.is_unique
+    old, new = sm.evaluate_saved_model(spark, sf001).first(), cl.evaluate_predictions(spark, sf001).first()
+    assert report.n_docs.sum() == old["n_docs"] == new["n_docs"]
+    assert (report.both_right + report.only_old_right).sum() == old["n_correct"]
+    assert (report.both_right + report.only_new_right).sum() == new["n_correct"]
+
+
 def test_saved_model_predictions_match_plain_model(spark, sf001, tables001):
     recs = tables001["model_records"]
     counts = recs[recs["dataset"] == "ClassWordCounts"]
@@ -238,7 +269,9 @@ def test_exact_counts_behind_the_approximations(spark, sf001, tables001):
         kth = true[min(10, len(true)) - 1][0]
         must = {w for n, w in true if n > kth + 0.001 * totals[c]}
         assert must <= set(g["word"])
-        assert list(g["rank"]) == list(range(1, len(g) + 1))
+        assert list(g.sort_values("rank")["rank"]) == list(range(1, min(10, len(true)) + 1))
+        for word, n in zip(g["word"], g["n_estimate"]):
+            assert exact[(c, word)] <= n <= exact[(c, word)] + 0.001 * totals[c]
 
 
 def test_length_quantiles_are_ranked_values(spark, sf001, tables001):

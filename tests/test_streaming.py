@@ -89,6 +89,18 @@ def test_dedup_across_batches_and_restart(spark, scratch):
     assert got[1]["n_deliveries"] == 2 and got[1]["first_received_at"] == at(1).replace(tzinfo=None)
     assert got[2]["n_deliveries"] == 3
     assert got[3]["body"] is None and got[4]["doc_name"] == "late"
+    stored = spark.read.parquet(f"{out}/messages").collect()
+    assert sorted(r["msg_id"] for r in stored) == [1, 2, 3, 4]  # redeliveries add no text
+
+
+def test_dedup_keeps_the_row_that_arrived_first(spark, scratch):
+    landing, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    # Made-up deliveries of one message, the earliest of which is read last.
+    land(landing, "b1", [(1, at(0), at(50), "api", "n", "second"), (1, at(0), at(90), "api", "n", "third")], INCOMING)
+    land(landing, "b2", [(1, at(0), at(10), "api", "n", "first")], INCOMING)
+    jobs.dedup_messages(stream_of(spark, landing, INCOMING), out, ck)
+    (row,) = jobs.read_messages(spark, out).collect()
+    assert (row["body"], row["n_deliveries"], row["first_received_at"]) == ("first", 3, at(10).replace(tzinfo=None))
 
 
 def test_each_message_scored_once(spark, scratch, model):

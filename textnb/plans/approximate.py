@@ -21,6 +21,8 @@ VOCABULARY_SKETCH_LOG_SIZE = 15
 # Count-Min sketch error (a share of the class's tokens) and failure probability.
 SKETCH_EPSILON = 0.001
 SKETCH_DELTA = 0.01
+# Words that a summary of the most frequent ones keeps count of, for each class.
+WORDS_TRACKED = 10_000
 # Fraction of training rows kept for the sampled priors.
 PRIOR_SAMPLE_FRACTION = 0.1
 # Accuracy parameter of the approximate percentiles (relative error 1/accuracy).
@@ -58,14 +60,17 @@ def approx_class_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent words per class: ``label, rank, word, n_estimate``.
 
-    Estimates come from the Count-Min sketch (never below the true count);
-    candidates are each class's words, ranked by estimate then word with the
-    skew-safe two-phase top-k.
+    One pass with a heavy-hitter summary per class, whose size does not depend
+    on the vocabulary.  Estimates are never below the true count and exceed it
+    by less than a thousandth of the class's tokens.  Classes with up to about
+    ``WORDS_TRACKED`` words are counted exactly.
     """
-    estimates = approx_class_word_counts(spark, data_dir)
-    return train.top_words_per_class(estimates.withColumnRenamed("n_estimate", "n"), k).select(
-        "label", "rank", "word", F.col("n").alias("n_estimate")
-    )
+    # More words than asked for, so that equal estimates at the end are told apart by name.
+    summary = F.call_function("approx_top_k", F.col("word"), F.lit(8 * k), F.lit(max(WORDS_TRACKED, 8 * k)))
+    found = _tokens(spark, data_dir).groupBy("label").agg(summary.alias("_top"))
+    ordered = F.array_sort(F.transform("_top", lambda t: F.struct((-t["count"]).alias("n"), t["item"].alias("word"))))
+    ranked = found.select("label", F.posexplode(F.slice(ordered, 1, k)).alias("_place", "_t"))
+    return ranked.select("label", (F.col("_place") + 1).alias("rank"), "_t.word", (-F.col("_t.n")).alias("n_estimate"))
 
 
 def approx_document_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

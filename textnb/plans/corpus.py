@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +48,23 @@ def write_documents_seqfile(spark: SparkSession, data_dir: str) -> DataFrame:
     return seqfile.read_pairs(spark, path, seqfile.TEXT, ("key", "value"))
 
 
+def pack_tree(spark: SparkSession, tree: str, output: str, roots: Sequence[str] = ("train", "test"), mode: str = "error") -> DataFrame:
+    """Pack a directory tree ``root/CLASS/FILE`` into one record file per root: ``root, key, value`` as read back.
+
+    Keys are ``CLASS:FILE``, values the text's letter-only lines.  Every file
+    is read, whatever its name; files directly under a root are left out.  A
+    file nested deeper, or a class directory with a colon in its name, is an
+    error.  Earlier record files under ``output`` are replaced only with
+    ``mode="overwrite"``.
+    """
+    packed = []
+    for root in roots:
+        path = f"{output.rstrip('/')}/{root}"
+        seqfile.write_pairs(corpus.pack_corpus(corpus.read_corpus_dir(spark, tree, [root]), root), path, seqfile.TEXT, mode)
+        packed.append(seqfile.read_pairs(spark, path, seqfile.TEXT).select(F.lit(root).alias("root"), "key", "value"))
+    return reduce(DataFrame.unionAll, packed)
+
+
 def corpus_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per root and class directory: files, bytes, empty, undecodable and cleaned-empty files."""
     return corpus.corpus_file_report(_files(spark, data_dir))

@@ -17,6 +17,7 @@ from textnb.operators import evaluate
 from textnb.operators import models as mo
 from textnb.operators import score as sc
 from textnb.operators import train
+from textnb.plans.classification import default_predictions
 from textnb.plans.common import TRAIN_TOKENS_SQL, test_documents, training_documents
 from textnb.sources import model_store, storage, tables
 from textnb.sources.predictions import write_predictions
@@ -167,3 +168,24 @@ def saved_model_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFram
     confusion matrix of a freshly trained one.
     """
     return evaluate.confusion_matrix(evaluate.with_gold(_saved_predictions(spark, data_dir), "doc_key"))
+
+
+def model_upgrade_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which labelled test keys the exported model and a newly trained one get right, per true class.
+
+    ``label, n_docs, both_right, only_old_right, only_new_right, both_wrong,
+    n_changed``: the four counts in the middle add up to ``n_docs``, and
+    ``n_changed`` counts keys whose two predictions differ.
+    """
+    old = _saved_predictions(spark, data_dir).select("doc_key", F.col("predicted").alias("old"))
+    new = default_predictions(spark, data_dir, "model_upgrade_report").select("doc_key", F.col("predicted").alias("new"))
+    both = evaluate.with_gold(old.join(new, "doc_key", "full"), "doc_key")
+    old_right, new_right = (F.coalesce(F.col(c) == F.col("gold"), F.lit(False)) for c in ("old", "new"))
+    return both.groupBy(F.col("gold").alias("label")).agg(
+        F.count(F.lit(1)).alias("n_docs"),
+        F.count_if(old_right & new_right).alias("both_right"),
+        F.count_if(old_right & ~new_right).alias("only_old_right"),
+        F.count_if(~old_right & new_right).alias("only_new_right"),
+        F.count_if(~old_right & ~new_right).alias("both_wrong"),
+        F.count_if(~F.col("old").eqNullSafe(F.col("new"))).alias("n_changed"),
+    )

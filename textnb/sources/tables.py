@@ -15,6 +15,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def task_slots(spark: SparkSession) -> int:
+    """Tasks that run at the same time; 1 where the session does not tell."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except (PySparkAttributeError, PySparkNotImplementedError):
+        return 1
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan with fewer input splits than task slots over all slots.
 

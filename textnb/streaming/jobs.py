@@ -24,7 +24,7 @@ from textnb.operators import score as sc
 from textnb.operators import train
 from textnb.operators.models import add_counts
 from textnb.plans.common import fit, training_documents
-from textnb.sources import storage, tables
+from textnb.sources import corpus, storage, tables
 from textnb.streaming import sinks
 
 # Lateness allowance of the hourly counts: rows whose send time is further
@@ -33,7 +33,8 @@ HOURLY_LATENESS = "4 days"
 # A message is late when it arrives more than this after it was sent.
 LATE_AFTER_SECONDS = 3600
 
-MESSAGE_SCHEMA = "msg_id bigint, sent_at timestamp, first_received_at timestamp, channel string, doc_name string, body string, n_deliveries bigint"
+DELIVERY_SCHEMA = "msg_id bigint, received_at timestamp, n bigint"
+MESSAGE_SCHEMA = "msg_id bigint, received_at timestamp, sent_at timestamp, channel string, doc_name string, body string"
 SCORED_SCHEMA = "msg_id bigint, channel string, sent_at timestamp, predicted string"
 UPSERT_SCHEMA = "msg_id bigint, predicted string, last_received_at timestamp, n_deliveries bigint"
 JUDGEMENT_SCHEMA = "msg_id bigint, label string, judged_at timestamp, n_judgements bigint"
@@ -76,24 +77,36 @@ def _train_model(spark: SparkSession, data_dir: str, name: str) -> train.NaiveBa
 
 
 def dedup_messages(incoming: DataFrame, output: str, checkpoint: str) -> None:
-    """Keep one row per message: carried fields, first arrival, delivery count.
+    """Store each message once and keep count of its deliveries.
 
-    A streaming aggregation by ``msg_id`` in update mode; each batch's changed
-    messages go to an upsert sink, so a redelivery updates its message's row.
+    Every batch appends to two tables under ``output``: ``deliveries``, one
+    narrow row per message of the batch, and ``messages``, the text and other
+    fields of messages not stored yet.  A redelivery adds to the first only,
+    unless it bears an earlier time than all before it: then its row is the
+    message's first one, and is stored as such.
     """
-    per_message = incoming.groupBy("msg_id").agg(
-        F.first("sent_at").alias("sent_at"),
-        F.min("received_at").alias("first_received_at"),
-        F.first("channel").alias("channel"),
-        F.first("doc_name").alias("doc_name"),
-        F.first("body").alias("body"),
-        F.count(F.lit(1)).alias("n_deliveries"),
-    )
-    run_to_end(per_message.writeStream.outputMode("update").foreachBatch(sinks.batch_writer(output)), checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.groupBy("msg_id").agg(F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("n"))
+        sinks.write_batch(arrived, f"{output}/deliveries", batch_id)
+        arrived = sinks.read_batch(batch.sparkSession, f"{output}/deliveries", batch_id, DELIVERY_SCHEMA)
+        # Ids rise with time, so their range lets Spark skip the files of most earlier batches.
+        lowest, highest = arrived.agg(F.min("msg_id"), F.max("msg_id")).first()
+        known = sinks.read_before(batch.sparkSession, f"{output}/deliveries", batch_id, DELIVERY_SCHEMA)
+        known = known.where(F.col("msg_id").between(lowest, highest)).groupBy("msg_id").agg(F.min("received_at").alias("_known"))
+        fresh = arrived.join(known, "msg_id", "left").where("_known is null or received_at < _known").select("msg_id", "received_at")
+        first = batch.join(fresh, ["msg_id", "received_at"]).dropDuplicates(["msg_id"])
+        sinks.write_batch(first.select("msg_id", "received_at", "sent_at", "channel", "doc_name", "body"), f"{output}/messages", batch_id)
+
+    run_to_end(incoming.writeStream.foreachBatch(write), checkpoint)
 
 
 def read_messages(spark: SparkSession, output: str) -> DataFrame:
-    return sinks.read_latest(spark, output, ["msg_id"], MESSAGE_SCHEMA)
+    """One row per message with its first arrival and its number of deliveries so far."""
+    deliveries = sinks.read_appended(spark, f"{output}/deliveries", DELIVERY_SCHEMA).groupBy("msg_id").agg(F.sum("n").alias("n_deliveries"))
+    stored = sinks.read_appended(spark, f"{output}/messages", MESSAGE_SCHEMA)
+    first = stored.groupBy("msg_id").agg(F.min("received_at").alias("received_at"))
+    return stored.join(first, ["msg_id", "received_at"]).join(deliveries, "msg_id").withColumnRenamed("received_at", "first_received_at")
 
 
 def stream_dedup_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -550,23 +563,16 @@ CORPUS_ROOTS = ("train", "test")
 def packed_records(files: DataFrame) -> DataFrame:
     """``root, record_key, body`` for every file exactly at ROOT/CLASS/FILE of a known root.
 
-    Files directly under a root are ignored; a deeper file is an error.
+    Files directly under a root are ignored; a deeper file, and a class
+    directory with a colon in its name, is an error.
     """
-    parts = F.split("path", "/", -1)
-    depth = F.size(parts)
-    root = parts.getItem(0)
-    in_root = root.isin(*CORPUS_ROOTS)
-    cls = F.when(in_root & (depth > 3), F.raise_error(F.concat(F.lit("file nested below a class directory: "), F.col("path")))).when(
-        in_root & (depth == 3), parts.getItem(1)
-    ).cast("string")
-    return (
-        files.select(
-            root.alias("root"),
-            F.concat(cls, F.lit(KEY_SEPARATOR), parts.getItem(2)).alias("record_key"),
-            clean_alpha_lines(decode_utf8("content")).alias("body"),
-        )
-        .where(F.col("record_key").isNotNull())
+    root = corpus.path_root("path")
+    packed = F.struct(
+        F.concat(corpus.class_directory(F.col("path"), True), F.lit(KEY_SEPARATOR), F.split("path", "/", -1)[2]).alias("record_key"),
+        clean_alpha_lines(decode_utf8("content")).alias("body"),
     )
+    rows = files.select(root.alias("root"), F.when(root.isin(*CORPUS_ROOTS), packed).alias("_r"))
+    return rows.select("root", "_r.*").where(F.col("record_key").isNotNull())
 
 
 def pack_corpus_stream(files: DataFrame, output: str, checkpoint: str) -> None:
