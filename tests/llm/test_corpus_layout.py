@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from textnb.llm import fingerprints, mixing, packing, sharding, simhash
+from textnb.llm import components, fingerprints, mixing, packing, sharding, simhash
 from textnb.sources import storage
 
 
@@ -41,9 +41,36 @@ def test_trie_join_finds_every_near_pair():
     base = rng.integers(0, 2**64, 150, dtype=np.uint64)
     near = [b ^ np.uint64(sum(1 << int(k) for k in rng.choice(64, rng.integers(0, 6), replace=False))) for b in np.repeat(base[:40], 5)]
     leaves = np.unique(np.concatenate([base, np.array(near, np.uint64)]))
-    found = {(int(a), int(b)) for x, y in simhash.near_leaves(leaves, None, 0, 0, 4) for a, b in zip(x, y)}
     apart = np.bitwise_count(leaves[:, None] ^ leaves[None, :])
-    assert found == {(int(a), int(b)) for a, b in zip(*np.nonzero(apart <= 4)) if a < b}
+    for starts in ([0], [0, 50, 51, 120]):
+        group = np.searchsorted(starts, np.arange(len(leaves)), side="right")
+        found = [(int(a), int(b)) for x, y in simhash.near_leaves(leaves, np.array(starts), 4) for a, b in zip(x, y)]
+        together = (apart <= 4) & (group[:, None] == group[None, :])
+        assert sorted(found) == [(int(a), int(b)) for a, b in zip(*np.nonzero(together)) if a < b]
+
+
+@pytest.mark.parametrize("at_once", [50, 1 << 20])
+def test_links_connect_all_near_fingerprints(spark, scratch, monkeypatch, at_once):
+    monkeypatch.setattr(simhash, "LEAVES_AT_ONCE", at_once)
+    rng = np.random.default_rng(4)
+    base = np.repeat(rng.integers(0, 2**64, 60, dtype=np.uint64), 8)
+    prints = np.unique(base ^ np.array([sum(1 << int(k) for k in rng.choice(64, rng.integers(0, 5), replace=False)) for _ in base], np.uint64))
+    rows = spark.createDataFrame([(int(p),) for p in prints.view(np.int64)], "fingerprint long")
+    groups = components.connected_components(simhash.near_links(rows), scratch).collect()
+    found = {r.node: r.component for r in groups}
+    label = np.arange(len(prints))
+    near = np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 4
+    while (smallest := np.where(near, label[None, :], len(label)).min(axis=1)).tolist() != label.tolist():
+        label = smallest
+    component = [found.get(int(p), int(p)) for p in prints.view(np.int64)]
+    assert len({(a, b) for a, b in zip(component, label.tolist())}) == len(set(component)) == len(set(label.tolist()))
+
+
+def test_long_chains_take_few_turns(spark, scratch):
+    links = spark.range(1000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).unionAll(spark.createDataFrame([(2000, 2001)], "a long, b long"))
+    found = components.connected_components(links, scratch).groupBy("component").count().collect()
+    assert sorted(r["count"] for r in found) == [2, 1001]
+    assert len([f for f in os.listdir(scratch) if f.startswith(("links", "moves"))]) <= 14
 
 
 def test_near_duplicate_groups(odd_docs, no_docs):

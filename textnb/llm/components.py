@@ -11,9 +11,10 @@ from textnb.sources import storage
 def connected_components(links: DataFrame, folder: str) -> DataFrame:
     """``node, component`` for every node of ``links`` (columns ``a, b``, of one type, not null).
 
-    Every node moves to the smallest among itself and its neighbours, and the
-    links move with their ends.  Links inside one place vanish, so the table
-    shrinks in every turn; a star, however large, is gone after one.  Each
+    Every node moves to the smallest among itself and its neighbours, follows
+    that node's own move until it stands still, and takes its links with it.
+    Links inside one place vanish, so the table shrinks in every turn; a star
+    or a chain, however large, is gone after one or a few.  Each
     turn is written under ``folder``, so a lost executor costs one turn at
     most.  Nodes of one component share ``component``, one of its nodes.
     """
@@ -23,7 +24,7 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
         turn = len(moves) + 1
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         nearest = both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("target"))
-        move = storage.write_table(nearest, f"{folder}/moves-{turn}")
+        move = _settled(storage.write_table(nearest, f"{folder}/moves-{turn}"), f"{folder}/moves-{turn}")
         moves.append(move)
         moved = (
             links.join(move.withColumnRenamed("node", "a"), "a")
@@ -39,3 +40,17 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
         later = found.select(F.col("node").alias("target"), F.col("target").alias("end"))
         found = moves.pop().join(later, "target", "left").select("node", F.coalesce("end", "target").alias("target"))
     return found.select("node", F.col("target").alias("component"))
+
+
+def _settled(moves: DataFrame, path: str) -> DataFrame:
+    """``moves`` (``node, target``) with every target that moves itself replaced by where it ends.
+
+    The steps taken at once double each time.
+    """
+    step = 0
+    while True:
+        onward = moves.select(F.col("node").alias("target"), F.col("target").alias("next"))
+        if moves.join(onward, "target").where("target != next").isEmpty():
+            return moves
+        step += 1
+        moves = storage.write_table(moves.join(onward, "target").select("node", F.col("next").alias("target")), f"{path}-{step}")

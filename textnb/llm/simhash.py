@@ -4,17 +4,19 @@ Each text gets a 64-bit fingerprint: the majority, bit by bit, of the hashes
 of its word shingles.  Texts whose fingerprints differ in few bits are linked,
 and linked texts form groups.
 
-To find all links without comparing all pairs, the distinct fingerprints are
-seen as leaves of a binary trie.  Two copies of the trie are walked together:
-a pair of nodes carries the number of bits in which their prefixes differ, and
-is dropped once that exceeds the allowed distance.  Spark deals out the pairs
-of subtrees below the first bits; each task walks its pair and returns only
-as many links as it takes to connect what it found, never all pairs of a group.
+To find all links without comparing all pairs, fingerprints are dealt into
+groups that agree in two of six parts: those within four bits of each other
+meet in one at least.  The fingerprints of a group are the leaves of a binary
+trie, and two copies of it are walked together: a pair of nodes carries the
+number of bits in which their prefixes differ, and is dropped once that
+exceeds the allowed distance.  A task returns only as many links as it takes
+to connect what it found, never all pairs of a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +32,8 @@ MAX_DISTANCE = 4
 HASH_SEED = 42
 BITS = 64
 
-# Fingerprints below one subtree that a task gets, on average, and the fewest
-# first bits that deal out subtrees (so that all task slots have work).
-SUBTREE_LEAVES = 1 << 18
-LEAST_PREFIX_BITS = 4
+# Fingerprints that a task looks at together, unless one group is larger.
+LEAVES_AT_ONCE = 1 << 20
 # Node pairs with at most this many pairs of leaves are compared leaf by leaf.
 FEW_PAIRS = 36
 NODE_PAIRS_AT_ONCE = 1 << 19
@@ -80,67 +80,62 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
 
 class _Trie:
-    """Levels of a binary trie over sorted distinct fingerprints, each as arrays over its nodes.
+    """Levels of a binary trie over distinct fingerprints, each as arrays over its nodes.
 
-    A node is a range of leaves; ``children`` holds the next level's node for
-    bit 0 and bit 1, or -1.
+    The roots are groups of leaves, each group sorted.  A node is a range of
+    leaves; ``children`` holds the next level's node for bit 0 and bit 1, or
+    -1.  Levels are made when they are needed.
     """
 
-    def __init__(self, leaves: np.ndarray, depth: int):
-        self.leaves, self.first, self.size, self.children = leaves, [], [], []
-        first, last = np.array([0]), np.array([len(leaves)])
-        while True:
-            self.first.append(first)
-            self.size.append(last - first)
-            if depth == BITS or (last - first).max() == 1:
-                return
-            ones = (leaves >> np.uint64(BITS - 1 - depth)) & np.uint64(1)
-            before = np.concatenate([[0], np.cumsum(ones, dtype=np.int64)])
-            middle = last - (before[last] - before[first])
-            ranges = np.stack([first, middle, middle, last], axis=1).reshape(-1, 2)
-            held = ranges[:, 1] > ranges[:, 0]
-            self.children.append(np.where(held, np.cumsum(held) - 1, -1).reshape(-1, 2))
-            first, last = ranges[held].T
-            depth += 1
-
-
-def near_leaves(left: np.ndarray, right: np.ndarray | None, depth: int, spent: int, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions of all pairs of leaves that differ in at most ``budget`` bits, in portions.
-
-    ``left`` and ``right`` are sorted distinct fingerprints below two nodes
-    at ``depth`` whose prefixes differ in ``spent`` bits; without ``right``
-    the subtree is joined with itself.
+    def __init__(self, leaves: np.ndarray, starts: np.ndarray):
+        self.leaves, self.first, self.size = leaves, [starts], [np.diff(starts, append=len(leaves))]
+        self.children: list[np.ndarray] = []
+
+    def deepen(self) -> None:
+        first, last = self.first[-1], self.first[-1] + self.size[-1]
+        ones = (self.leaves >> np.uint64(BITS - 1 - len(self.children))) & np.uint64(1)
+        before = np.concatenate([[0], np.cumsum(ones, dtype=np.int64)])
+        middle = last - (before[last] - before[first])
+        ranges = np.stack([first, middle, middle, last], axis=1).reshape(-1, 2)
+        held = ranges[:, 1] > ranges[:, 0]
+        self.children.append(np.where(held, np.cumsum(held) - 1, -1).reshape(-1, 2))
+        self.first.append(ranges[held, 0])
+        self.size.append(ranges[held, 1] - ranges[held, 0])
+
+
+def near_leaves(leaves: np.ndarray, starts: np.ndarray, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all pairs of leaves in one group that differ in at most ``budget`` bits, in portions.
+
+    ``starts`` says where each group begins; the fingerprints of a group are
+    distinct and sorted.
     """
-    a_trie = _Trie(left, depth)
-    b_trie = a_trie if right is None else _Trie(right, depth)
-    deepest = min(len(a_trie.first), len(b_trie.first)) - 1
-    open_pairs = [(0, np.zeros(1, np.int64), np.zeros(1, np.int64), np.full(1, spent))]
+    trie, roots = _Trie(leaves, starts), np.arange(len(starts))
+    open_pairs = [(0, roots, roots, np.zeros(len(starts), np.int64))]
     while open_pairs:
         level, a, b, bits = open_pairs.pop()
         if len(a) > NODE_PAIRS_AT_ONCE:
             half = len(a) // 2
             open_pairs += [(level, a[:half], b[:half], bits[:half]), (level, a[half:], b[half:], bits[half:])]
             continue
-        sizes = a_trie.size[level][a] * b_trie.size[level][b]
-        few = (sizes <= FEW_PAIRS) | (level == deepest)
-        yield from _compared(a_trie, b_trie, level, a[few], b[few], budget)
+        few = trie.size[level][a] * trie.size[level][b] <= FEW_PAIRS
+        yield from _compared(trie, level, a[few], b[few], budget)
         if few.all():
             continue
+        if len(trie.children) == level:
+            trie.deepen()
         a, b, bits = a[~few], b[~few], bits[~few]
         below = []
         for i in (0, 1):
             for j in (0, 1):
-                x, y, z = a_trie.children[level][a, i], b_trie.children[level][b, j], bits + (i != j)
-                kept = (x >= 0) & (y >= 0) & (z <= budget)
-                if right is None:
-                    kept &= x <= y
+                x, y, z = trie.children[level][a, i], trie.children[level][b, j], bits + (i != j)
+                kept = (x >= 0) & (x <= y) & (z <= budget)
                 below.append((x[kept], y[kept], z[kept]))
         open_pairs.append((level + 1, *(np.concatenate(x) for x in zip(*below))))
 
 
-def _compared(a_trie: _Trie, b_trie: _Trie, level: int, a: np.ndarray, b: np.ndarray, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _compared(trie: _Trie, level: int, a: np.ndarray, b: np.ndarray, budget: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Leaf pairs below node pairs, compared one by one in portions of bounded size."""
-    wide, pairs = b_trie.size[level][b], a_trie.size[level][a] * b_trie.size[level][b]
+    wide, pairs = trie.size[level][b], trie.size[level][a] * trie.size[level][b]
     ends = np.cumsum(pairs)
     i = 0
     while i < len(a):
@@ -149,10 +144,8 @@ def _compared(a_trie: _Trie, b_trie: _Trie, level: int, a: np.ndarray, b: np.nda
         which = np.repeat(np.arange(i, stop), pairs[i:stop])
         place = np.arange(before, ends[stop - 1]) - (ends - pairs)[which]
         row = place // wide[which]
-        x, y = a_trie.first[level][a][which] + row, b_trie.first[level][b][which] + place - row * wide[which]
-        near = np.bitwise_count(a_trie.leaves[x] ^ b_trie.leaves[y]) <= budget
-        if a_trie is b_trie:
-            near &= x < y
+        x, y = trie.first[level][a][which] + row, trie.first[level][b][which] + place - row * wide[which]
+        near = (np.bitwise_count(trie.leaves[x] ^ trie.leaves[y]) <= budget) & (x < y)
         if near.any():
             yield x[near], y[near]
         i = stop
@@ -171,33 +164,61 @@ def _connect(parent: np.ndarray, x: np.ndarray, y: np.ndarray) -> None:
             parent[:] = above
 
 
+def _block_masks(blocks: int) -> list[int]:
+    """For every two of ``blocks`` equal parts of a fingerprint: a mask of their bits."""
+    cuts = [BITS * i // blocks for i in range(blocks + 1)]
+    parts = [(1 << b) - (1 << a) for a, b in zip(cuts[:-1], cuts[1:])]
+    return [a | b for a, b in combinations(parts, 2)]
+
+
 def near_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Links ``a, b`` that connect all fingerprints within ``max_distance`` bits of each other.
 
     ``distinct`` holds each ``fingerprint`` once.  Near fingerprints may be
     linked through others; none that should be connected is left apart.
+    Fingerprints are cut into two parts more than bits may differ.  At least
+    two parts of a near pair are then equal, and the pair meets in the group
+    that shares them.  The number of groups that a fingerprint is in does not
+    depend on the size of the table.
     """
-    prefix = max(LEAST_PREFIX_BITS, int(np.ceil(np.log2(max(1, distinct.count()) / SUBTREE_LEAVES))))
-    differences = [d for d in range(1 << prefix) if d.bit_count() <= max_distance]
-    head = F.shiftrightunsigned("fingerprint", BITS - prefix)
-    dealt = distinct.select("fingerprint", head.alias("head"), F.explode(F.array(*[F.lit(d).cast("long") for d in differences])).alias("change"))
-    dealt = dealt.withColumn("other", F.col("head").bitwiseXOR(F.col("change")))
-    dealt = dealt.select("fingerprint", (F.least("head", "other") * (1 << prefix) + F.greatest("head", "other")).alias("subtrees"))
-
-    def walk(key: tuple, table: pa.Table) -> pa.Table:
-        low, high = divmod(key[0].as_py(), 1 << prefix)
-        leaves = np.sort(table.column("fingerprint").to_numpy().view(np.uint64))
-        cut = len(leaves) if low == high else int(np.searchsorted(leaves, np.uint64(high << (BITS - prefix))))
-        parent = np.arange(len(leaves))
-        if 0 < cut < len(leaves) or low == high:
-            right = None if low == high else leaves[cut:]
-            for x, y in near_leaves(leaves[:cut], right, prefix, (low ^ high).bit_count(), max_distance):
-                _connect(parent, x, y if right is None else y + cut)
-        linked = np.flatnonzero(parent != np.arange(len(leaves)))
-        ends = (leaves[linked].view(np.int64), leaves[parent[linked]].view(np.int64))
-        return pa.table({"a": ends[0], "b": ends[1]})
-
-    return dealt.groupBy("subtrees").applyInArrow(walk, "a long, b long")
+    masks = [F.lit(m - (1 << BITS) if m >> (BITS - 1) else m) for m in _block_masks(max_distance + 2)]
+    shared = F.posexplode(F.array(*(F.col("fingerprint").bitwiseAND(m) for m in masks))).alias("parts", "shared")
+    dealt = distinct.select("fingerprint", shared).repartition("parts", "shared").sortWithinPartitions("parts", "shared")
+
+    def links(parts: np.ndarray, shared: np.ndarray, leaves: np.ndarray) -> pa.RecordBatch:
+        order = np.lexsort((leaves, shared, parts))
+        parts, shared, leaves = parts[order], shared[order], leaves[order]
+        edges = np.flatnonzero((parts[1:] != parts[:-1]) | (shared[1:] != shared[:-1])) + 1
+        sizes = np.diff(edges, prepend=0, append=len(leaves))
+        linked = []
+        # Small groups are compared at once; only large ones need a trie.
+        for chosen in ((sizes > 1) & (sizes**2 <= FEW_PAIRS), sizes**2 > FEW_PAIRS):
+            if chosen.any():
+                held, starts = leaves[np.repeat(chosen, sizes)], np.cumsum(sizes[chosen]) - sizes[chosen]
+                parent = np.arange(len(held))
+                for x, y in near_leaves(held, starts, max_distance):
+                    _connect(parent, x, y)
+                moved = np.flatnonzero(parent != np.arange(len(held)))
+                linked.append(np.stack([held[moved], held[parent[moved]]]))
+        found = np.concatenate([np.zeros((2, 0), np.uint64), *linked], axis=1).view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, rows = [], 0
+        for batch in batches:
+            waiting.append((batch["parts"].to_numpy(), batch["shared"].to_numpy(), batch["fingerprint"].to_numpy().view(np.uint64)))
+            rows += len(batch)
+            if rows >= LEAVES_AT_ONCE:
+                parts, shared, leaves = map(np.concatenate, zip(*waiting))
+                # The last group may go on in the next batch.
+                whole = int(np.argmax((parts == parts[-1]) & (shared == shared[-1])))
+                if whole:
+                    yield links(parts[:whole], shared[:whole], leaves[:whole])
+                waiting, rows = [(parts[whole:], shared[whole:], leaves[whole:])], rows - whole
+        if rows:
+            yield links(*map(np.concatenate, zip(*waiting)))
+
+    return dealt.mapInArrow(walk, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
