@@ -19,6 +19,11 @@ def _model(spark: SparkSession, data_dir: str) -> train.NaiveBayesModel:
     return train.NaiveBayesModel.from_counts(train.class_word_counts(training_documents(spark, data_dir)))
 
 
+def _stored_model(spark: SparkSession, data_dir: str, name: str) -> train.NaiveBayesModel:
+    """The model over stored counts, for jobs that use the counts several times: the texts are read once."""
+    return fit(training_documents(spark, data_dir), storage.new_run_dir(spark, name), store="counts")
+
+
 def class_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first training job: ``label, word, n``."""
     return train.class_word_counts(training_documents(spark, data_dir))
@@ -65,7 +70,7 @@ CLASS_PRIORS_SQL = (
 
 def word_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """``label, word, prob`` with ``prob = (n + 1) / (N_c + V)``."""
-    return _model(spark, data_dir).word_likelihoods()
+    return _stored_model(spark, data_dir, "word_likelihoods").word_likelihoods()
 
 
 WORD_LIKELIHOODS_SQL = f"""WITH {TRAIN_TOKENS_SQL}
@@ -75,7 +80,7 @@ FROM counts c JOIN totals t USING (label)"""
 
 def unseen_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """``label, weight = 1 / (N_c + V)``."""
-    return _model(spark, data_dir).unseen_word_weights("laplace")
+    return _stored_model(spark, data_dir, "unseen_word_weights").unseen_word_weights("laplace")
 
 
 UNSEEN_WORD_WEIGHTS_SQL = f"""WITH {TRAIN_TOKENS_SQL}
@@ -84,7 +89,7 @@ SELECT label, 1.0 / (n_tokens + (SELECT vocab_size FROM corpus)) AS weight FROM
 
 def unseen_word_weights_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """``label, weight = N_c + V``, the inverted weight of the compatibility mode."""
-    return _model(spark, data_dir).unseen_word_weights("legacy")
+    return _stored_model(spark, data_dir, "unseen_word_weights_legacy").unseen_word_weights("legacy")
 
 
 UNSEEN_WORD_WEIGHTS_LEGACY_SQL = f"""WITH {TRAIN_TOKENS_SQL}
@@ -93,7 +98,7 @@ SELECT label, (n_tokens + (SELECT vocab_size FROM corpus))::DOUBLE AS weight FRO
 
 def model_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class: ``label, n_words, mass, prior``; fails when a mass is not 1."""
-    return train.model_invariants(_model(spark, data_dir))
+    return train.model_invariants(_stored_model(spark, data_dir, "model_invariants"))
 
 
 MODEL_INVARIANTS_SQL = f"""WITH {TRAIN_TOKENS_SQL},
@@ -151,8 +156,7 @@ TRAIN_MODEL_SQL = CLASS_WORD_COUNTS_SQL
 
 def informative_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each training word tells about the class, to choose features and find stop words."""
-    model = fit(training_documents(spark, data_dir), storage.new_run_dir(spark, "informative_words"), store="counts")
-    return train.informative_words(model.counts)
+    return train.informative_words(_stored_model(spark, data_dir, "informative_words").counts)
 
 
 INFORMATIVE_WORDS_SQL = f"""WITH {TRAIN_TOKENS_SQL},
