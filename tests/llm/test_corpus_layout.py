@@ -97,6 +97,23 @@ def test_mix_meets_targets(spark, odd_docs, no_docs, scratch):
     assert mixing.mixed_documents(no_docs).count() == 0
 
 
+def test_copies_equal_a_walk_along_each_source(spark, scratch):
+    rows = [(i, "ab"[i % 2], 1 + i * i % 90) for i in range(400)]
+    docs = storage.write_table(spark.createDataFrame(rows, "doc_id long, source string, size long"), f"{scratch}/walk")
+    sources = defaultdict(list)
+    for r in mixing.with_copies(docs, weights=(3, 1)).collect():
+        sources[r.source].append(r)
+    for held in sources.values():
+        expected, sizes = held[0].target / held[0].source_size, defaultdict(list)
+        for r in held:
+            # One offset and equal steps: any run of the line-up is taken as often as it expects, but for one copy.
+            sizes[int(4 * np.log2(r.size + 1))].append(r.copies)
+        taken = wanted = 0
+        for group in sorted(sizes, reverse=True):
+            taken, wanted = taken + sum(sizes[group]), wanted + expected * len(sizes[group])
+            assert abs(taken - wanted) <= 1
+
+
 def test_mix_counts_words_whatever_columns_documents_have(spark, scratch):
     rows = [(i, "ab"[i % 2], "word " * (1 + i % 9), 1000 * (i % 5), -i) for i in range(200)]
     docs = storage.write_table(spark.createDataFrame(rows, "doc_id long, source string, text string, size long, copies long"), f"{scratch}/own")

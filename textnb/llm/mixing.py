@@ -6,9 +6,7 @@ source every document expects the same number of copies.  Adding these
 expectations up along the source and starting at one random offset, a document
 is taken once for each whole number that its stretch crosses.  Documents are
 lined up by size, so that large ones fall on both sides of the expectation in
-turn and the words taken stay near the target.  A few random offsets are drawn
-for each source and the one that comes nearest is used, which matters only
-where single documents make up much of a source.
+turn and the words taken stay within about one document of the target.
 """
 
 from __future__ import annotations
@@ -27,7 +25,6 @@ BUDGET_SHARE = 1.5
 MAX_REPEATS = 2
 # Fractions of an offset are exact binary fractions, so whole expectations stay whole.
 _OFFSETS = 1 << 20
-OFFSETS_DRAWN = 16
 
 
 def word_count(text: Column | str) -> Column:
@@ -82,19 +79,9 @@ def with_copies(
     placed = ranked.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
 
-    def copies(offset: Column) -> Column:
-        crossed = F.floor(offset + (F.col("_rank") + 1) * expected) - F.floor(offset + F.col("_rank") * expected)
-        return F.least(crossed, F.lit(max_repeats))
-
-    draws = [F.pmod(F.xxhash64("source", F.lit(seed), F.lit(i)), F.lit(_OFFSETS)) / _OFFSETS for i in range(OFFSETS_DRAWN)]
-    taken = placed.groupBy("source").agg(F.first("target").alias("target"), *(F.sum(F.col("size") * copies(d)).alias(f"_{i}") for i, d in enumerate(draws)))
-    misses = F.array(*(F.struct(F.abs(F.col(f"_{i}") - F.col("target")).alias("miss"), d.alias("offset")) for i, d in enumerate(draws)))
-    nearest = taken.select(F.col("source").alias("_source"), F.array_min(misses)["offset"].alias("_offset"))
-    return (
-        placed.join(nearest, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("copies", copies(F.col("_offset")))
-        .drop("_source", "_offset", "_sizes", "_cell", "_rank")
-    )
+    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(_OFFSETS)) / _OFFSETS
+    crossed = F.floor(offset + (F.col("_rank") + 1) * expected) - F.floor(offset + F.col("_rank") * expected)
+    return placed.withColumn("copies", F.least(crossed, F.lit(max_repeats))).drop("_sizes", "_cell", "_rank")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
