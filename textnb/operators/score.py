@@ -53,6 +53,25 @@ def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def exact_weight(weight: Column) -> Column:
+    """A weight whose sums are the same in any order."""
+    return F.rint(weight / WEIGHT_STEP) * WEIGHT_STEP
+
+
+def deal_frequent_words(tokens: DataFrame, words: DataFrame, frequent: DataFrame | None) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join on ``word`` and its join columns.
+
+    Rows of the ``frequent`` words (``word, parts``) are dealt over that many
+    tasks by the hash of their text.
+    """
+    if frequent is None:
+        return tokens, words, ["word"]
+    parts = F.coalesce("parts", F.lit(1))
+    tokens = tokens.join(F.broadcast(frequent), "word", "left").withColumn("_part", F.pmod(F.col(_HASH), parts).cast("int")).drop("parts")
+    words = words.join(F.broadcast(frequent), "word", "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
+    return tokens, words, ["word", "_part"]
+
+
 def shared_words(
     docs: DataFrame,
     words: DataFrame,
@@ -79,12 +98,8 @@ def shared_words(
     tokens = units.select(
         *keys, _HASH, F.size("_tokens").alias(_LEN), explode_tokens(F.concat("_tokens", F.array(marker))).alias("word")
     )
-    on = ["word"]
-    if frequent is not None:
-        on, parts = ["word", "_part"], F.coalesce("parts", F.lit(1))
-        tokens = tokens.join(F.broadcast(frequent), "word", "left").withColumn("_part", F.pmod(F.col(_HASH), parts).cast("int")).drop("parts")
-        words = words.join(F.broadcast(frequent), "word", "left").withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
-    sums = [F.sum(F.rint(w / WEIGHT_STEP) * WEIGHT_STEP).alias(name) for name, w in weights.items()]
+    tokens, words, on = deal_frequent_words(tokens, words, frequent)
+    sums = [F.sum(exact_weight(w)).alias(name) for name, w in weights.items()]
     shared = (
         tokens.join(words, on, "left")
         .groupBy(*keys, _HASH, "label")
@@ -263,18 +278,57 @@ def class_posteriors(scores: DataFrame, key: str = "doc_key") -> DataFrame:
     return shifted.select(key, "label", (F.col("_e") / F.sum("_e").over(of_key)).alias("posterior"))
 
 
+def two_best(scores: DataFrame, keys: str | Sequence[str] = "doc_key") -> DataFrame:
+    """The two best classes per key: ``keys..., predicted, runner_up, best_score, second_score``.
+
+    The runner-up and its score are null for a single-class model.
+    """
+    top2 = top_k_per_group(scores, keys, [F.col("score").desc(), F.col("label").asc()], 2)
+
+    def place(rank: int, column: str) -> Column:
+        return F.max(F.when(F.col("rank") == rank, F.col(column)))
+
+    return top2.groupBy(*_keys(keys)).agg(
+        place(1, "label").alias("predicted"),
+        place(2, "label").alias("runner_up"),
+        place(1, "score").alias("best_score"),
+        place(2, "score").alias("second_score"),
+    )
+
+
 def prediction_margin(scores: DataFrame, key: str = "doc_key") -> DataFrame:
     """Best and second-best class score per key.
 
     ``key, predicted, best_score, second_score, margin``; the last two are null
     for a single-class model.
     """
-    top2 = top_k_classes(scores, 2, key)
-    return top2.groupBy(key).agg(
-        F.max(F.when(F.col("rank") == 1, F.col("label"))).alias("predicted"),
-        F.max(F.when(F.col("rank") == 1, F.col("score"))).alias("best_score"),
-        F.max(F.when(F.col("rank") == 2, F.col("score"))).alias("second_score"),
-    ).withColumn("margin", F.col("best_score") - F.col("second_score"))
+    return two_best(scores, key).drop("runner_up").withColumn("margin", F.col("best_score") - F.col("second_score"))
+
+
+def word_evidence(model: NaiveBayesModel, docs: DataFrame, key: str = "doc_key", text: str = "text") -> DataFrame:
+    """What each word says for the predicted class against the runner-up: ``key, word, predicted, runner_up, n, weight``.
+
+    ``weight`` is the word's count times the difference of its log
+    probabilities in the two classes.  A key with several texts is explained by
+    the one with the highest score; equal scores go to the smallest class, then
+    to the smallest text.  Texts without words have no rows.
+    """
+    ranked = Window.partitionBy(key).orderBy(F.col("best_score").desc(), "predicted")
+    best = two_best(unit_scores(model, docs, key, text), [key, _HASH]).withColumn("_rank", F.rank().over(ranked)).where("_rank = 1")
+    texts = docs.select(key, text_or_empty(text).alias("_text")).withColumn(_HASH, F.xxhash64("_text"))
+    chosen = texts.join(best, [key, _HASH]).groupBy(key).agg(F.min(F.struct("_text", "predicted", "runner_up")).alias("_c")).select(key, "_c.*")
+    words = (
+        chosen.select(key, "predicted", "runner_up", explode_tokens(tokens_of("_text")).alias("word"))
+        .where("word is not null and runner_up is not null")
+        .groupBy(key, "word", "predicted", "runner_up")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    stats = model.class_stats()
+    for side in ("predicted", "runner_up"):
+        counted = model.counts.select(F.col("label").alias(side), "word", F.col("n").alias("_n"))
+        found = words.join(counted, [side, "word"], "left").join(stats.select(F.col("label").alias(side), "denom"), side)
+        words = found.withColumn(f"_{side}", F.log((F.coalesce("_n", F.lit(0)) + 1) / F.col("denom"))).drop("_n", "denom")
+    return words.select(key, "word", "predicted", "runner_up", "n", (F.col("n") * (F.col("_predicted") - F.col("_runner_up"))).alias("weight"))
 
 
 def with_doc_id(df: DataFrame, key: str = "doc_key") -> DataFrame:

@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textnb.functions import key_doc_id, key_fold, key_has_label, key_label, text_or_empty, whitespace_tokens
-from textnb.operators import evaluate
+from textnb.functions import key_doc_id, key_fold, key_has_label, key_label, text_or_empty
+from textnb.operators import evaluate, partial
 from textnb.operators import records as rec
 from textnb.operators import score as sc
 from textnb.operators import train
@@ -47,7 +47,7 @@ token_terms AS (
     GROUP BY t.row_id, s.label
 ),
 row_scores AS (
-    SELECT r.doc_key, r.doc_id, s.label, s.log_prior + coalesce(tt.s, 0) AS score
+    SELECT r.row_id, r.doc_key, r.doc_id, s.label, s.log_prior + coalesce(tt.s, 0) AS score
     FROM test_rows r CROSS JOIN stats s LEFT JOIN token_terms tt ON tt.row_id = r.row_id AND tt.label = s.label
 ),
 scores AS (
@@ -367,60 +367,18 @@ SELECT l.label, coalesce(p.n_tokens, 0)::BIGINT AS n_tokens, coalesce(p.n_unknow
 FROM labels l LEFT JOIN per_label p USING (label)"""
 
 
-def fold_models(docs: DataFrame, n_folds: int, smoothings: Sequence[float], folder: str) -> tuple[DataFrame, DataFrame]:
-    """The models of all folds, each trained on the other folds: ``(words, classes)``.
-
-    ``docs`` holds ``fold, label, text``.  ``words`` has one row per class and
-    word, with its count in all folds and, as the array ``own``, in each.
-    ``classes`` has the statistics of every class by ``fold`` and ``smoothing``.
-    """
-    counts = (
-        docs.select("fold", "label", train.explode_tokens(whitespace_tokens("text")).alias("word"))
-        .where(F.col("word").isNotNull())
-        .groupBy("fold", "label", "word")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    folds = range(n_folds)
-    own = F.array(*(F.coalesce(F.sum(F.when(F.col("fold") == f, F.col("n"))), F.lit(0)) for f in folds))
-    words = storage.write_table(counts.groupBy("label", "word").agg(F.sum("n").alias("n"), own.alias("own")), f"{folder}/words")
-
-    def others(by: str) -> DataFrame:
-        """Tokens of each ``by`` outside each fold; what does not occur there is left out."""
-        sums = words.groupBy(by).agg(*(F.sum(F.col("n") - F.col("own")[f]).alias(f"_{f}") for f in folds))
-        held = F.explode(F.array(*(F.struct(F.lit(f).alias("fold"), F.col(f"_{f}").cast("bigint").alias("n_tokens")) for f in folds)))
-        return sums.select(by, held.alias("_x")).select(by, "_x.*").where("n_tokens > 0")
-
-    sizes = others("word").groupBy("fold").agg(F.count(F.lit(1)).alias("_v"), F.sum("n_tokens").alias("_n"))
-    classes = others("label").join(sizes, "fold").withColumn("smoothing", F.explode(F.array(*(F.lit(float(a)) for a in smoothings))))
-    classes = classes.withColumn("denom", F.col("n_tokens") + F.col("smoothing") * F.col("_v"))
-    classes = classes.select(
-        "fold",
-        "smoothing",
-        "label",
-        "n_tokens",
-        "denom",
-        F.log(F.col("n_tokens") / F.col("_n")).alias("log_prior"),
-        F.log(F.col("smoothing") / F.col("denom")).alias("log_unseen"),
-    )
-    return words, storage.write_table(classes.coalesce(1), f"{folder}/classes")
-
-
 def cross_validated(records: DataFrame, n_folds: int, smoothings: Sequence[float], folder: str) -> DataFrame:
     """Every labelled key predicted by the model of the other folds: ``fold, smoothing, doc_key, gold, predicted``.
 
     The records are read twice: once to count the words of all folds, once to
-    score all keys under all ``smoothings`` at the same time.  Each word
-    weighs what the other folds counted, the total less the key's own fold.
+    score all keys under all ``smoothings`` at the same time.
     """
     docs = rec.documents_from_records(records).withColumn("fold", key_fold("doc_key", n_folds))
-    words, classes = fold_models(docs, n_folds, smoothings, folder)
-    elsewhere = F.col("n") - F.get("own", "fold")
-    weights = {f"_w{i}": train.smoothed_weight(elsewhere, a) for i, a in enumerate(smoothings)}
-    frequent = train.NaiveBayesModel.from_counts(words.select("label", "word", "n")).frequent_words()
-    shared = sc.shared_words(docs.where(key_has_label("doc_key")), words, ["fold", "doc_key"], weights, frequent=frequent)
-    each = F.explode(F.array(*(F.struct(F.lit(float(a)).alias("smoothing"), F.col(f"_w{i}").alias("_s")) for i, a in enumerate(smoothings))))
-    scores = sc.candidate_scores(shared.withColumn("_each", each).select("*", "_each.*"), classes, ["fold", "smoothing"])
-    return evaluate.with_gold(sc.predict_from_scores(scores, ["fold", "smoothing", "doc_key"]), "doc_key")
+    others = [[part for part in range(n_folds) if part != fold] for fold in range(n_folds)]
+    words, classes = partial.fit_parts(partial.part_counts(docs.withColumnRenamed("fold", "part")), others, folder, smoothings)
+    models = [(F.col("fold"), a) for a in smoothings]
+    found = partial.predict_parts(words, classes, docs.where(key_has_label("doc_key")), ["fold", "doc_key"], models)
+    return evaluate.with_gold(found, "doc_key")
 
 
 def cross_validate_accuracy(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
@@ -448,3 +406,59 @@ def tune_smoothing_and_classify(spark: SparkSession, data_dir: str, smoothings:
     counts = spark.read.parquet(f"{run}/words").select("label", "word", "n")
     found = sc.predict(train.NaiveBayesModel.from_counts(counts), test_documents(spark, data_dir), smoothing=best)
     return store_predictions(found.select(F.col("doc_key").alias("record_key"), "predicted", F.lit(best).alias("smoothing")), f"{run}/predictions")
+
+
+LEARNING_SIXTEENTHS = (1, 2, 4, 8, 16)
+
+
+def learning_curve(spark: SparkSession, data_dir: str, sixteenths: Sequence[int] = LEARNING_SIXTEENTHS) -> DataFrame:
+    """Accuracy on the test records by the amount of training data.
+
+    ``sixteenths, n_rows, vocab_size, n_docs, n_correct, accuracy``: training
+    keys are dealt into 16 parts by their CRC-32, and each model learns from the
+    first parts, so that it has all that the smaller ones have.  One pass
+    counts the words for all models, and one more scores the test records.
+    """
+    run, part = storage.new_run_dir(spark, "learning_curve"), key_fold("record_key", 16)
+    records, test = tables.train_records(spark, data_dir), test_documents(spark, data_dir).where(key_has_label("doc_key"))
+    docs = rec.documents_from_records(records).withColumn("part", key_fold("doc_key", 16))
+    words, classes = partial.fit_parts(partial.part_counts(docs), [range(m) for m in sixteenths], run)
+    found = partial.predict_parts(words, classes, test, ["doc_key"], [(F.lit(i), 1.0) for i in range(len(sixteenths))])
+    right = evaluate.accuracy(evaluate.with_gold(found, "doc_key"), ["model"]).select("model", "n_correct")
+    rows = records.agg(F.array(*(F.count_if(part < m) for m in sixteenths)).alias("_rows")).select(F.posexplode("_rows").alias("model", "n_rows"))
+    n_docs = test.agg(F.count_distinct("doc_key")).scalar()
+    curve = rows.join(classes.select("model", "vocab_size").distinct(), "model", "left").join(right, "model", "left").fillna(0)
+    return curve.select(
+        F.get(F.array(*(F.lit(m) for m in sixteenths)), "model").alias("sixteenths"), "n_rows", "vocab_size", n_docs.alias("n_docs"), "n_correct"
+    ).withColumn("accuracy", F.when(F.col("n_docs") > 0, F.col("n_correct") / F.col("n_docs")))
+
+
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each word of a test document speaks for its class against the runner-up.
+
+    ``record_key, word, predicted, runner_up, n, weight``; a key with several
+    bodies is explained by the one that decided its prediction.
+    """
+    model = _trained(spark, data_dir, "explain_predictions")
+    return sc.word_evidence(model, test_documents(spark, data_dir)).withColumnRenamed("doc_key", "record_key")
+
+
+EXPLAIN_PREDICTIONS_SQL = f"""WITH {DEFAULT_SCORES_SQL},
+places AS (
+    SELECT row_id, doc_key, label, score, row_number() OVER (PARTITION BY row_id ORDER BY round(score, 9) DESC, label) AS place
+    FROM row_scores
+),
+explained AS (
+    SELECT a.doc_key, a.label AS predicted, b.label AS runner_up, r.body
+    FROM places a JOIN places b ON b.row_id = a.row_id AND b.place = 2 JOIN test_rows r ON r.row_id = a.row_id
+    WHERE a.place = 1
+    QUALIFY row_number() OVER (PARTITION BY a.doc_key ORDER BY round(a.score, 9) DESC, a.label, r.body) = 1
+),
+words AS (SELECT doc_key, predicted, runner_up, unnest({_WHITESPACE_SQL}) AS word FROM explained)
+SELECT w.doc_key AS record_key, w.word, w.predicted, w.runner_up, count(*)::BIGINT AS n,
+       sum(ln((coalesce(p.n, 0) + 1) / sp.denom) - ln((coalesce(u.n, 0) + 1) / su.denom)) AS weight
+FROM words w
+JOIN stats sp ON sp.label = w.predicted JOIN stats su ON su.label = w.runner_up
+LEFT JOIN counts p ON p.label = w.predicted AND p.word = w.word
+LEFT JOIN counts u ON u.label = w.runner_up AND u.word = w.word
+GROUP BY ALL"""

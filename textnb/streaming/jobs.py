@@ -394,6 +394,14 @@ def stream_train_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_train_counts(spark, output)
 
 
+def messages_with_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message with its current human label, null where nobody has judged it: ``msg_id, text, label``."""
+    judgements = tables.read_table(spark, data_dir, "judgements").where(F.col("label").isNotNull())
+    first = F.min_by("body", F.struct("received_at", "body")).alias("text")
+    messages = tables.read_text_table(spark, data_dir, "incoming_docs").groupBy("msg_id").agg(first)
+    return messages.join(_label_of_each(judgements, "label"), "msg_id", "left")
+
+
 def label_message_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message without a human label, classified by a model that learned from all labelled ones.
 
@@ -401,17 +409,11 @@ def label_message_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     best classes marks a message worth reviewing.
     """
     run = storage.new_run_dir(spark, "label_message_backlog")
-    judgements = tables.read_table(spark, data_dir, "judgements").where(F.col("label").isNotNull())
-    first = F.min_by("body", F.struct("received_at", "body")).alias("text")
-    messages = tables.read_text_table(spark, data_dir, "incoming_docs").groupBy("msg_id").agg(first)
-    messages = storage.write_table(messages.join(_label_of_each(judgements, "label"), "msg_id", "left"), f"{run}/messages")
+    messages = storage.write_table(messages_with_labels(spark, data_dir), f"{run}/messages")
     known = messages.where(F.col("label").isNotNull()).select("label", "text")
     model = fit(training_documents(spark, data_dir).select("label", "text").unionByName(known), f"{run}/model", store="counts")
     scores = sc.score_documents(model, messages.where(F.col("label").isNull()), "msg_id")
-    place = lambda rank, column: F.max(F.when(F.col("rank") == rank, F.col(column)))
-    return sc.top_k_classes(scores, 2, "msg_id").groupBy("msg_id").agg(
-        place(1, "label").alias("predicted"), place(2, "label").alias("runner_up"), (place(1, "score") - place(2, "score")).alias("margin")
-    )
+    return sc.two_best(scores, "msg_id").select("msg_id", "predicted", "runner_up", (F.col("best_score") - F.col("second_score")).alias("margin"))
 
 
 LABEL_MESSAGE_BACKLOG_SQL = r"""
