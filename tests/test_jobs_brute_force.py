@@ -364,4 +364,4 @@ def test_online_accuracy_and_refreshing_scorer(spark, sf001, tables001):
     assert sorted(refreshed["msg_id"]) == sorted(predicted)
     known = set(model.totals) | set(current.values())
     assert set(refreshed["predicted"]) <= known
-    assert (refreshed["judged_messages"] >= 0).all()
+    assert refreshed["judged_messages"].nunique() > 2 and refreshed["judged_messages"].max() <= len(current)

@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from plain_model import PlainModel
 from textnb.operators import records as rec
 from textnb.operators import train
 from textnb.streaming import jobs, sinks
@@ -117,6 +118,36 @@ def test_each_message_scored_once(spark, scratch, model):
     assert predicted[3] == "china"  # no tokens: the largest prior
 
 
+def test_later_messages_are_scored_with_newer_judgements(spark, scratch):
+    trained = [("china", "Beijing"), ("japan", "Tokyo")]
+    # Made-up messages: "ramen" is learned from judgements only, and message 0 is judged again.
+    messages = [(i, at(i), at(10 * i), "web", None, "ramen ramen" if i % 2 == 0 else f"ramen Beijing w{i}") for i in range(17)]
+    judged = [(0, "japan", at(25), "x"), (1, "japan", at(25), "x"), (0, "china", at(75), "y"), (4, "china", at(30), "x"), (6, "china", at(100), "x"), (2, None, at(21), "x")]
+    landing, out = f"{scratch}/in", f"{scratch}/out"
+    batches = [messages[:9], messages[9:]]
+    for i, batch in enumerate(batches):
+        land(landing, f"b{i}", batch, INCOMING)
+    base = train.class_word_counts(spark.createDataFrame(trained, "label string, text string"))
+    texts = spark.createDataFrame([(m[0], m[5], m[2]) for m in messages], "msg_id long, body string, received_at timestamp")
+    judgements = spark.createDataFrame(judged, "msg_id long, label string, judged_at timestamp, judge_id string")
+    jobs.score_with_refreshing_model(base, stream_of(spark, landing, INCOMING), texts, judgements, out, f"{scratch}/ck", refreshes=4)
+
+    want = {}
+    for batch in batches:
+        first, last = batch[0][2], batch[-1][2]
+        span = (last - first) / 4 + dt.timedelta(microseconds=1)
+        for message, _, received, _, _, body in batch:
+            start, current = first + span * ((received - first) // span), {}
+            for m, label, when, _ in sorted((j for j in judged if j[1]), key=lambda j: j[2]):
+                if max(when, messages[m][2]) < start:
+                    current[m] = label
+            model = PlainModel(trained + [(label, messages[m][5]) for m, label in current.items()])
+            want[message] = (model.predict_keys([(message, body)])[message], len(current))
+    rows = sinks.read_appended(spark, out, jobs.REFRESHED_SCHEMA).collect()
+    assert {r["msg_id"]: (r["predicted"], r["judged_messages"]) for r in rows} == want and len(rows) == len(want)
+    assert len({n for _, n in want.values()}) > 2
+
+
 def test_upsert_merges_redeliveries(spark, scratch, model):
     landing, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
     for name, rows in (("b1", BATCH1), ("b2", BATCH2)):

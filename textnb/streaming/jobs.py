@@ -14,15 +14,14 @@ input is left (``availableNow``) and return the final state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from textnb.functions import KEY_SEPARATOR, clean_alpha_lines, decode_utf8, utc_date, whitespace_tokens
-from textnb.operators import evaluate
+from textnb.operators import evaluate, partial
 from textnb.operators import score as sc
 from textnb.operators import train
-from textnb.operators.models import add_counts
 from textnb.plans.common import fit, training_documents
 from textnb.sources import corpus, storage, tables
 from textnb.streaming import sinks
@@ -448,38 +447,71 @@ SELECT msg_id, max(label) FILTER (WHERE rank = 1) AS predicted, max(label) FILTE
 FROM ranked GROUP BY msg_id"""
 
 
+# A batch of messages is scored in this many equal spans of arrival time, each by the model of its moment.
+REFRESHES_PER_BATCH = 8
+REFRESHED_SCHEMA = "msg_id bigint, channel string, sent_at timestamp, predicted string, judged_messages bigint"
+
+
+def _label_changes(labels: DataFrame) -> DataFrame:
+    """``msg_id, part, label, sign``: a message joins the label given in a part and leaves the one before."""
+    latest = labels.groupBy("msg_id", "part").agg(_latest_label().alias("_l")).select("msg_id", "part", "_l.label")
+    changes = latest.withColumn("_old", F.lag("label").over(Window.partitionBy("msg_id").orderBy("part")))
+    joins = changes.select("msg_id", "part", "label", F.lit(1).alias("sign"))
+    return joins.unionByName(changes.where("_old is not null").select("msg_id", "part", F.col("_old").alias("label"), F.lit(-1).alias("sign")))
+
+
+def score_with_refreshing_model(
+    base: DataFrame, incoming: DataFrame, messages: DataFrame, judgements: DataFrame, output: str, checkpoint: str, refreshes: int = REFRESHES_PER_BATCH
+) -> None:
+    """Classify each message once, by ``base`` counts and the judgements known when it arrived.
+
+    A batch is cut into ``refreshes`` equal spans of arrival time.  The model of
+    a span knows the judgements given before its start, of messages that had
+    arrived by then, so no message is scored with a later judgement.  All
+    models of a batch are counted in one pass and score it in another.
+    ``messages`` (``msg_id, body, received_at``) are the texts of judged messages.
+    """
+    spark = base.sparkSession
+    known = judgements.where(F.col("label").isNotNull()).join(messages, "msg_id")
+    known = known.withColumn("_known_at", F.unix_micros(F.greatest("judged_at", "received_at")))
+
+    def score(batch: DataFrame) -> DataFrame:
+        first, last = batch.agg(F.min(F.unix_micros("received_at")), F.max(F.unix_micros("received_at"))).first()
+        if first is None:
+            return spark.createDataFrame([], REFRESHED_SCHEMA)
+        span = (last - first) // refreshes + 1
+        # What becomes known during one span is used from the next one on; the first span has all earlier judgements.
+        part = F.greatest(F.floor((F.col("_known_at") - first) / span) + 1, F.lit(0)).cast("int")
+        labels = known.where(F.col("_known_at") <= last).withColumn("part", part).where(F.col("part") < refreshes)
+        changes = _label_changes(labels)
+        tokens = changes.join(messages, "msg_id").select("part", "label", "sign", train.explode_tokens(whitespace_tokens("body")).alias("word"))
+        extra = tokens.where("word is not null").groupBy("part", "label", "word").agg(F.sum("sign").alias("n"))
+        counts = extra.unionByName(base.select(F.lit(0).alias("part"), "label", "word", "n"))
+        run = storage.new_run_dir(spark, "refreshed-models")
+        words, classes = partial.fit_parts(counts, [range(i + 1) for i in range(refreshes)], run)
+        docs = batch.withColumn("span", F.floor((F.unix_micros("received_at") - first) / span).cast("int"))
+        keys = ["span", "msg_id", "channel", "sent_at"]
+        predicted = partial.predict_parts(words, classes, docs, keys, [(F.col("span"), 1.0)], "body")
+        judged = changes.agg(F.array(*(F.coalesce(F.sum(F.when(F.col("part") <= i, F.col("sign"))), F.lit(0)) for i in range(refreshes)))).scalar()
+        return predicted.select("msg_id", "channel", "sent_at", "predicted", F.get(judged, "span").alias("judged_messages"))
+
+    run_to_end(first_arrivals(incoming).writeStream.foreachBatch(sinks.batch_writer(output, score)), checkpoint)
+
+
 def stream_score_with_refreshing_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify messages with a model that grows as judged messages accumulate.
+    """Classify messages with a model that grows as judgements arrive, so later messages use newer counts.
 
-    Each batch of first deliveries is scored with the training-record counts
-    plus the counts of messages whose current judgement was given before the
-    batch's latest arrival, so later messages use newer counts.  Returns
-    ``msg_id, channel, sent_at, predicted, judged_messages``.
+    ``msg_id, channel, sent_at, predicted, judged_messages``: the last one tells
+    how many judged messages the model had learned from.
     """
     base = train.class_word_counts(training_documents(spark, data_dir))
     base = storage.write_table(base, storage.new_run_dir(spark, "stream_score_with_refreshing_model") + "/base_counts")
-    judgements = tables.read_table(spark, data_dir, "judgements").where(F.col("label").isNotNull())
-    messages = tables.read_text_table(spark, data_dir, "incoming_docs").groupBy("msg_id").agg(
-        F.first("body").alias("body")
-    )
+    first = F.min_by(F.struct("body", "received_at"), F.struct("received_at", "body")).alias("_m")
+    messages = tables.read_text_table(spark, data_dir, "incoming_docs").groupBy("msg_id").agg(first).select("msg_id", "_m.*")
     output, checkpoint = _job_dirs(spark, "stream_score_with_refreshing_model")
-
-    def score(batch: DataFrame) -> DataFrame:
-        as_of = batch.agg(F.max("received_at")).scalar()
-        known = judgements.where(F.col("judged_at") <= as_of)
-        labels = known.groupBy("msg_id").agg(_latest_label().alias("_l")).select("msg_id", F.col("_l.label").alias("label"))
-        judged = labels.join(messages, "msg_id")
-        extra = train.class_word_counts(judged.select("label", F.col("body").alias("text")))
-        model = train.NaiveBayesModel.from_counts(add_counts(base, extra))
-        predicted = _predict_messages(model, batch.select("msg_id", "channel", "sent_at", "body"), ["msg_id", "channel", "sent_at"])
-        n_judged = labels.agg(F.count(F.lit(1))).scalar()
-        return predicted.select("msg_id", "channel", "sent_at", "predicted", n_judged.alias("judged_messages"))
-
-    incoming = first_arrivals(read_table_stream(spark, data_dir, "incoming_docs"))
-    run_to_end(incoming.writeStream.foreachBatch(sinks.batch_writer(output, score)), checkpoint)
-    return sinks.read_appended(
-        spark, output, "msg_id bigint, channel string, sent_at timestamp, predicted string, judged_messages bigint"
-    )
+    incoming, judgements = read_table_stream(spark, data_dir, "incoming_docs"), tables.read_table(spark, data_dir, "judgements")
+    score_with_refreshing_model(base, incoming, messages, judgements, output, checkpoint)
+    return sinks.read_appended(spark, output, REFRESHED_SCHEMA)
 
 
 # -- arrival audits -------------------------------------------------------------------
