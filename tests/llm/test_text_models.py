@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from textnb.llm import language_id, quality_classifier, toxicity, training
+from textnb.llm import hashing, language_id, quality_classifier, toxicity, training
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +59,26 @@ def test_languages(corpus):
     assert all(r.lang == r.lang_pred for r in found)
 
 
+def test_long_texts_are_read_in_pieces(corpus):
+    text = " ".join(f"mot{k} é{k}\tthe" for k in range(300)) + " " + "x" * 500 + " end"
+    whole = hashing.TextBytes.of(pa.array([text]))
+    pieces = list(whole.pieces(100))
+    assert b"".join(p.data.tobytes() for p in pieces) == text.encode() and max(len(p.data) for p in pieces) <= 100
+    words = [p.data[a:b].tobytes().decode() for p in pieces for w in [hashing.Words.of(p)] for a, b in zip(w.first, w.last)]
+    assert [w for w in words if "x" not in w] == [w for w in text.split() if "x" not in w] and "".join(words) == "".join(text.split())
+    assert list(hashing.TextBytes.of(pa.array([text, "b"])).pieces(100))[0].data.size == len(whole.data) + 1
+
+    # A text repeated until it is longer than a piece has the same average, so the same language.
+    language, sentence = language_id.learn(corpus), "the house and the cat for which une maison est that tree "
+    short, long = (language_id.classify_texts(language, pa.array([sentence * n])) for n in (20, 40_000))
+    assert np.allclose(short, long, atol=1e-3)
+    # Twice as many words in all, so the sum under the logistic function grows by the root of two.
+    quality = quality_classifier.learn(corpus, corpus)
+    a, b = (quality_classifier.score_texts(quality, pa.array([sentence * n]))[0] for n in (9_000, 18_000))
+    logit = [np.log(s / (1 - s)) - quality.bias for s in (a, b)]
+    assert abs(logit[0]) > 25 or logit[1] / logit[0] == pytest.approx(2**0.5, rel=1e-2)
+
+
 def test_forward_backward_equals_enumeration():
     rng = np.random.default_rng(0)
     emission, transitions = rng.normal(size=5), rng.normal(size=(2, 2))

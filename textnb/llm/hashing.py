@@ -87,6 +87,24 @@ class TextBytes:
         data = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]]
         return cls(data, offsets - offsets[0])
 
+    def pieces(self, max_bytes: int = SLICE_BYTES) -> Iterator[TextBytes]:
+        """The texts at once, or a single long one in pieces of at most ``max_bytes``.
+
+        Pieces end behind white space; only a word that is longer than a piece
+        is cut itself.
+        """
+        if len(self.offsets) != 2 or len(self.data) <= max_bytes:
+            yield self
+            return
+        start = 0
+        while start < len(self.data):
+            stop = min(start + max_bytes, len(self.data))
+            spaces = np.flatnonzero(IS_SPACE[self.data[start:stop]]) if stop < len(self.data) else ()
+            if len(spaces):
+                stop = start + int(spaces[-1]) + 1
+            yield TextBytes(self.data[start:stop], np.array([0, stop - start]))
+            start = stop
+
     def lower(self) -> TextBytes:
         """The same texts with A-Z as a-z."""
         return TextBytes(ASCII_LOWER[self.data], self.offsets)

@@ -43,8 +43,12 @@ class LanguageModel:
 
 
 def _subwords(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each subword length: the buckets of all texts, and where each text's begin and end."""
-    texts = hashing.TextBytes.of(column)
+    """Buckets of all texts, and where each text's begin and end, for each subword length and piece of a long text."""
+    for piece in hashing.TextBytes.of(column).pieces():
+        yield from _subwords_of(piece)
+
+
+def _subwords_of(texts: hashing.TextBytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     plain = np.where(hashing.IS_NOT_ALNUM[texts.data], 32, hashing.ASCII_LOWER[texts.data]).astype(np.uint8)
     # One space before each text and after the last marks the edges of words.
     offsets = texts.offsets + np.arange(len(texts.offsets))

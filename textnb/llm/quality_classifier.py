@@ -50,7 +50,7 @@ def _features(texts: hashing.TextBytes) -> tuple[list[np.ndarray], np.ndarray]:
     """Bucket of each word, word pair, outline and outline pair, and each text's word range.
 
     Every array has one entry per word; a text's last word pairs with nothing
-    and takes its own bucket again.
+    and takes its own bucket again, as does the last word of a piece of a long text.
     """
     words = hashing.Words.of(texts)
     if not len(words.first):
@@ -77,9 +77,9 @@ def fit_ftrl(table: pa.Table) -> QualityModel:
     examples = []
     for batch in table.to_batches():
         for part in hashing.slices(batch):
-            buckets, offsets = _features(hashing.TextBytes.of(part.column("text")))
+            found = [_features(piece) for piece in hashing.TextBytes.of(part.column("text")).pieces()]
             for i, label in enumerate(part.column("label").to_pylist()):
-                held, counts = np.unique(np.concatenate([b[offsets[i] : offsets[i + 1]] for b in buckets]), return_counts=True)
+                held, counts = np.unique(np.concatenate([b[o[i] : o[i + 1]] for buckets, o in found for b in buckets]), return_counts=True)
                 values = counts / np.sqrt(max(1, counts.sum()))
                 examples.append((np.append(held, BUCKETS), np.append(values, 1.0), label))
 
@@ -106,9 +106,12 @@ def _logistic(x):
 
 def score_texts(model: QualityModel, column: pa.Array) -> np.ndarray:
     """Probability of label 1 for each text of one slice."""
-    buckets, offsets = _features(hashing.TextBytes.of(column))
-    total = hashing.sums_by_text(sum(model.weights[b].astype(np.float64) for b in buckets), offsets)
-    return _logistic(model.bias + total / np.sqrt(np.maximum(1, 4 * np.diff(offsets))))
+    total, words = np.zeros(len(column)), np.zeros(len(column))
+    for piece in hashing.TextBytes.of(column).pieces():
+        buckets, offsets = _features(piece)
+        total += hashing.sums_by_text(sum(model.weights[b].astype(np.float64) for b in buckets), offsets)
+        words += np.diff(offsets)
+    return _logistic(model.bias + total / np.sqrt(np.maximum(1, 4 * words)))
 
 
 def learn(docs: DataFrame, labels: DataFrame, label: str = "quality", max_documents: int = MAX_TRAINING_DOCUMENTS) -> QualityModel:
