@@ -62,16 +62,9 @@ def record_problem(key: str = "record_key", body: str = "body"):
     )
 
 
-def validate_records(records: DataFrame, key: str = "record_key", body: str = "body") -> tuple[DataFrame, DataFrame]:
-    """Split records into ``(clean, quarantine)``.
-
-    ``clean`` holds the passing rows unchanged; ``quarantine`` holds
-    ``record_key, reason`` for every failing row, repeats kept.
-    """
-    flagged = records.withColumn("_reason", record_problem(key, body))
-    clean = flagged.where(F.col("_reason").isNull()).drop("_reason")
-    quarantine = flagged.where(F.col("_reason").isNotNull()).select(F.col(key).alias("record_key"), F.col("_reason").alias("reason"))
-    return clean, quarantine
+def validated(records: DataFrame, key: str = "record_key", body: str = "body") -> DataFrame:
+    """All rows and columns of ``records`` with ``reason``: the first failed check, or null."""
+    return records.withColumn("reason", record_problem(key, body))
 
 
 def duplicate_records(records: DataFrame, key: str = "record_key", body: str = "body") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textnb.operators import records as rec
 from textnb.sources import seqfile, storage, tables
@@ -73,14 +74,14 @@ FROM train_records"""
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows that fail a check, with the first failed check.
 
-    Passing rows go unchanged to a clean table and failing rows to a
-    quarantine table, both in a fresh folder of this run; the quarantine
-    table is returned.
+    The records are read and checked once and stored in a fresh folder of this
+    run, where ``passed=true`` holds the clean rows unchanged and
+    ``passed=false`` the rows set aside with their reason, which are returned.
     """
-    clean, quarantine = rec.validate_records(tables.train_records(spark, data_dir))
-    run = storage.new_run_dir(spark, "validate_records")
-    storage.write_table(clean, f"{run}/clean")
-    return storage.write_table(quarantine, f"{run}/quarantine")
+    path = storage.new_run_dir(spark, "validate_records")
+    checked = rec.validated(tables.train_records(spark, data_dir)).withColumn("passed", F.col("reason").isNull())
+    checked.write.partitionBy("passed").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path).where("not passed").select("record_key", "reason")
 
 
 VALIDATE_RECORDS_SQL = r"""
