@@ -257,3 +257,15 @@ def test_late_files_and_late_redeliveries(spark, scratch):
     arrivals = jobs.first_arrivals(jobs.read_landing(spark, f"{scratch}/in", schema))
     jobs.run_to_end(arrivals.writeStream.foreachBatch(sinks.batch_writer(f"{scratch}/out")), f"{scratch}/checkpoint")
     assert sorted(r.msg_id for r in sinks.read_appended(spark, f"{scratch}/out", schema).collect()) == [1, 2, 3]
+
+
+def test_a_table_of_many_small_files_is_few_batches(spark, scratch):
+    rows = [(i, "a" if i % 2 else "b", at(i), "j") for i in range(12)]
+    for i in range(6):
+        os.makedirs(f"{scratch}/judgements.parquet", exist_ok=True)
+        part = [dict(zip(JUDGED.names, r)) for r in rows[2 * i : 2 * i + 2]]
+        pq.write_table(pa.Table.from_pylist(part, schema=JUDGED), f"{scratch}/judgements.parquet/part-{i}.parquet")
+    jobs.latest_labels(jobs.read_table_stream(spark, scratch, "judgements"), f"{scratch}/out", f"{scratch}/ck")
+    found = spark.read.parquet(f"{scratch}/out")
+    assert {(r.msg_id, r.label) for r in found.collect()} == {r[:2] for r in rows}
+    assert found.select(sinks.BATCH).distinct().count() == 1
