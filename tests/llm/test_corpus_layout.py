@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,6 +153,19 @@ def test_packed_tokens_are_all_tokens(odd_docs, no_docs):
     assert packing.pack_documents(no_docs, path).count() == 0
 
 
+def test_words_are_tokenized_once_for_all_spellings():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+    words = packing.WordTokenizer(path)
+    words.encode(pa.array(["Hello, hello! HELLO?", None, "hello&&& (Hello)"]), 1)
+    assert {w for w in words.known if "hello" in w.lower()} <= {"hello", "(hello"}
+    # Made up for the test: marks in odd places, accents, composed and not, and reserved tokens.
+    odd = ["Don't x'real rock'n'roll", "É,é e\u0301, A=\u0338b I\u0307.", "a1b2.c3-d_e", "İstanbul... STRASSE/ß", "", "x\u00a0y\u3000z\x1c."]
+    for texts in (odd, [*odd, "end<|endoftext|>", "End<|EndOfText|>"]):
+        ids, bounds = words.encode(pa.array(["cut off", *texts]).slice(1), 1)
+        found = [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
+        assert found == [[*words.tokenizer.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+
+
 def test_pipeline_ends_with_the_tokens_of_all_documents(spark, odd_docs):
     from tokenizers import Tokenizer
 

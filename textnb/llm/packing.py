@@ -13,6 +13,8 @@ the patterns, both of bounded size, are on the driver.
 from __future__ import annotations
 
 import os
+import re
+import string
 from array import array
 from collections.abc import Iterable, Iterator
 
@@ -38,7 +40,7 @@ SMOOTHING = 0.8
 # Memory that a worker may take for the ids of words it has seen.
 MAX_CACHED_BYTES = 48 << 20
 _WORD_OVERHEAD = 200
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 2 << 20
 
 
 class WordTokenizer:
@@ -56,12 +58,14 @@ class WordTokenizer:
         probe = [self._encode([w])[0] for w in ("two words", "two", "words", "  two \n words")]
         if not probe[0] == probe[1] + probe[2] == probe[3]:
             raise ValueError(f"{path}: this tokenizer does not treat the words of a text one by one")
-        # Words of ASCII letters, with or without a mark at their end, can skip
-        # normalizing and splitting if the tokenizer folds case and splits marks off.
+        # Letters and marks can be told apart, and small letters tokenized without
+        # normalizing and splitting, if the tokenizer folds case and splits marks off.
         tokenize, plain = self.tokenizer.model.tokenize, ("two", "words", "tokenizing")
-        self.direct = all([[t.id for t in tokenize(w)]] * 2 == self._encode([w, w.title()]) for w in plain)
-        marks = [m for m in ".,;:!?" if all(self._encode([w + m])[0] == sum(self._encode([w, m]), []) for w in plain)]
-        self.marks = {m: array("I", ids).tobytes() for m, ids in zip(marks, self._encode(marks))}
+        marks = [m + more for m in string.punctuation for more in ("", m, "s", "re")]
+        self.direct = all([[t.id for t in tokenize(w)]] * 3 == self._encode([w, w.title(), w.upper()]) for w in plain)
+        self.direct &= self._encode([plain[0] + m for m in marks]) == [probe[1] + ids for ids in self._encode(marks)]
+        # Tokens such as an end mark are found in the text as it stands.
+        self.reserved = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
 
     def _encode(self, words: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
@@ -74,13 +78,8 @@ class WordTokenizer:
         known, tokenize, others = self.known, self.tokenizer.model.tokenize, []
         fresh = [w for w in words if w not in known]
         for w in fresh:
-            mark = self.marks.get(w[-1:], b"")
-            stem = w[:-1] if mark else w
-            if self.direct and stem.isascii() and stem.isalpha():
-                stem = stem.lower()
-                if stem not in known:
-                    known[stem] = array("I", [t.id for t in tokenize(stem)]).tobytes()
-                known[w] = known[stem] + mark
+            if self.direct and w.isascii() and w.isalpha() and w.islower():
+                known[w] = array("I", [t.id for t in tokenize(w)]).tobytes()
             else:
                 others.append(w)
         for w, ids in zip(others, self._encode(others)):
@@ -88,27 +87,31 @@ class WordTokenizer:
         self.known_bytes += self._bytes(fresh)
 
     def _bytes(self, words: Iterable[str]) -> int:
-        """Memory for ``words`` and their ids, roughly; a word of plain letters may add its stem as well."""
-        return sum(2 * len(w) + len(self.known[w]) + _WORD_OVERHEAD for w in words)
+        """Memory for ``words`` and their ids, roughly."""
+        return sum(len(w) + len(self.known[w]) + _WORD_OVERHEAD for w in words)
+
+    def _simplified(self, texts: pa.Array) -> pa.Array:
+        """Texts with the same ids but fewer different words: in small letters, with a space before marks."""
+        if not self.direct or self.reserved and pc.any(pc.match_substring_regex(texts, self.reserved, ignore_case=True)).as_py():
+            return texts
+        return pc.ascii_lower(pc.replace_substring_regex(texts, r"([A-Za-z])([!-/:-@\[-`{-~])", r"\1 \2"))
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, ``end`` after each, and where each text begins and ends."""
-        split = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
+        split = pc.ascii_split_whitespace(self._simplified(pc.fill_null(texts, "").cast(pa.large_string())))
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         self._learn(words)
         found = [self.known[w] for w in words]
         # The end token is one more word, placed after the last word of each text.
         found.append(np.array([end], np.uint32).tobytes())
-        pool = np.frombuffer(b"".join(found), np.uint32)
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = np.cumsum([0, *map(len, found)]) // 4
+        pool = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.uint32)))
         offsets = split.offsets.to_numpy().astype(np.int64)
-        codes = np.insert(coded.indices.to_numpy(zero_copy_only=False).astype(np.int64), offsets[1:] - offsets[0], len(words))
-        lengths = sizes[codes]
-        ends = np.cumsum(lengths)
-        places = np.arange(ends[-1]) + np.repeat((np.cumsum(sizes) - sizes)[codes] - (ends - lengths), lengths)
+        codes = np.insert(coded.indices.to_numpy(zero_copy_only=False), offsets[1:] - offsets[0], len(words))
+        placed = pool.take(pa.array(codes))
         last = offsets[1:] - offsets[0] + np.arange(len(texts))
-        return pool[places], np.concatenate([[0], ends[last]])
+        return placed.flatten().to_numpy(), np.concatenate([[0], placed.offsets.to_numpy()[last + 1].astype(np.int64)])
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
