@@ -109,6 +109,17 @@ def test_mislabelled_among_many_classes_without_common_words(spark, scratch):
     assert_found(result, plainly_mislabelled(docs))
 
 
+def test_checking_labels_stores_and_shuffles_no_text_by_class(spark, scratch):
+    docs = [("record", f"c{i % 40}:{i}", f"c{i % 40}", f"shared w{i}", True) for i in range(80)]
+    result = mislabelled.probably_mislabelled(spark.createDataFrame(docs, f"{DOCS}, checked boolean"), scratch)
+    assert_found(result, plainly_mislabelled(docs))
+    pairs = {(label, word) for _, _, label, text, _ in docs for word in tokens(text)}
+    assert spark.read.option("recursiveFileLookup", "true").parquet(scratch).count() == len(pairs)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    by_id = [line for line in plan.split("\n") if " Exchange hashpartitioning(source" in line]
+    assert by_id and all("REPARTITION" in line for line in by_id)
+
+
 @pytest.mark.parametrize("docs", [[], [("record", "a:1", "a", "one two", True)]])
 def test_nothing_is_mislabelled_without_other_documents(spark, scratch, docs):
     assert mislabelled.probably_mislabelled(spark.createDataFrame(docs, f"{DOCS}, checked boolean"), scratch).count() == 0
