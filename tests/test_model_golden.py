@@ -241,3 +241,16 @@ def test_frequent_words_are_dealt_over_tasks(spark):
         sc.shared_words(docs, words, ["doc_key"], {"s": F.col("w")}, frequent=f).select("doc_key", "label", "_len", "_rows", "s") for f in (None, frequent)
     )
     assert sorted(map(str, plain.collect())) == sorted(map(str, dealt.collect())) and plain.where("s = 8").count() == 40
+
+
+def test_texts_are_summed_by_blocks_of_classes(spark):
+    """A word that all classes count meets a text once for each block, and the sums are those of the single classes."""
+    training = spark.createDataFrame([(f"c{i}", " ".join(["shared"] * (i + 1)) + f" w{i % 7}") for i in range(40)], "label string, text string")
+    docs = spark.createDataFrame([("a", "shared shared w3"), ("b", "w5 other"), ("c", "other"), ("d", None)], "doc_key string, text string")
+    model = train.NaiveBayesModel.from_counts(train.class_word_counts(training))
+    weights = model.counts.select("label", "word", F.log1p("n").alias("w"))
+    shared, members = sc.block_sums(docs, weights, model.class_table(), ["doc_key"], 16)
+    by_class = shared.select("doc_key", F.explode(F.array(*members)).alias("c")).where("c is not null").select("doc_key", "c.label", "c._s")
+    single = sc.shared_words(docs, weights, ["doc_key"], {"_s": F.col("w")}).where("label is not null").select("doc_key", "label", "_s")
+    assert sorted(map(tuple, by_class.collect())) == sorted(map(tuple, single.collect()))
+    assert {r["doc_key"]: r["count"] for r in shared.where("_block is not null").groupBy("doc_key").count().collect()} == {"a": 3, "b": 3}
